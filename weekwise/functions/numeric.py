@@ -32,8 +32,11 @@ def round_ties_up(value: str | Column, digits: int = 0, decimal: bool = False) -
     """
     c = _col(value)
     if decimal:
-        scale = F.lit(10**digits).cast(DecimalType(38, 0))
-        return (F.floor(c * scale + F.lit(0.5)) / scale).cast("double")
+        # Keep the operands narrow so decimal arithmetic keeps all 10 places.
+        d = c.cast(DecimalType(28, 10))
+        if digits:
+            d = d * F.lit(10**digits).cast(DecimalType(digits + 1, 0))
+        return F.floor(d + F.lit(0.5)).cast("double") / F.lit(float(10**digits))
     x = c.cast("double")
     y = x * F.lit(float(10**digits))
     fl = F.floor(y).cast("double")

@@ -144,7 +144,7 @@ def _short_filter(order: int | Column, on_short: str) -> Column:
 
 def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, value: str,
                            order: int | Column = 17, edges: str = "shrink",
-                           on_short: str = "drop", reach: int | None = None) -> DataFrame:
+                           on_short: str = "drop", orders: Sequence[int] = ()) -> DataFrame:
     """Weighted moving-average entries: the compact form of a per-row result.
 
     One row per edge position (``w = 1``) and one per run for its interior
@@ -158,21 +158,24 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
     array and evaluate the position arithmetic on it.
 
     ``order`` may be a column (one order per series, for example from a
-    parameter table); then ``reach`` must bound ``order // 2`` from above.
+    parameter table); ``orders`` then lists the values it can take, so the
+    native frames can be laid out for each of them in the same pass.
     """
     _check_order(order)
     if edges not in ("null", "shrink"):
         raise ValueError("edges must be 'null' or 'shrink'")
     if isinstance(order, Column):
-        if reach is None:
-            raise ValueError("a per-row order needs a static reach")
+        orders = sorted({int(o) for o in orders})
+        if not orders or min(orders) <= 2:
+            raise ValueError("a per-row order needs the list of its values, each above 2")
         df = df.withColumn("__order", order)
         order_c = F.col("__order")
         group_keys = [*keys, "__order"]
     else:
-        reach = order // 2
+        orders = [order]
         order_c = F.lit(order)
         group_keys = list(keys)
+    reach = max(orders) // 2
     runs = position_runs(df, group_keys, [period, value], value)
     ordered = Window.partitionBy(*group_keys).orderBy(*_cols([period, value]))
     x = F.col(value).cast("double")
@@ -181,20 +184,17 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
     def frame(lo: int, hi: int) -> Window:
         return ordered.rowsBetween(lo, hi)
 
-    # Native frames: exact when no run within the frame has copies.
+    # Native frames, one set per possible order: exact when no run within
+    # the frame has copies.
     runs = runs.withColumn("__mx", F.max("m").over(frame(-reach, reach)))
     runs = runs.withColumn("__mx2", F.max("m").over(frame(-2 * reach, 2 * reach)))
-    simple_sum = F.sum(x).over(frame(-reach, reach)) if not isinstance(order, Column) else None
-    if isinstance(order, Column):
-        # A per-row order needs per-row frame widths: use the array path.
-        runs = runs.withColumn("__mx", F.lit(2)).withColumn("__mx2", F.lit(2))
-    else:
-        hw = reach
-        runs = runs.withColumn("__sum", simple_sum).withColumn(
-            "__cnt", F.count(F.lit(1)).over(frame(-hw, hw)))
-        if order % 2 == 0:
-            runs = runs.withColumn("__sum_l", F.sum(x).over(frame(-hw, hw - 1))).withColumn(
-                "__sum_r", F.sum(x).over(frame(-hw + 1, hw)))
+    for o in orders:
+        hw = o // 2
+        runs = runs.withColumn(f"__sum{o}", F.sum(x).over(frame(-hw, hw))).withColumn(
+            f"__cnt{o}", F.count(F.lit(1)).over(frame(-hw, hw)))
+        if o % 2 == 0:
+            runs = runs.withColumn(f"__suml{o}", F.sum(x).over(frame(-hw, hw - 1))).withColumn(
+                f"__sumr{o}", F.sum(x).over(frame(-hw + 1, hw)))
     nb_item = F.when(F.col("__mx2") > 1, F.struct(F.col("s"), F.col("m"), x.alias("x")))
     runs = runs.withColumn("nb", F.collect_list(nb_item).over(frame(-reach, reach)))
     runs = runs.where(_short_filter(order_c, on_short)).withColumn("h", h)
@@ -202,15 +202,15 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
     p = F.col("e.p")
     n = F.col("n")
     full = (p - F.col("h") >= 1) & (p + F.col("h") <= n)
-    if isinstance(order, Column):
-        simple_ma = F.lit(None).cast("double")
-    else:
-        if order % 2 == 1:
-            centred = F.col("__sum") / F.lit(float(order))
+    simple_ma = None
+    for o in orders:
+        if o % 2 == 1:
+            centred = F.col(f"__sum{o}") / F.lit(float(o))
         else:
-            centred = (F.col("__sum_l") + F.col("__sum_r")) / F.lit(2.0 * order)
-        shrink = F.col("__sum") / F.col("__cnt").cast("double")
-        simple_ma = F.when(full, centred) if edges == "null" else F.when(full, centred).otherwise(shrink)
+            centred = (F.col(f"__suml{o}") + F.col(f"__sumr{o}")) / F.lit(2.0 * o)
+        shrink = F.col(f"__sum{o}") / F.col(f"__cnt{o}").cast("double")
+        ma_o = F.when(full, centred) if edges == "null" else F.when(full, centred).otherwise(shrink)
+        simple_ma = ma_o if simple_ma is None else F.when(order_c == o, ma_o).otherwise(simple_ma)
     complex_ma = _ma_expr(order_c, edges, p, n, F.col("nb"))
     simple = F.col("__mx") <= 1
     one = F.array(F.struct(F.col("s").alias("p"), F.lit(1).cast("long").alias("w"),

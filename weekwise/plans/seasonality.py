@@ -49,11 +49,11 @@ def trend_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUC
 
 
 def trend_entries(rows: DataFrame, order: int | Column = 17, on_short: str = "drop",
-                  reach: int | None = None) -> DataFrame:
+                  orders: Sequence[int] = ()) -> DataFrame:
     """Weighted per-position entries with ``ma`` (shrinking at the series
     ends), ``ratio`` to the trend and the two-character ``week``."""
     ent = moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
-                                 edges="shrink", on_short=on_short, reach=reach)
+                                 edges="shrink", on_short=on_short, orders=orders)
     return ent.withColumn("ratio", trend_ratio("volume", "ma")).withColumn(
         "week", week_text("yearweek"))
 
@@ -208,3 +208,64 @@ def seasonality_index_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     """Trend and level indices side by side, with their difference."""
     sales = _sales(spark, tables_dir)
     return compare_indices(seasonality_by_trend(sales), seasonality_by_level(sales))
+
+
+# --- the same results in plain SQL, for testing -------------------------------
+
+_TREND_SQL = """
+WITH kept AS (
+  SELECT regionid, product, yearweek,
+         CASE WHEN CAST(qty AS DOUBLE) > 700000 THEN 700000.0 ELSE CAST(qty AS DOUBLE) END AS volume
+  FROM weekly_volume
+  WHERE {products} AND regexp_full_match(yearweek, '[0-9]{{6}}')
+    AND CAST(substr(yearweek, 5, 2) AS INT) <= 52 AND qty IS NOT NULL),
+sized AS (SELECT *, count(*) OVER (PARTITION BY regionid, product) AS n FROM kept),
+detail AS (
+  SELECT regionid, product, yearweek, substr(yearweek, 5, 2) AS week, volume,
+         avg(volume) OVER (PARTITION BY regionid, product ORDER BY yearweek, volume
+                           ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS ma
+  FROM sized WHERE n >= 17),
+rated AS (SELECT *, CASE WHEN ma = 0 THEN 1.0 ELSE volume / ma END AS ratio FROM detail)
+"""
+_TREND_INDEX = """
+SELECT regionid, product, week, avg(volume) AS avg_volume, avg(ma) AS avg_ma, avg(ratio) AS avg_ratio
+FROM rated GROUP BY regionid, product, week
+"""
+TWO_PRODUCTS = "product IN ('PRODUCT1', 'PRODUCT2')"
+TREND_SEASONALITY_SQL = _TREND_SQL.format(products=TWO_PRODUCTS) + _TREND_INDEX
+TREND_SEASONALITY_ALL_PRODUCTS_SQL = (_TREND_SQL.format(products="product IS NOT NULL")
+                                      + _TREND_INDEX)
+TREND_SEASONALITY_DETAIL_SQL = (_TREND_SQL.format(products=TWO_PRODUCTS)
+                                + "SELECT regionid, product, yearweek, week, volume, ma, ratio "
+                                  "FROM rated")
+DESEASONALIZED_VOLUME_SQL = _TREND_SQL.format(products="product IS NOT NULL") + """
+, idx AS (SELECT *, avg(ratio) OVER (PARTITION BY regionid, product, week) AS index FROM rated)
+SELECT regionid, product, yearweek, volume, index, volume / NULLIF(index, 0) AS adjusted FROM idx
+"""
+
+_LEVEL_SQL = """
+WITH kept AS (
+  SELECT regionid, product, yearweek,
+         CASE WHEN CAST(qty AS DOUBLE) > 9999999 THEN 9999999.0 ELSE CAST(qty AS DOUBLE) END AS qty
+  FROM weekly_volume
+  WHERE product IN ('PRODUCT1', 'PRODUCT2') AND regexp_full_match(yearweek, '[0-9]{6}')
+    AND CAST(substr(yearweek, 1, 4) AS INT) >= 2015 AND CAST(substr(yearweek, 5, 2) AS INT) <= 52
+    AND qty IS NOT NULL),
+m AS (SELECT *, avg(qty) OVER (PARTITION BY regionid, product) AS mean FROM kept),
+lv AS (SELECT *, floor(mean) + CASE WHEN mean - floor(mean) >= 0.5 THEN 1 ELSE 0 END AS avg_qty FROM m),
+rated AS (SELECT regionid, product, yearweek, qty, CAST(avg_qty AS DOUBLE) AS avg_qty,
+                 qty / NULLIF(avg_qty, 0) AS ratio FROM lv)
+"""
+LEVEL_SEASONALITY_DETAIL_SQL = _LEVEL_SQL + "SELECT * FROM rated"
+LEVEL_SEASONALITY_SQL = _LEVEL_SQL + """
+SELECT regionid, product, substr(yearweek, 5, 2) AS week,
+       CAST(round(CAST(avg(ratio) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_ratio
+FROM rated GROUP BY regionid, product, substr(yearweek, 5, 2)
+"""
+SEASONALITY_INDEX_COMPARISON_SQL = f"""
+WITH t AS ({TREND_SEASONALITY_SQL}), l AS ({LEVEL_SEASONALITY_SQL})
+SELECT coalesce(t.regionid, l.regionid) AS regionid, coalesce(t.product, l.product) AS product,
+       coalesce(t.week, l.week) AS week, t.avg_ratio AS trend_ratio, l.avg_ratio AS level_ratio,
+       t.avg_ratio - l.avg_ratio AS diff
+FROM t FULL OUTER JOIN l ON t.regionid = l.regionid AND t.product = l.product AND t.week = l.week
+"""

@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Never equal to a field's text: with it as the null marker, an unquoted empty
+# field still reads as null while a quoted empty field ("") reads as "".
+NO_NULL_TEXT = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             header: bool = True) -> DataFrame:
+             header: bool = True, keep_empty_strings: bool = True) -> DataFrame:
     """Read headed CSV files. Names come from the header and, without a
     ``schema``, every column stays text: no type inference pass over the
-    data, and values such as ``007`` or ``1,234`` keep their text."""
+    data, and values such as ``007`` or ``1,234`` keep their text.
+
+    With ``keep_empty_strings`` an empty quoted field reads as an empty
+    string and only an unquoted empty field as null, which is how Spark
+    writes the two."""
     reader = spark.read.option("header", header).option("inferSchema", False)
+    if keep_empty_strings:
+        reader = reader.option("nullValue", NO_NULL_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
