@@ -215,3 +215,22 @@ def test_level_ratio_rounds_mean_first(spark):
     index = S.seasonality_by_level(sales).where(F.col("regionid") == "S").collect()
     assert all(r["avg_ratio"] is None for r in index)
     assert not math.isnan(detail[("R", "201501")]["qty"])
+
+
+def test_trend_detail_with_large_runs_matches_row_window(spark, monkeypatch):
+    monkeypatch.setattr(W, "EXPAND_CHUNK", 5)
+    rows = ([("R", "PRODUCT1", str(201501 + i), i % 4) for i in range(20)]
+            + [("R", "PRODUCT1", "201507", 9)] * 23 + [("Q", "PRODUCT2", "201501", 1)] * 18)
+    sales = sales_frame(spark, rows)
+    got = sorted((r["regionid"], r["yearweek"], r["volume"], round(r["ma"], 9), round(r["ratio"], 9))
+                 for r in S.trend_detail_rows(sales).collect())
+    series = {}
+    for r, p, w, q in rows:
+        series.setdefault(r, []).append((w, float(q)))
+    expected = []
+    for r, items in series.items():
+        items.sort()
+        mas = brute_ma([v for _, v in items], 17, "shrink")
+        for (w, v), ma in zip(items, mas):
+            expected.append((r, w, v, round(ma, 9), round(1.0 if ma == 0 else v / ma, 9)))
+    assert got == sorted(expected)

@@ -48,6 +48,36 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+def compress_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per distinct ``keys + order`` with its number of copies ``m``.
+    Spark counts copies map-side before the shuffle."""
+    return df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
+
+
+def interior_rows(df: DataFrame, keys: Sequence[str], period: str, value: str,
+                  order: int) -> DataFrame:
+    """The interior rows of runs with more than ``2h`` copies, one row each,
+    with ``ma`` equal to the run's value.
+
+    Such positions see only copies of their own value within ``h`` rows, and
+    a run that long always belongs to a series of at least ``order`` rows,
+    so neither positions nor series lengths are needed: the rows come
+    straight from the copy counts, without the series window. The chunks of
+    a large run are spread over tasks before they are expanded.
+    """
+    h = order // 2
+    runs = compress_runs(df, keys, [period, value]).where(F.col("m") > 2 * h)
+    count = F.col("m") - 2 * h
+    chunked = runs.select(*keys, period, value, count.alias("__count"),
+                          F.explode(F.sequence(F.lit(0), F.floor((count - 1) / EXPAND_CHUNK)
+                                               .cast("int"))).alias("__chunk"))
+    chunked = chunked.repartition(*keys, period, value, "__chunk")
+    size = F.least(F.lit(EXPAND_CHUNK), F.col("__count") - F.col("__chunk") * EXPAND_CHUNK)
+    rows = chunked.select(*keys, period, value,
+                          F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("__i"))
+    return rows.drop("__i").withColumn("ma", F.col(value).cast("double"))
+
+
 def position_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   value: str, reach: int = 0) -> DataFrame:
     """Collapse copies into runs and number their positions.
@@ -60,7 +90,7 @@ def position_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     if value not in order:
         raise ValueError("the value column must be one of the order columns")
-    runs = df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
+    runs = compress_runs(df, keys, order)
     by_series = Window.partitionBy(*keys)
     ordered = by_series.orderBy(*_cols(order))
     runs = runs.withColumn(
@@ -144,7 +174,8 @@ def _short_filter(order: int | Column, on_short: str) -> Column:
 
 def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, value: str,
                            order: int | Column = 17, edges: str = "shrink",
-                           on_short: str = "drop", orders: Sequence[int] = ()) -> DataFrame:
+                           on_short: str = "drop", orders: Sequence[int] = (),
+                           interior: bool = True) -> DataFrame:
     """Weighted moving-average entries: the compact form of a per-row result.
 
     One row per edge position (``w = 1``) and one per run for its interior
@@ -160,6 +191,8 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
     ``order`` may be a column (one order per series, for example from a
     parameter table); ``orders`` then lists the values it can take, so the
     native frames can be laid out for each of them in the same pass.
+    ``interior=False`` leaves out the interior entries (see
+    ``interior_rows``).
     """
     _check_order(order)
     if edges not in ("null", "shrink"):
@@ -217,6 +250,8 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
                            F.lit(False).alias("interior")))
     ent = runs.select("*", F.explode(F.when(simple, one).otherwise(_edge_entries(F.col("h"))))
                       .alias("e")).where(F.col("e.w") > 0)
+    if not interior:
+        ent = ent.where(~F.col("e.interior"))
     ma = (F.when(F.col("e.interior"), x)
           .when(simple, simple_ma)
           .otherwise(complex_ma))

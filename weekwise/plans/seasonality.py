@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from weekwise.functions.numeric import capped, round_half_away, round_ties_up, safe_ratio
 from weekwise.functions.periods import regular_week, week_text
 from weekwise.operators.filters import keep_scope
-from weekwise.operators.series import expand_entries, moving_average_entries, trend_ratio
+from weekwise.operators.series import (
+    expand_entries,
+    interior_rows,
+    moving_average_entries,
+    trend_ratio,
+)
 from weekwise.sources.tables import read_table
 
 SERIES = ("regionid", "product")
@@ -38,24 +43,29 @@ def trend_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUC
     """Rows the trend index uses: listed products (all non-null products when
     ``products`` is None), six-digit period with week at most ``max_week``,
     non-null quantity; ``volume`` = quantity as double capped at ``upper``."""
-    cond = regular_week("yearweek", max_week) & F.col("qty").isNotNull()
+    # The cheap, selective product test goes first, the pattern test last.
     if products is None:
-        cond = cond & F.col("product").isNotNull()
+        cond = F.col("product").isNotNull()
     else:
-        cond = cond & F.col("product").isin(list(products))
+        cond = F.col("product").isin(list(products))
+    cond = cond & F.col("qty").isNotNull() & regular_week("yearweek", max_week)
     return sales.where(cond).select(
         "regionid", "product", "yearweek",
         capped(F.col("qty").cast("double"), upper).alias("volume"))
 
 
+def _rated(df: DataFrame) -> DataFrame:
+    return df.withColumn("ratio", trend_ratio("volume", "ma")).withColumn(
+        "week", week_text("yearweek"))
+
+
 def trend_entries(rows: DataFrame, order: int | Column = 17, on_short: str = "drop",
-                  orders: Sequence[int] = ()) -> DataFrame:
+                  orders: Sequence[int] = (), interior: bool = True) -> DataFrame:
     """Weighted per-position entries with ``ma`` (shrinking at the series
     ends), ``ratio`` to the trend and the two-character ``week``."""
-    ent = moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
-                                 edges="shrink", on_short=on_short, orders=orders)
-    return ent.withColumn("ratio", trend_ratio("volume", "ma")).withColumn(
-        "week", week_text("yearweek"))
+    return _rated(moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
+                                         edges="shrink", on_short=on_short, orders=orders,
+                                         interior=interior))
 
 
 def _weighted_mean(col: str) -> Column:
@@ -83,9 +93,11 @@ def trend_detail_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT
                       on_short: str = "drop") -> DataFrame:
     """One row per kept sales row: ``regionid, product, yearweek, week,
     volume, ma, ratio``."""
-    ent = trend_entries(trend_rows(sales, products, upper), order, on_short)
-    rows = expand_entries(ent, SERIES, "yearweek", "volume")
-    return rows.select("regionid", "product", "yearweek", "week", "volume", "ma", "ratio")
+    rows = trend_rows(sales, products, upper)
+    cols = ["regionid", "product", "yearweek", "week", "volume", "ma", "ratio"]
+    edges = trend_entries(rows, order, on_short, interior=False).select(*cols)
+    inner = _rated(interior_rows(rows, SERIES, "yearweek", "volume", order)).select(*cols)
+    return edges.unionByName(inner)
 
 
 def deseasonalize(sales: DataFrame, upper: float = 700000, order: int = 17) -> DataFrame:

@@ -29,7 +29,7 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _regular(spark: SparkSession, tables_dir: str, with_qty: bool = True) -> DataFrame:
     cond = regular_week("yearweek")
     if with_qty:
-        cond = cond & F.col("qty").isNotNull()
+        cond = F.col("qty").isNotNull() & cond
     return _sales(spark, tables_dir).where(cond)
 
 
