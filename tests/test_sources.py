@@ -86,3 +86,20 @@ def test_parallel_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         jdbc.read_table(spark, jdbc.Connection("jdbc:postgresql://db/x"), "t",
                         partition_column="id", num_partitions=4)
+
+
+def test_run_sql_over_named_frames(spark):
+    from weekwise.sources import run_sql
+
+    sales = spark.createDataFrame([("P1", 2.0), ("P1", 3.0), ("P2", 1.0)], "product string, qty double")
+    out = run_sql(spark, "SELECT product, sum(qty) AS qty FROM {sales} GROUP BY product", sales=sales)
+    assert sorted(tuple(r) for r in out.collect()) == [("P1", 5.0), ("P2", 1.0)]
+
+
+def test_project_sales_constant_name(spark):
+    from weekwise.operators.columns import project_sales
+
+    df = spark.createDataFrame([("A1", "P1", "201501", 3)], "regionid string, product string, "
+                               "yearweek string, qty int")
+    r = project_sales(df).collect()[0]
+    assert tuple(r) == ("A1_P1", "A1", "P1", "201501", 3.0, "test")

@@ -14,6 +14,18 @@ from weekwise.functions.numeric import capped, round_half_away, round_ties_up
 from weekwise.functions.periods import feed_period_parts, week_text, year_text
 
 
+def project_sales(df: DataFrame, product_name: str | None = None,
+                  constant_name: str = "test") -> DataFrame:
+    """The analysts' view of sales rows: ``keycol`` (region and product),
+    ``accountid`` (the region), ``product``, ``yearweek``, ``qty`` as double
+    and ``product_name``, taken from the ``product_name`` column when given
+    (after a product join) or set to ``constant_name`` otherwise."""
+    name = F.col(product_name) if product_name else F.lit(constant_name)
+    return df.select(series_key().alias("keycol"), F.col("regionid").alias("accountid"),
+                     "product", "yearweek", F.col("qty").cast("double").alias("qty"),
+                     name.alias("product_name"))
+
+
 def cap(df: DataFrame, column: str = "qty", upper: float = 700000, out: str | None = None) -> DataFrame:
     """Lower values above ``upper`` to ``upper`` as double, in place or into
     ``out`` beside the original. Nulls and negatives pass unchanged."""

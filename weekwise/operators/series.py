@@ -327,6 +327,11 @@ def trend_ratio(value: str | Column, trend: str | Column) -> Column:
     return F.when(t == 0, F.lit(1.0)).otherwise(v.cast("double") / t.cast("double"))
 
 
+def with_trend_ratio(df: DataFrame, value: str, trend: str, out: str = "ratio") -> DataFrame:
+    """Append ``value / trend``, exactly 1.0 where the trend is zero."""
+    return df.withColumn(out, trend_ratio(value, trend))
+
+
 # --- series statistics attached to each row ---------------------------------
 
 def series_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -378,3 +383,21 @@ def with_deviation(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     dev = F.sqrt(F.try_divide(F.pow(F.col(value).cast("double") - F.col("mean"), 2),
                               (F.col("n") - 1).cast("double")))
     return out.withColumn("deviation", dev)
+
+
+def with_level_ratio(df: DataFrame, keys: Sequence[str], value: str,
+                     level_out: str = "avg_qty", ratio_out: str = "ratio") -> DataFrame:
+    """Append the series level (the mean rounded to a whole number, halves
+    up, rounded before dividing) and ``value / level`` (null when the level
+    is 0, which every mean in ``[-0.5, 0.5)`` rounds to)."""
+    from weekwise.functions.numeric import round_ties_up
+
+    levels = df.groupBy(*keys).agg(round_ties_up(F.avg(F.col(value).cast("double")), 0)
+                                   .alias(level_out))
+    renamed = levels.select(*[F.col(k).alias(f"__k_{k}") for k in keys], level_out)
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = c if cond is None else cond & c
+    out = df.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])
+    return out.withColumn(ratio_out, safe_ratio(F.col(value), F.col(level_out)))

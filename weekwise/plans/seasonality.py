@@ -29,6 +29,7 @@ from weekwise.operators.series import (
     interior_rows,
     moving_average_entries,
     trend_ratio,
+    with_level_ratio,
 )
 from weekwise.sources.tables import read_table
 
@@ -153,11 +154,8 @@ def level_detail_rows(sales: DataFrame, products: Sequence[str] = DEFAULT_PRODUC
                       min_year: int = 2015, upper: float = 9999999) -> DataFrame:
     """One row per row in scope: ``regionid, product, yearweek, qty,
     avg_qty`` (the rounded series mean) and ``ratio`` (null when it is 0)."""
-    rows = level_rows(sales, products, min_year, upper)
-    levels = rows.groupBy(*SERIES).agg(_level(F.avg("qty")).alias("avg_qty"))
-    out = rows.join(levels, list(SERIES), "left")
-    return out.select("regionid", "product", "yearweek", "qty", "avg_qty",
-                      safe_ratio("qty", "avg_qty").alias("ratio"))
+    out = with_level_ratio(level_rows(sales, products, min_year, upper), SERIES, "qty")
+    return out.select("regionid", "product", "yearweek", "qty", "avg_qty", "ratio")
 
 
 def compare_indices(trend: DataFrame, level: DataFrame) -> DataFrame:

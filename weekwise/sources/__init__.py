@@ -9,6 +9,7 @@ from weekwise.sources.tables import (
 )
 from weekwise.sources.files import read_csv, read_lines, write_csv, write_table
 from weekwise.sources.schema import describe_schema
+from weekwise.sources.sql import run_sql
 from weekwise.sources import jdbc
 
 __all__ = [
@@ -22,5 +23,6 @@ __all__ = [
     "write_csv",
     "write_table",
     "describe_schema",
+    "run_sql",
     "jdbc",
 ]
