@@ -97,3 +97,35 @@ SELECT source, count(*) AS n_messages, count(*) FILTER (WHERE delay > 28) AS n_l
        max(delay) AS max_delay_days, avg(delay) AS mean_delay_days
 FROM e GROUP BY source
 """
+
+
+def restatement_history(feed: DataFrame) -> DataFrame:
+    """Every valid message of a region, product and week in load order
+    (ties by id), numbered, with the quantity it replaced and the change.
+    Replays are removed first; the window then holds one key's messages."""
+    from pyspark.sql import Window
+
+    msgs = with_feed_periods(drop_replays(feed)).where(F.col("yearweek").isNotNull())
+    w = Window.partitionBy("regionid", "product", "yearweek").orderBy("loaded_at", "feed_id")
+    prev = F.lag("qty").over(w)
+    return msgs.select(
+        "regionid", "product", "yearweek", "feed_id", "loaded_at", "source", "qty",
+        F.row_number().over(w).alias("version"),
+        prev.alias("prev_qty"),
+        (F.col("qty") - prev).alias("change"),
+    )
+
+
+def feed_restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and by how much delivered weeks are restated."""
+    return restatement_history(read_table(spark, tables_dir, "volume_feed"))
+
+
+FEED_RESTATEMENT_HISTORY_SQL = f"""
+WITH p AS ({FEED_PERIODS_SQL}),
+d AS (SELECT DISTINCT feed_id, loaded_at, regionid, product, yearweek, source, qty FROM p
+      WHERE yearweek IS NOT NULL)
+SELECT regionid, product, yearweek, feed_id, loaded_at, source, qty,
+       row_number() OVER w AS version, lag(qty) OVER w AS prev_qty, qty - lag(qty) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY regionid, product, yearweek ORDER BY loaded_at, feed_id)
+"""

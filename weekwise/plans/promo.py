@@ -101,3 +101,16 @@ def approx_qty_percentiles(spark: SparkSession, tables_dir: str, accuracy: int =
     """Approximate median, 90th and 99th percentile of quantity per group."""
     return A.approx_percentiles(_promo(spark, tables_dir), ["productgroup"], "qty",
                                 {"p50": 0.5, "p90": 0.9, "p99": 0.99}, accuracy)
+
+
+def promo_uplift_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion uplift per product and region, to see where promotions
+    work; same rules as the per-product uplift."""
+    df = _promo(spark, tables_dir)
+    return A.flag_uplift(df, ["product", "regionid"], F.col("promotion") == "Y", "qty",
+                         "promo", "base")
+
+
+PROMO_UPLIFT_BY_REGION_SQL = PROMO_UPLIFT_SQL.replace(
+    "SELECT product,", "SELECT product, regionid,").replace(
+    "GROUP BY product", "GROUP BY product, regionid")

@@ -220,3 +220,39 @@ def approx_regions_per_product(spark: SparkSession, tables_dir: str, rsd: float
     """Estimated number of regions selling each product (HyperLogLog++)."""
     rows = _sales(spark, tables_dir).where(F.col("product").isNotNull())
     return A.approx_distinct(rows, ["product"], "regionid", rsd, out="n_regions")
+
+
+def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks missing inside each series between its first and last regular
+    week (01-52, 52 slots a year), and the longest run of missing weeks.
+    The moving average counts rows, not weeks, so its window silently spans
+    such gaps. Weeks are made distinct per series first (combined map-side),
+    so the window runs over at most 52 rows a year per series."""
+    from pyspark.sql import Window
+
+    rows = _sales(spark, tables_dir).where(
+        F.col("qty").isNotNull() & regular_week("yearweek", 52, 1))
+    weeks = rows.select(*SERIES, "yearweek").distinct().withColumn(
+        "slot", F.substring("yearweek", 1, 4).cast("int") * 52
+        + F.substring("yearweek", 5, 2).cast("int") - 1)
+    w = Window.partitionBy(*SERIES).orderBy("slot")
+    gaps = weeks.withColumn("gap", F.col("slot") - F.lag("slot").over(w) - 1)
+    return gaps.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.min("yearweek").alias("first_week"),
+        F.max("yearweek").alias("last_week"),
+        (F.max("slot") - F.min("slot") + 1 - F.count(F.lit(1))).alias("missing_weeks"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap"),
+    )
+
+
+SERIES_GAP_REPORT_SQL = f"""
+WITH w AS (SELECT DISTINCT regionid, product, yearweek,
+                  CAST(substr(yearweek, 1, 4) AS INT) * 52 + CAST(substr(yearweek, 5, 2) AS INT) - 1 AS slot
+           FROM weekly_volume
+           WHERE {REGULAR_SQL} AND CAST(substr(yearweek, 5, 2) AS INT) >= 1 AND qty IS NOT NULL),
+g AS (SELECT *, slot - lag(slot) OVER (PARTITION BY regionid, product ORDER BY slot) - 1 AS gap FROM w)
+SELECT regionid, product, count(*) AS n_weeks, min(yearweek) AS first_week, max(yearweek) AS last_week,
+       max(slot) - min(slot) + 1 - count(*) AS missing_weeks, coalesce(max(gap), 0) AS longest_gap
+FROM g GROUP BY regionid, product
+"""
