@@ -78,6 +78,43 @@ def interior_rows(df: DataFrame, keys: Sequence[str], period: str, value: str,
     return rows.drop("__i").withColumn("ma", F.col(value).cast("double"))
 
 
+def _run_starts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copy counts with each run's first 1-based position ``s`` (one running
+    sum over the runs of a series)."""
+    ordered = Window.partitionBy(*keys).orderBy(*_cols(order))
+    runs = compress_runs(df, keys, order)
+    return runs.withColumn("s", F.coalesce(
+        F.sum("m").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.lit(1))
+
+
+def _spread_positions(runs: DataFrame, cols: Sequence[str], first: Column, last: Column,
+                      shuffle_keys: Sequence[str]) -> DataFrame:
+    """One row per position ``first..last`` of each run (column ``p``),
+    expanded in chunks of ``EXPAND_CHUNK``; the chunk descriptors are
+    hash-spread over tasks first, so a run with very many copies is
+    expanded by many tasks."""
+    chunked = runs.select(*cols, first.alias("__a"), last.alias("__b")).select(
+        *cols, "__a", "__b",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("__b") - F.col("__a")) / EXPAND_CHUNK)
+                             .cast("int"))).alias("__chunk"))
+    chunked = chunked.repartition(*shuffle_keys, "__chunk")
+    lo = F.col("__a") + F.col("__chunk") * EXPAND_CHUNK
+    hi = F.least(F.col("__b"), lo + EXPAND_CHUNK - 1)
+    return chunked.select(*cols, F.explode(F.sequence(lo, hi)).alias("p"))
+
+
+def interior_positions(df: DataFrame, keys: Sequence[str], period: str, value: str,
+                       order: int) -> DataFrame:
+    """Like ``interior_rows`` but with each row's position ``p``: only a
+    running sum over the runs is needed for it, not the moving-average
+    frames."""
+    h = order // 2
+    runs = _run_starts(df, keys, [period, value]).where(F.col("m") > 2 * h)
+    rows = _spread_positions(runs, [*keys, period, value], F.col("s") + h,
+                             F.col("s") + F.col("m") - h - 1, [*keys, period, value])
+    return rows.withColumn("ma", F.col(value).cast("double"))
+
+
 def position_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   value: str, reach: int = 0) -> DataFrame:
     """Collapse copies into runs and number their positions.
@@ -298,8 +335,11 @@ def moving_average(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
     ``on_short``: ``"keep"`` series shorter than ``order`` (their ``ma`` is
     null or shrunk), ``"drop"`` them, or ``"error"`` to fail the job.
     """
-    ent = moving_average_entries(df, keys, period, value, order, edges, on_short)
-    rows = expand_entries(ent, keys, period, value)
+    _check_order(order)
+    edge = moving_average_entries(df, keys, period, value, order, edges, on_short,
+                                  interior=False).select(*keys, period, value, "p", "ma")
+    inner = interior_positions(df, keys, period, value, order).select(*keys, period, value, "p", "ma")
+    rows = edge.unionByName(inner)
     return rows.select(*keys, period, F.col(value), F.col("p").cast("int").alias("pos"),
                        F.col("ma").cast("double").alias("ma"))
 
@@ -307,17 +347,14 @@ def moving_average(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
 def with_position(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
                   period: str = "yearweek", value: str = "qty", start: int = 0) -> DataFrame:
     """Number each series' rows from ``start`` in period then value order
-    (nulls first). Returns ``keys, period, value, pos`` per input row."""
-    runs = position_runs(df, keys, [period, value], value)
-    a = F.col("s")
-    b = F.col("s") + F.col("m") - 1
-    chunked = runs.select(*keys, period, value, a.alias("a"), b.alias("b"),
-                          F.explode(F.sequence(F.lit(0), F.floor((b - a) / EXPAND_CHUNK)
-                                               .cast("int"))).alias("chunk"))
-    lo = F.col("a") + F.col("chunk") * EXPAND_CHUNK
-    hi = F.least(F.col("b"), lo + EXPAND_CHUNK - 1)
-    out = chunked.select(*keys, period, value, F.explode(F.sequence(lo, hi)).alias("p"))
-    return out.select(*keys, period, value, (F.col("p") - 1 + start).cast("int").alias("pos"))
+    (nulls first). Returns ``keys, period, value, pos`` per input row.
+
+    Copies are counted first; each run of copies learns its first position
+    from one running sum and is expanded back to rows in spread chunks."""
+    runs = _run_starts(df, keys, [period, value])
+    cols = [*keys, period, value]
+    rows = _spread_positions(runs, cols, F.col("s"), F.col("s") + F.col("m") - 1, cols)
+    return rows.select(*cols, (F.col("p") - 1 + start).cast("int").alias("pos"))
 
 
 def trend_ratio(value: str | Column, trend: str | Column) -> Column:
