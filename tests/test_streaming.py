@@ -127,3 +127,19 @@ def test_lateness_days(spark):
     assert out["n_messages"] == 2
     assert out["max_delay_days"] == pytest.approx(0.5)
     assert out["mean_delay_days"] == pytest.approx(0.25)
+
+
+@pytest.mark.parametrize("name", ["dedup", "latest", "totals", "daily", "restated"])
+def test_stream_results_match_sql_on_odd_rows(spark, data_dir, scratch, name):
+    from tests.compare import duck, spark_vs_sql
+
+    odd = f"{data_dir}/odd"
+    fn, sql = {
+        "dedup": (S.feed_dedup_replays, S.FEED_DEDUP_REPLAYS_SQL),
+        "latest": (S.feed_latest_restatement, S.FEED_LATEST_RESTATEMENT_SQL),
+        "totals": (S.feed_product_week_totals, S.FEED_PRODUCT_WEEK_TOTALS_SQL),
+        "daily": (S.feed_daily_load_counts, S.FEED_DAILY_LOAD_COUNTS_SQL),
+        "restated": (S.restated_weekly_volume, S.RESTATED_WEEKLY_VOLUME_SQL),
+    }[name]
+    problem = spark_vs_sql(fn(spark, odd, f"{scratch}/{name}"), sql, duck(odd))
+    assert problem is None, problem

@@ -233,3 +233,41 @@ def feed_daily_load_counts(spark: SparkSession, tables_dir: str,
                            root: str | None = None) -> DataFrame:
     """Messages and quantity loaded per day and source."""
     return daily_load_counts(spark, tables_dir, StreamFolders(root or work_dir(spark, "feed-daily")))
+
+
+# --- the final tables in plain SQL over the whole feed, for testing -----------
+
+_VALID_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM volume_feed),
+s AS (SELECT *, trim(string_split(period, ';')[1]) AS y, trim(string_split(period, ';')[2]) AS w FROM d),
+v AS (SELECT *, y || lpad(CAST(CAST(w AS INT) AS VARCHAR), 2, '0') AS yearweek FROM s
+      WHERE regexp_full_match(y, '[0-9]{4}') AND regexp_full_match(w, '[0-9]{1,2}')
+        AND CAST(w AS INT) BETWEEN 1 AND 53)
+"""
+FEED_DEDUP_REPLAYS_SQL = "SELECT DISTINCT * FROM volume_feed"
+FEED_LATEST_RESTATEMENT_SQL = _VALID_SQL + """
+SELECT regionid, product, yearweek, arg_max_null(qty, (loaded_at, feed_id)) AS qty,
+       max(loaded_at) AS loaded_at, arg_max(feed_id, (loaded_at, feed_id)) AS feed_id,
+       count(*) AS n_versions
+FROM v GROUP BY regionid, product, yearweek
+"""
+FEED_PRODUCT_WEEK_TOTALS_SQL = f"""
+WITH l AS ({FEED_LATEST_RESTATEMENT_SQL})
+SELECT product, yearweek, sum(qty) AS qty, count(*) AS n_regions FROM l GROUP BY product, yearweek
+"""
+FEED_DAILY_LOAD_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM volume_feed)
+SELECT date_trunc('day', loaded_at) AS window_start,
+       date_trunc('day', loaded_at) + INTERVAL 1 DAY AS window_end, source,
+       count(*) AS n_messages, sum(qty) AS total_qty
+FROM d GROUP BY 1, 2, source
+"""
+RESTATED_WEEKLY_VOLUME_SQL = f"""
+WITH l AS ({FEED_LATEST_RESTATEMENT_SQL})
+SELECT f.regionid, f.product, f.yearweek, CAST(f.qty AS DOUBLE) AS qty, 'fact' AS origin
+FROM weekly_volume f
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.regionid = f.regionid AND l.product = f.product
+                                     AND l.yearweek = f.yearweek)
+UNION ALL
+SELECT regionid, product, yearweek, qty, 'feed' AS origin FROM l
+"""
