@@ -8,8 +8,9 @@ class path.
 A plain JDBC read uses one connection and one task for the whole table. At
 scale, read in parallel: either split a numeric column into ranges
 (``partition_column`` with bounds) or pass explicit ``predicates``, one per
-task. ``split_predicates`` builds predicates for a text column from a hash
-so that every row, nulls included, falls in exactly one split.
+task. ``split_predicates`` builds predicates for a text column from the
+database's own hash so that every row, nulls included, falls in exactly one
+split; ``read_table_split`` reads a table that way.
 """
 
 from __future__ import annotations
@@ -33,23 +34,49 @@ class Connection:
         return {"url": self.url, **self.properties}
 
 
-def split_predicates(column: str, splits: int) -> list[str]:
+# A hash of a text column as each database writes it, for spreading rows over
+# parallel reads. Keyed by the JDBC URL prefix.
+HASH_SQL = {
+    "jdbc:oracle:": "ORA_HASH({col})",
+    "jdbc:postgresql:": "(HASHTEXT({col}) & 2147483647)",
+    "jdbc:mysql:": "CRC32({col})",
+    "jdbc:sqlserver:": "(CHECKSUM({col}) & 2147483647)",
+}
+PORTABLE_HASH_SQL = "(LENGTH({col}) + ASCII({col}))"
+
+
+def hash_sql_for(url: str) -> str:
+    """The hash expression template for a JDBC URL's database."""
+    for prefix, template in HASH_SQL.items():
+        if url.startswith(prefix):
+            return template
+    return PORTABLE_HASH_SQL
+
+
+def split_predicates(column: str, splits: int, hash_sql: str = PORTABLE_HASH_SQL) -> list[str]:
     """``splits`` disjoint predicates covering every row of a table.
 
-    Rows are spread by ``MOD(ABS(<hash of column>), splits)`` computed in the
-    database; a null value gets its own predicate so it is neither lost nor
-    read twice. The hash used is the portable ``LENGTH`` of the text plus the
-    code of its first character, which keeps the predicates valid SQL in
-    every supported dialect.
+    Rows are spread by ``MOD(<hash of column>, splits)`` computed in the
+    database (``hash_sql`` is a template with ``{col}``; ``hash_sql_for``
+    picks the database's own hash). A null value gets its own predicate, so
+    no row is lost or read twice.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
-    bucket = f"MOD(LENGTH({column}) + ASCII({column}), {splits})"
+    bucket = f"MOD({hash_sql.format(col=column)}, {splits})"
     preds = [f"{column} IS NOT NULL AND {bucket} = {i}" for i in range(splits)]
     preds.append(f"{column} IS NULL")
     return preds
 
 
+def read_table_split(spark: SparkSession, conn: "Connection", table: str, column: str,
+                     splits: int, **options) -> DataFrame:
+    """Read a whole table over ``splits + 1`` parallel connections, spreading
+    rows by a hash of a text column (the extra split reads its nulls)."""
+    preds = split_predicates(column, splits, hash_sql_for(conn.url))
+    return read_table(spark, conn, table, predicates=preds, **options)
+
+
 def read_table(spark: SparkSession, conn: Connection, table: str, *,
                partition_column: str | None = None, lower_bound: int | None = None,
                upper_bound: int | None = None, num_partitions: int | None = None,
