@@ -25,7 +25,7 @@ def ma_by_pos(df, **kw):
 
 
 def brute_ma(values, order, edges):
-    """Reference moving average over one sorted series, position by position."""
+    """Brute-force moving average over one sorted series, position by position."""
     n, h = len(values), order // 2
     out = []
     for i in range(n):
@@ -234,3 +234,16 @@ def test_trend_detail_with_large_runs_matches_row_window(spark, monkeypatch):
         for (w, v), ma in zip(items, mas):
             expected.append((r, w, v, round(ma, 9), round(1.0 if ma == 0 else v / ma, 9)))
     assert got == sorted(expected)
+
+
+def test_invalid_rows_drop_or_fail(spark):
+    good = [("R", "PRODUCT1", str(201501 + i), i) for i in range(17)]
+    sales = sales_frame(spark, good + [("R", "PRODUCT1", "2015-7", 3), ("R", "PRODUCT1", "201520", None),
+                                       ("R", "OTHER", "bad", 1)])
+    assert S.seasonality_by_trend(sales).count() == 17
+    with pytest.raises(Exception, match="malformed period|unusable quantity"):
+        S.seasonality_by_trend(sales, on_invalid="error").collect()
+    clean = sales_frame(spark, good + [("R", "OTHER", "bad", 1)])
+    assert S.seasonality_by_trend(clean, on_invalid="error").count() == 17
+    with pytest.raises(Exception, match="malformed period|unusable quantity"):
+        S.seasonality_by_level(sales, on_invalid="error").collect()

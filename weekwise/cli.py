@@ -37,11 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cap", type=float, default=700000)
     p.add_argument("--order", type=int, default=17)
     p.add_argument("--on-short", choices=["drop", "error"], default="drop")
+    p.add_argument("--on-invalid", choices=["drop", "error"], default="drop")
 
     p = job("level-seasonality", "mean-based seasonality index")
     p.add_argument("--products", type=_products, default=["PRODUCT1", "PRODUCT2"])
     p.add_argument("--min-year", type=int, default=2015)
     p.add_argument("--cap", type=float, default=9999999)
+    p.add_argument("--on-invalid", choices=["drop", "error"], default="drop")
 
     p = job("clean-sales", "cleaned weekly sales with product names")
     p.add_argument("--products", type=_products, default=["PRODUCT1", "PRODUCT2"])
@@ -82,12 +84,12 @@ def run(argv: Sequence[str] | None = None) -> None:
 
         products = args.products or None
         write_table(trend_seasonality(spark, args.tables, products, args.cap, args.order,
-                                      args.on_short), args.out)
+                                      args.on_short, args.on_invalid), args.out)
     elif args.job == "level-seasonality":
         from weekwise.plans.seasonality import level_seasonality
 
-        write_table(level_seasonality(spark, args.tables, args.products, args.min_year, args.cap),
-                    args.out)
+        write_table(level_seasonality(spark, args.tables, args.products, args.min_year, args.cap,
+                                      args.on_invalid), args.out)
     elif args.job == "clean-sales":
         from weekwise.plans.enrich import clean_weekly_sales
 

@@ -41,6 +41,23 @@ def _period_check(period: str, max_week: int, on_invalid: str) -> Column:
     raise ValueError("on_invalid must be 'drop' or 'error'")
 
 
+def usable_rows(df: DataFrame, period: str = "yearweek", qty: str = "qty", max_week: int = 52,
+                on_invalid: str = "drop") -> DataFrame:
+    """Rows with a six-digit period whose week is at most ``max_week`` and a
+    usable quantity (not null, not NaN). ``on_invalid="error"`` fails the
+    job on the first row that breaks either rule instead of dropping it;
+    the check sits in the filter itself, so it cannot be pruned away."""
+    q = F.col(qty)
+    q_ok = q.isNotNull() & ~F.isnan(q.cast("double"))
+    if on_invalid == "drop":
+        return df.where(q_ok & regular_week(period, max_week))
+    if on_invalid == "error":
+        return df.where(F.when(~F.coalesce(q_ok, F.lit(False)), F.raise_error(F.concat(
+            F.lit("unusable quantity in period "), F.coalesce(F.col(period), F.lit("null")))))
+            .otherwise(_period_check(period, max_week, "error")))
+    raise ValueError("on_invalid must be 'drop' or 'error'")
+
+
 def keep_products(df: DataFrame, products: Iterable[str], column: str = "product") -> DataFrame:
     """Keep rows whose product equals a listed id exactly (case and blanks
     matter; null never matches)."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numeric import capped, round_half_away, round_ties_up, safe_ratio
 from weekwise.functions.periods import regular_week, week_text
-from weekwise.operators.filters import keep_scope
+from weekwise.operators.filters import keep_scope, usable_rows
 from weekwise.operators.series import (
     expand_entries,
     interior_rows,
@@ -40,17 +40,18 @@ DEFAULT_PRODUCTS = ("PRODUCT1", "PRODUCT2")
 # --- trend index --------------------------------------------------------------
 
 def trend_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUCTS,
-               upper: float = 700000, max_week: int = 52) -> DataFrame:
+               upper: float = 700000, max_week: int = 52, on_invalid: str = "drop") -> DataFrame:
     """Rows the trend index uses: listed products (all non-null products when
     ``products`` is None), six-digit period with week at most ``max_week``,
-    non-null quantity; ``volume`` = quantity as double capped at ``upper``."""
+    non-null quantity; ``volume`` = quantity as double capped at ``upper``.
+    ``on_invalid="error"`` fails the job on a malformed period or a missing
+    quantity of a listed product instead of dropping the row."""
     # The cheap, selective product test goes first, the pattern test last.
     if products is None:
-        cond = F.col("product").isNotNull()
+        listed = sales.where(F.col("product").isNotNull())
     else:
-        cond = F.col("product").isin(list(products))
-    cond = cond & F.col("qty").isNotNull() & regular_week("yearweek", max_week)
-    return sales.where(cond).select(
+        listed = sales.where(F.col("product").isin(list(products)))
+    return usable_rows(listed, max_week=max_week, on_invalid=on_invalid).select(
         "regionid", "product", "yearweek",
         capped(F.col("qty").cast("double"), upper).alias("volume"))
 
@@ -82,11 +83,13 @@ def trend_profile(entries: DataFrame) -> DataFrame:
 
 def seasonality_by_trend(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUCTS,
                          upper: float = 700000, order: int = 17,
-                         on_short: str = "drop") -> DataFrame:
+                         on_short: str = "drop", on_invalid: str = "drop") -> DataFrame:
     """Trend seasonality index: ``regionid, product, week, avg_volume,
     avg_ma, avg_ratio``. Series shorter than ``order`` are dropped, or fail
-    the job with ``on_short="error"``."""
-    return trend_profile(trend_entries(trend_rows(sales, products, upper), order, on_short))
+    the job with ``on_short="error"``; rows with a malformed period or no
+    quantity are dropped, or fail the job with ``on_invalid="error"``."""
+    rows = trend_rows(sales, products, upper, on_invalid=on_invalid)
+    return trend_profile(trend_entries(rows, order, on_short))
 
 
 def trend_detail_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUCTS,
@@ -118,9 +121,14 @@ def deseasonalize(sales: DataFrame, upper: float = 700000, order: int = 17) -> D
 # --- level index --------------------------------------------------------------
 
 def level_rows(sales: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS,
-               min_year: int = 2015, upper: float = 9999999) -> DataFrame:
+               min_year: int = 2015, upper: float = 9999999,
+               on_invalid: str = "drop") -> DataFrame:
     """Rows in scope for the level index, with ``qty`` as double capped at
-    ``upper``."""
+    ``upper``. ``on_invalid="error"`` fails the job on a listed product's
+    row with a malformed period or no quantity instead of dropping it."""
+    if on_invalid == "error":
+        sales = usable_rows(sales.where(F.col("product").isin(list(products))),
+                            on_invalid="error")
     scoped = keep_scope(sales, products, min_year).where(F.col("qty").isNotNull())
     return scoped.select("regionid", "product", "yearweek",
                          capped(F.col("qty").cast("double"), upper).alias("qty"))
@@ -131,7 +139,8 @@ def _level(mean: Column) -> Column:
 
 
 def seasonality_by_level(sales: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS,
-                         min_year: int = 2015, upper: float = 9999999) -> DataFrame:
+                         min_year: int = 2015, upper: float = 9999999,
+                         on_invalid: str = "drop") -> DataFrame:
     """Level seasonality index: ``regionid, product, week, avg_ratio``.
 
     ``ratio = qty / level`` where ``level`` is the series mean rounded with
@@ -141,7 +150,7 @@ def seasonality_by_level(sales: DataFrame, products: Sequence[str] = DEFAULT_PRO
     group's mean quantity over the level: the job needs only a partially
     combined weekly aggregate and a window over at most 53 rows per series.
     """
-    rows = level_rows(sales, products, min_year, upper)
+    rows = level_rows(sales, products, min_year, upper, on_invalid)
     weekly = rows.groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
         F.sum("qty").alias("sum_q"), F.count(F.lit(1)).alias("n"))
     g = Window.partitionBy(*SERIES)
@@ -176,9 +185,11 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_seasonality(spark: SparkSession, tables_dir: str,
                       products: Sequence[str] = DEFAULT_PRODUCTS, upper: float = 700000,
-                      order: int = 17, on_short: str = "drop") -> DataFrame:
+                      order: int = 17, on_short: str = "drop",
+                      on_invalid: str = "drop") -> DataFrame:
     """Trend seasonality index of the chosen products."""
-    return seasonality_by_trend(_sales(spark, tables_dir), products, upper, order, on_short)
+    return seasonality_by_trend(_sales(spark, tables_dir), products, upper, order, on_short,
+                                on_invalid)
 
 
 def trend_seasonality_all_products(spark: SparkSession, tables_dir: str, upper: float = 700000,
@@ -202,9 +213,10 @@ def deseasonalized_volume(spark: SparkSession, tables_dir: str, upper: float = 7
 
 def level_seasonality(spark: SparkSession, tables_dir: str,
                       products: Sequence[str] = DEFAULT_PRODUCTS, min_year: int = 2015,
-                      upper: float = 9999999) -> DataFrame:
+                      upper: float = 9999999, on_invalid: str = "drop") -> DataFrame:
     """Level seasonality index of the chosen products."""
-    return seasonality_by_level(_sales(spark, tables_dir), products, min_year, upper)
+    return seasonality_by_level(_sales(spark, tables_dir), products, min_year, upper,
+                                on_invalid)
 
 
 def level_seasonality_detail(spark: SparkSession, tables_dir: str,
