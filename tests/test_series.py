@@ -247,3 +247,28 @@ def test_invalid_rows_drop_or_fail(spark):
     assert S.seasonality_by_trend(clean, on_invalid="error").count() == 17
     with pytest.raises(Exception, match="malformed period|unusable quantity"):
         S.seasonality_by_level(sales, on_invalid="error").collect()
+
+
+def test_parameterized_index_equals_per_product_runs(spark, data_dir):
+    from weekwise.plans import params as PR
+
+    odd = f"{data_dir}/odd"
+    sales = spark.read.parquet(f"{odd}/weekly_volume.parquet")
+    prm = spark.read.parquet(f"{odd}/season_params.parquet")
+    got = PR.seasonality_by_params(sales, prm)
+    eff = {r["product"]: r for r in PR.effective_params(prm).collect()}
+    checked = 0
+    for product, p in sorted(eff.items())[:4]:
+        order = p["ma_order"] or 17
+        if order <= 2:
+            continue
+        rows = sales
+        if p["min_year"] is not None:
+            rows = rows.where(F.substring("yearweek", 1, 4).try_cast("int") >= p["min_year"])
+        want = S.seasonality_by_trend(rows, [product], float(p["cap"] or 700000), order)
+        mine = got.where(F.col("product") == product).drop("ma_order")
+        a = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in mine.collect())
+        b = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in want.collect())
+        assert a == b, product
+        checked += 1
+    assert checked >= 2
