@@ -48,7 +48,9 @@ def usable_rows(df: DataFrame, period: str = "yearweek", qty: str = "qty", max_w
     job on the first row that breaks either rule instead of dropping it;
     the check sits in the filter itself, so it cannot be pruned away."""
     q = F.col(qty)
-    q_ok = q.isNotNull() & ~F.isnan(q.cast("double"))
+    q_ok = q.isNotNull()
+    if df.schema[qty].dataType.typeName() in ("double", "float"):
+        q_ok = q_ok & ~F.isnan(q)
     if on_invalid == "drop":
         return df.where(q_ok & regular_week(period, max_week))
     if on_invalid == "error":
