@@ -110,3 +110,16 @@ def test_split_predicates_use_the_database_hash():
     assert preds[0] == "regionid IS NOT NULL AND MOD(ORA_HASH(regionid), 3) = 0"
     assert preds[-1] == "regionid IS NULL" and len(preds) == 4
     assert jdbc.hash_sql_for("jdbc:derby:memory:x") == jdbc.PORTABLE_HASH_SQL
+
+
+def test_weekly_csv_keeps_empty_text_and_nulls(spark, scratch):
+    from decimal import Decimal
+
+    df = spark.createDataFrame([("A1", "", "201501", Decimal("0")), ("A2", None, "201502", None),
+                                ("A3", " P ", None, Decimal("-1.5"))],
+                               "regionid string, product string, yearweek string, qty decimal(38,10)")
+    exports.export_weekly_csv(df, f"{scratch}/w")
+    back = sorted(exports.read_weekly_csv(spark, f"{scratch}/w").collect())
+    assert [tuple(r) for r in back] == [("A1", "", "201501", "0.0000000000"),
+                                        ("A2", None, "201502", None),
+                                        ("A3", " P ", None, "-1.5000000000")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from weekwise.sources.files import read_lines, write_csv
+from weekwise.sources.files import NO_NULL_TEXT, read_lines, write_csv
 from weekwise.sources.tables import SCHEMAS, read_table, work_dir
 
 
@@ -49,10 +49,12 @@ def export_weekly_csv(sales: DataFrame, out_dir: str) -> None:
 
 
 def read_weekly_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported weekly CSV folder back, every column as text."""
+    """Read an exported weekly CSV folder back, every column as text: an
+    unquoted empty field is null, a quoted empty field an empty string."""
     schema = StructType([StructField(f.name, StringType(), True)
                          for f in SCHEMAS["weekly_volume"].fields])
     return (spark.read.schema(schema).option("header", False)
+            .option("nullValue", NO_NULL_TEXT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
