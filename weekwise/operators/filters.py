@@ -78,7 +78,7 @@ def keep_scope(df: DataFrame, products: Iterable[str], min_year: int = 2015,
         F.col(product).isin(list(products))
         & (F.col(period) >= F.lit(f"{min_year:04d}00"))
         & regular_week(period, max_week)
-        & (year_text(period).cast("int") >= min_year)
+        & (year_text(period).try_cast("int") >= min_year)
     )
 
 
