@@ -90,3 +90,18 @@ def test_tree_structure_lists_nodes(spark, data_dir):
     inner = [n for n in nodes if not n["is_leaf"]]
     assert len(leaves) == len(inner) + 1
     assert all(n["feature"] in M.FEATURES and n["threshold"] is not None for n in inner)
+
+
+def test_linear_errors_match_numpy_least_squares(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    promo = spark.read.parquet(os.path.join(odd, "promo_weekly.parquet"))
+    table = M.usable(M.demand_table(promo))
+    train, test = M.split_by_period(table)
+    cols = list(M.FEATURES)
+    tr = np.array([[r[c] for c in cols] + [r["qty"]] for r in train.select(*cols, "qty").collect()])
+    te = np.array([[r[c] for c in cols] + [r["qty"]] for r in test.select(*cols, "qty").collect()])
+    beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(tr)), tr[:, :3]]), tr[:, 3], rcond=None)
+    err = te[:, 3] - np.column_stack([np.ones(len(te)), te[:, :3]]) @ beta
+    got = {r["model"]: r for r in M.model_comparison(spark, odd).collect()}["linear"]
+    assert got["rmse"] == pytest.approx(float(np.sqrt(np.mean(err ** 2))), rel=1e-6)
+    assert got["mae"] == pytest.approx(float(np.mean(np.abs(err))), rel=1e-6)

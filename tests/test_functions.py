@@ -165,3 +165,17 @@ def test_quality_rules_sum_to_row_count(spark, data_dir):
     out = weekly_data_quality(spark, f"{data_dir}/odd")
     total = spark.read.parquet(f"{data_dir}/odd/weekly_volume.parquet").count()
     assert sum(r["n_rows"] for r in out.collect()) == total
+
+
+def test_nest_series_on_odd_rows(spark, data_dir):
+    from weekwise.plans.series import nest_series as nest_job, series_summary
+
+    odd = f"{data_dir}/odd"
+    nested = {(r["regionid"], r["product"]): r for r in nest_job(spark, odd).collect()}
+    counts = {(r["regionid"], r["product"]): r["n_rows"] for r in series_summary(spark, odd).collect()}
+    assert set(nested) == set(counts)
+    for key, r in nested.items():
+        weeks = [(w["yearweek"], w["qty"]) for w in r["weeks"]]
+        assert r["n_rows"] == len(weeks) == counts[key]
+        order = [(yw, float("-inf") if q is None else q) for yw, q in weeks]
+        assert order == sorted(order)
