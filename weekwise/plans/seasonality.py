@@ -291,3 +291,27 @@ SELECT coalesce(t.regionid, l.regionid) AS regionid, coalesce(t.product, l.produ
        t.avg_ratio - l.avg_ratio AS diff
 FROM t FULL OUTER JOIN l ON t.regionid = l.regionid AND t.product = l.product AND t.week = l.week
 """
+
+
+def peak_weeks(index: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` weeks of highest index per region and product, ranked 1..top
+    (ties by the earlier week). The index has at most 53 rows per series, so
+    the ranking window is small whatever the size of the sales table."""
+    w = Window.partitionBy(*SERIES).orderBy(F.col("avg_ratio").desc(), F.col("week").asc())
+    ranked = index.select(*SERIES, "week", "avg_ratio", F.row_number().over(w).alias("rank"))
+    return ranked.where(F.col("rank") <= top)
+
+
+def seasonal_peak_weeks(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
+    """Peak weeks of every product and region by the trend index, for
+    planning stock ahead of the season."""
+    return peak_weeks(seasonality_by_trend(_sales(spark, tables_dir), None), top)
+
+
+SEASONAL_PEAK_WEEKS_SQL = f"""
+WITH t AS ({TREND_SEASONALITY_ALL_PRODUCTS_SQL}),
+r AS (SELECT regionid, product, week, avg_ratio,
+             row_number() OVER (PARTITION BY regionid, product ORDER BY avg_ratio DESC, week) AS rank
+      FROM t)
+SELECT * FROM r WHERE rank <= 3
+"""
