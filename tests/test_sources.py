@@ -123,3 +123,11 @@ def test_weekly_csv_keeps_empty_text_and_nulls(spark, scratch):
     assert [tuple(r) for r in back] == [("A1", "", "201501", "0.0000000000"),
                                         ("A2", None, "201502", None),
                                         ("A3", " P ", None, "-1.5000000000")]
+
+
+def test_work_dir_is_fresh_and_under_the_checkpoint_folder(spark):
+    from weekwise.sources.tables import work_dir
+
+    base = spark.sparkContext.getCheckpointDir()
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a != b and a.startswith(base.rstrip("/")) and b.startswith(base.rstrip("/"))
