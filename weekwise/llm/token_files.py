@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0])
 MARK_WORDS = 1024
 #: Bytes of text, and different words remembered, at a time.
 CHUNK = 1 << 22
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 1_000_000
+#: Punctuation between a letter and white space.
+WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~]+)(\s|$)"
 
 SCHEMA = ("doc_id long, n_tokens int, words binary, raw binary, marks array<int>")
 
@@ -93,47 +96,58 @@ def unpack(words: np.ndarray, n_words: np.ndarray, raw: np.ndarray, sizes: np.nd
     return ids[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))]
 
 
-@cache
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class _Words:
+    """The ids of the words met so far; a worker forgets them all when there
+    are too many."""
 
-    return Tokenizer.from_file(path), {}
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.lengths, self.ids = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint32)
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The row of each word in ``lengths``."""
+        if len(self.rows) > KNOWN_WORDS:
+            self.forget()
+        if new := [w for w in words if w not in self.rows]:
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.lengths = np.append(self.lengths, [len(x) for x in found])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        return np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
+
+
+_words = cache(_Words)
 
 
 def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each followed by ``end_id``, and how many
     each has.
 
-    For tokenizers that never join characters across ASCII white space and
-    drop it: each different word is encoded once and its ids are looked up.
+    For tokenizers that ignore white space and case and never join letters
+    with punctuation: each different word is encoded once and then looked up.
+    Punctuation after a word counts as a word, but not in texts that may name
+    a special token.
     """
-    tokenizer, known = _tokenizer(tokenizer_file)
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    n_words = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    coded = words.flatten().dictionary_encode()
-    spelled = coded.dictionary.to_pylist()
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    new = [w for w in spelled if w not in known]
-    known.update(zip(new, (np.array(e.ids, dtype=np.uint32) for e in
-                           tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-    parts = [known[w] for w in spelled] + [np.array([end_id], dtype=np.uint32)]
-    lengths = np.array([len(p) for p in parts])
-    at = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(spelled)).astype(np.int64)
+    texts = pc.fill_null(texts, "")
+    apart = pc.ascii_lower(pc.replace_substring_regex(texts, WORD_END, r"\1 \2\3"))
+    split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
+    n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    coded = split.flatten().dictionary_encode()
+    words = _words(tokenizer_file)
+    rows = words.look_up(coded.dictionary.to_pylist())
+    lengths, ids = np.append(words.lengths, 1), np.append(words.ids, np.uint32(end_id))
+    at = np.insert(rows[coded.indices.to_numpy()], np.cumsum(n_words), len(lengths) - 1)
     taken = lengths[at]
     offsets = (np.cumsum(lengths) - lengths)[at]
-    ids = np.concatenate(parts)[np.repeat(offsets - (np.cumsum(taken) - taken), taken)
-                                + np.arange(int(taken.sum()))]
-    return ids, np.diff(np.cumsum(taken)[np.cumsum(n_words + 1) - 1], prepend=0)
-
-
-def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """One binary value for each length, of so many of the 64-bit ``values``."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) * 8
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(lengths),
-        [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<u8"))]).cast(pa.binary())
+    found = ids[np.repeat(offsets - (np.cumsum(taken) - taken), taken) + np.arange(int(taken.sum()))]
+    return found, np.diff(np.cumsum(taken)[np.cumsum(n_words + 1) - 1], prepend=0)
 
 
 def _slices(batch: pa.RecordBatch, column: str):
@@ -147,6 +161,14 @@ def _slices(batch: pa.RecordBatch, column: str):
         start = stop
 
 
+def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value for each length, of so many of the 64-bit ``values``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) * 8
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(lengths),
+        [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<u8"))]).cast(pa.binary())
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Encode ``text`` with a tokenizer and write the ids to ``path`` in
     ascending order of ``doc_id``.
