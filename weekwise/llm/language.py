@@ -29,8 +29,10 @@ SCRIPTS = [
 ]
 NAMES = ["other", *dict.fromkeys(name for _, _, name in SCRIPTS)]
 BUCKETS = 1 << 16
-#: Letters handled at a time.
+#: Letters whose features are held at a time, and whose words are labelled
+#: at a time.
 CHUNK = 1 << 20
+GROUP = 1 << 23
 UNKNOWN = "und"
 
 
@@ -69,13 +71,13 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return np.searchsorted(used, starts), script[starts], words, grams
 
 
-def _chunks(texts: list[str]):
-    """Neighbouring texts together, up to about ``CHUNK`` letters."""
+def _chunks(texts: list[str], most: int):
+    """Neighbouring texts together, up to about ``most`` letters."""
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text)
-        if size >= CHUNK:
+        if size >= most:
             yield part
             part, size = [], 0
     if part:
@@ -126,7 +128,7 @@ class LanguageModel:
     def label(self, texts: list[str], penalty: float):
         """For each text its number of words, and the language of every word."""
         parts = []
-        for chunk in _chunks(texts):
+        for chunk in _chunks(texts, CHUNK):
             starts, script, words, grams = _features(chunk)
             scores = (np.add.reduceat(self.scores[grams], starts, axis=0) if len(starts)
                       else np.zeros((0, len(self.languages)), dtype=np.float32))
@@ -173,6 +175,30 @@ def fit_languages(docs: DataFrame, sample_docs: int = 5000) -> LanguageModel:
     return LanguageModel(languages, counts)
 
 
+FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct(
+    [("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))])
+
+
+def _found(model: LanguageModel, texts: list[str], penalty: float) -> pa.Array:
+    """The result of ``identify`` for some texts."""
+    names = pa.array([*model.languages, UNKNOWN])
+    kinds = len(model.languages)
+    words, path = model.label(texts, penalty)
+    doc = np.repeat(np.arange(len(words)), words)
+    votes = np.bincount(doc * kinds + path, minlength=len(words) * kinds).reshape(len(words), -1)
+    best = np.where(words > 0, votes.argmax(axis=1), kinds)
+    first = np.cumsum(words) - words
+    new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
+    spans = pa.StructArray.from_arrays([
+        pa.array((new - first[doc[new]]).astype(np.int32)),
+        pa.array((np.append(new[1:], len(path)) - first[doc[new]]).astype(np.int32)),
+        names.take(pa.array(path[new].astype(np.int64)))], ["start", "end", "lang"])
+    offsets = np.searchsorted(doc[new], np.arange(len(words) + 1)).astype(np.int32)
+    return pa.StructArray.from_arrays([
+        names.take(pa.array(best)), pa.array(votes.max(axis=1) / np.maximum(words, 1)),
+        pa.ListArray.from_arrays(pa.array(offsets), spans)], ["lang", "score", "spans"])
+
+
 def identify(spark: SparkSession, model: LanguageModel, text, penalty: float = 12.0):
     """Column with the language of ``text``, as a struct.
 
@@ -185,27 +211,9 @@ def identify(spark: SparkSession, model: LanguageModel, text, penalty: float = 1
 
     @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
     def label(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return pa.array([], pa.struct([
-                ("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([
-                    ("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))]))
-        own = shared.value
-        names = pa.array([*own.languages, UNKNOWN])
-        words, path = own.label([t or "" for t in texts.to_pylist()], penalty)
-        doc = np.repeat(np.arange(len(words)), words)
-        votes = np.bincount(doc * len(own.languages) + path,
-                            minlength=len(words) * len(own.languages)).reshape(len(words), -1)
-        best = np.where(words > 0, votes.argmax(axis=1), len(own.languages))
-        first = np.cumsum(words) - words
-        new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
-        spans = pa.StructArray.from_arrays([
-            pa.array((new - first[doc[new]]).astype(np.int32)),
-            pa.array((np.append(new[1:], len(path)) - first[doc[new]]).astype(np.int32)),
-            names.take(pa.array(path[new].astype(np.int64)))], ["start", "end", "lang"])
-        offsets = np.searchsorted(doc[new], np.arange(len(words) + 1)).astype(np.int32)
-        return pa.StructArray.from_arrays([
-            names.take(pa.array(best)), pa.array(votes.max(axis=1) / np.maximum(words, 1)),
-            pa.ListArray.from_arrays(pa.array(offsets), spans)], ["lang", "score", "spans"])
+        parts = [_found(shared.value, part, penalty)
+                 for part in _chunks([t or "" for t in texts.to_pylist()], GROUP)]
+        return pa.concat_arrays(parts) if parts else pa.array([], FOUND)
 
     return label(text)
 

@@ -36,7 +36,7 @@ COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0])
 MARK_WORDS = 1024
 #: Bytes of text, and different words remembered, at a time.
 CHUNK = 1 << 22
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 #: Punctuation between a letter and white space.
 WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~]+)(\s|$)"
 
@@ -53,15 +53,15 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     ends = np.cumsum(sizes)
     left = np.repeat(ends, sizes) - np.arange(len(ids))
     takes, selectors = np.ones(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.uint64)
-    here = np.arange(len(ids))
     for selector in range(len(PACKINGS), 0, -1):
         count, bits = PACKINGS[selector - 1]
-        large = ids >> np.uint64(bits) != 0
-        if large.all():
+        fits = ids >> np.uint64(bits) == 0
+        small, large = np.flatnonzero(fits), np.append(np.flatnonzero(~fits), len(ids) + 60)
+        if not len(small):
             break
-        stop = np.minimum.accumulate(np.where(large, here, len(ids) + 60)[::-1])[::-1] - here
-        fits = stop >= np.minimum(count, left)
-        takes[fits], selectors[fits] = count, selector
+        run = large[small - np.arange(len(small))] - small
+        own = small[run >= np.minimum(count, left[small])]
+        takes[own], selectors[own] = count, selector
     steps, at, i = np.minimum(takes, left).tolist(), [], 0
     while i < len(steps):
         at.append(i)
@@ -116,10 +116,17 @@ class _Words:
         if len(self.rows) > KNOWN_WORDS:
             self.forget()
         if new := [w for w in words if w not in self.rows]:
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.lengths = np.append(self.lengths, [len(x) for x in found])
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+            plain = [w for w in new if w.isalpha()]
+            other = [w for w in new if not w.isalpha()]
+            together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            lengths = np.bincount(np.array(together.word_ids, dtype=np.int64), minlength=len(plain))
+            if len(lengths) != len(plain):
+                raise ValueError("the tokenizer splits words of letters only")
+            alone = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+            first = len(self.rows)
+            self.rows.update(zip(chain(plain, other), range(first, first + len(new)), strict=True))
+            self.lengths = np.concatenate([self.lengths, lengths, [len(x) for x in alone]]).astype(np.int64)
+            self.ids = np.append(self.ids, np.fromiter(chain(together.ids, *alone), dtype=np.uint32))
         return np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
 
 
@@ -130,8 +137,9 @@ def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nda
     """The ids of all texts in a row, each followed by ``end_id``, and how many
     each has.
 
-    For tokenizers that ignore white space and case and never join letters
-    with punctuation: each different word is encoded once and then looked up.
+    For tokenizers that ignore white space and case, keep words of letters
+    whole until they look for their parts, and never join letters with
+    punctuation: each different word is encoded once and then looked up.
     Punctuation after a word counts as a word, but not in texts that may name
     a special token.
     """
