@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm.tables import documents
+from weekwise.llm.tables import documents, pieces
 
 #: First and last code point, and script.
 SCRIPTS = [
@@ -29,10 +29,10 @@ SCRIPTS = [
 ]
 NAMES = ["other", *dict.fromkeys(name for _, _, name in SCRIPTS)]
 BUCKETS = 1 << 16
-#: Letters whose features are held at a time, and whose words are labelled
-#: at a time.
-CHUNK = 1 << 20
-GROUP = 1 << 23
+#: Bytes of text whose features are held at a time, and whose words are
+#: labelled at a time.
+CHUNK = 1 << 18
+GROUP = 1 << 22
 UNKNOWN = "und"
 
 
@@ -71,19 +71,6 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return np.searchsorted(used, starts), script[starts], words, grams
 
 
-def _chunks(texts: list[str], most: int):
-    """Neighbouring texts together, up to about ``most`` letters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def _best_path(scores: np.ndarray, words: np.ndarray, penalty: float) -> np.ndarray:
     """The best labels of each text's words; all texts advance together."""
     order = np.argsort(-words, kind="stable")
@@ -125,11 +112,12 @@ class LanguageModel:
         written[:, ~written.any(axis=0)] = True
         self.allowed = np.where(written, 0, -1000).T.astype(np.float32)
 
-    def label(self, texts: list[str], penalty: float):
+    def label(self, texts: pa.Array, penalty: float):
         """For each text its number of words, and the language of every word."""
         parts = []
-        for chunk in _chunks(texts, CHUNK):
-            starts, script, words, grams = _features(chunk)
+        for piece in pieces(texts, CHUNK):
+            starts, script, words, grams = _features(
+                [t or "" for t in texts.slice(*piece).to_pylist()])
             scores = (np.add.reduceat(self.scores[grams], starts, axis=0) if len(starts)
                       else np.zeros((0, len(self.languages)), dtype=np.float32))
             parts.append((scores + self.allowed[script], words))
@@ -179,7 +167,7 @@ FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.
     [("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))])
 
 
-def _found(model: LanguageModel, texts: list[str], penalty: float) -> pa.Array:
+def _found(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
     """The result of ``identify`` for some texts."""
     names = pa.array([*model.languages, UNKNOWN])
     kinds = len(model.languages)
@@ -211,8 +199,8 @@ def identify(spark: SparkSession, model: LanguageModel, text, penalty: float = 1
 
     @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
     def label(texts: pa.Array) -> pa.Array:
-        parts = [_found(shared.value, part, penalty)
-                 for part in _chunks([t or "" for t in texts.to_pylist()], GROUP)]
+        parts = [_found(shared.value, texts.slice(*piece), penalty)
+                 for piece in pieces(texts, GROUP)]
         return pa.concat_arrays(parts) if parts else pa.array([], FOUND)
 
     return label(text)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.llm.tables import documents, stored
+from weekwise.llm.tables import documents, pieces, stored
 
 LENGTH = 50
 GRAM = 16
@@ -30,20 +30,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(LENGTH).integers(0, 1 << 63, 7, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _groups(batches, column: str):
-    """Neighbouring rows of all batches, up to about ``CHUNK`` bytes of text."""
-    for batch in batches:
-        rows, size = [], 0
-        for i, value in enumerate(batch[column]):
-            rows.append(i)
-            size += len(value.as_buffer()) if value.is_valid else 0
-            if size >= CHUNK:
-                yield batch.slice(rows[0], len(rows))
-                rows, size = [], 0
-        if rows:
-            yield batch.slice(rows[0], len(rows))
-
-
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The anchors of several texts: which text, position and hash of each, and
     how far before it the first and last of its runs start."""
@@ -75,7 +61,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _find_anchors(batches):
-    for part in _groups(batches, "text"):
+    for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
         own, at, gram, first, last = anchors([t or b"" for t in part["text"].to_pylist()])
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"].take(pa.array(own)), pa.array(at.astype(np.int32)), pa.array(gram),
@@ -86,7 +72,7 @@ def _find_anchors(batches):
 def _cut_passages(batches):
     """The bytes around each anchor that its runs can reach."""
     around = np.arange(LENGTH + REACH)
-    for part in _groups(batches, "text"):
+    for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
         for doc_id, text, found in zip(*(part[c] for c in ("doc_id", "text", "found")), strict=True):
             own = found.values
             at = own.field("at").to_numpy()

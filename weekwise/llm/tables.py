@@ -3,6 +3,11 @@ running totals."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +30,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pieces(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Cut a batch of texts into runs of rows of about ``most`` bytes, so that
+    work on them needs little memory: each one's first row and length."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(size):
+        done = size[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(size, done + most)))
+        yield start, stop - start
+        start = stop
+
+
 def ascii_lower(text):
     """Lower-case A to Z and leave every other letter as it is."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

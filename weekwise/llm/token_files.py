@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm.tables import documents, with_offset
+from weekwise.llm.tables import documents, pieces, with_offset
 from weekwise.sources.tables import work_dir
 
 #: Ids in a word and bits of each, by selector less one.
@@ -97,8 +97,8 @@ def unpack(words: np.ndarray, n_words: np.ndarray, raw: np.ndarray, sizes: np.nd
 
 
 class _Words:
-    """The ids of the words met so far; a worker forgets them all when there
-    are too many."""
+    """The ids of the words met so far. All are forgotten when there are too
+    many, and after each task."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -130,7 +130,9 @@ class _Words:
         return np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
 
 
-_words = cache(_Words)
+@cache
+def _words(tokenizer_file: str) -> _Words:
+    return _Words(tokenizer_file)
 
 
 def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,17 +160,6 @@ def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nda
     return found, np.diff(np.cumsum(taken)[np.cumsum(n_words + 1) - 1], prepend=0)
 
 
-def _slices(batch: pa.RecordBatch, column: str):
-    """Cut a batch so that each part has about ``CHUNK`` bytes in ``column``."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(size):
-        done = size[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(size, done + CHUNK)))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """One binary value for each length, of so many of the 64-bit ``values``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64) * 8
@@ -188,7 +179,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches):
         for batch in batches:
-            for part in _slices(batch, "text"):
+            for part in (batch.slice(*p) for p in pieces(batch["text"], CHUNK)):
                 ids, sizes = token_ids(part["text"], tokenizer_file, end_id)
                 words, n_words, raw = pack(ids, sizes)
                 large = np.add.reduceat(np.append(ids.astype(np.uint64) >> np.uint64(60) != 0, False),
@@ -202,6 +193,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     [part["doc_id"], pa.array(sizes.astype(np.int32)), _binary(words, n_words),
                      _binary(raw, large), pa.array(marks, pa.list_(pa.int32()))],
                     ["doc_id", "n_tokens", "words", "raw", "marks"])
+        _words(tokenizer_file).forget()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, SCHEMA).select(F.spark_partition_id().alias("part"), "*")
@@ -224,7 +216,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         for batch in batches:
-            for part in _slices(batch, "words"):
+            for part in (batch.slice(*p) for p in pieces(batch["words"], CHUNK)):
                 ids, sizes = decoded(part)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -247,7 +239,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
     def digest(batches):
         for batch in batches:
-            for part in _slices(batch, "words"):
+            for part in (batch.slice(*p) for p in pieces(batch["words"], CHUNK)):
                 ids, sizes = decoded(part)
                 plain, ends = ids.astype("<u4"), np.cumsum(sizes)
                 sums = [zlib.crc32(plain[e - n:e]) for e, n in zip(ends, sizes, strict=True)]
