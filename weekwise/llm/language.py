@@ -203,7 +203,7 @@ def identify(spark: SparkSession, model: LanguageModel, text, penalty: float = 1
                  for piece in pieces(texts, GROUP)]
         return pa.concat_arrays(parts) if parts else pa.array([], FOUND)
 
-    return label(text)
+    return label.asNondeterministic()(text)  # else a filter on it would label every text twice
 
 
 def held_out(doc_id):

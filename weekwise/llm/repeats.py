@@ -23,8 +23,8 @@ GRAM = 16
 #: How far an anchor can be from the start of its run.
 REACH = LENGTH - GRAM
 #: Bytes of text, and passages, compared at a time.
-CHUNK = 1 << 22
-ROWS = 200_000
+CHUNK = 1 << 20
+ROWS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(LENGTH).integers(0, 1 << 63, 7, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -4,7 +4,8 @@ A table of Parquet files holds one row for each document, in ascending order
 of ``doc_id``:
 
 * ``part`` and ``doc_id``: rows are sorted by both, and so is the collection;
-* ``n_tokens``: how many ids the document has;
+* ``n_tokens`` and ``before``: how many ids the document has, and those before
+  it in the same part;
 * ``words``: little-endian 64-bit words. The upper four bits select how many
   ids of how many bits each the other sixty hold, lowest bits first. Selector
   0 is an escape for an id of more than sixty bits, which stands in ``raw``;
@@ -23,10 +24,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.llm.tables import documents, pieces, with_offset
+from weekwise.llm.tables import documents, pieces
 from weekwise.sources.tables import work_dir
 
 #: Ids in a word and bits of each, by selector less one.
@@ -35,12 +36,12 @@ PACKINGS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0])
 MARK_WORDS = 1024
 #: Bytes of text, and different words remembered, at a time.
-CHUNK = 1 << 22
-KNOWN_WORDS = 300_000
+CHUNK = 1 << 20
+KNOWN_WORDS = 200_000
 #: Punctuation between a letter and white space.
 WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~]+)(\s|$)"
 
-SCHEMA = ("doc_id long, n_tokens int, words binary, raw binary, marks array<int>")
+SCHEMA = "doc_id long, n_tokens int, before long, words binary, raw binary, marks array<int>"
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,6 +179,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """
 
     def encode(batches):
+        done = 0
         for batch in batches:
             for part in (batch.slice(*p) for p in pieces(batch["text"], CHUNK)):
                 ids, sizes = token_ids(part["text"], tokenizer_file, end_id)
@@ -190,9 +192,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 marks = [(before[f:f + n:MARK_WORDS] - before[f]).astype(np.int32)
                          for f, n in zip(first, n_words, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes.astype(np.int32)), _binary(words, n_words),
+                    [part["doc_id"], pa.array(sizes.astype(np.int32)),
+                     pa.array(done + np.cumsum(sizes) - sizes), _binary(words, n_words),
                      _binary(raw, large), pa.array(marks, pa.list_(pa.int32()))],
-                    ["doc_id", "n_tokens", "words", "raw", "marks"])
+                    ["doc_id", "n_tokens", "before", "words", "raw", "marks"])
+                done += len(ids)
         _words(tokenizer_file).forget()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -211,45 +215,47 @@ def decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Read such files back: ``doc_id``, ``tokens`` (an array of longs),
-    ``n_tokens`` and ``start``, the number of ids of all documents before."""
+    """Read such files back: ``doc_id``, ``start``, the number of ids of all
+    documents before, ``n_tokens`` and ``tokens``, an array of longs."""
 
-    def decode(batches):
-        for batch in batches:
-            for part in (batch.slice(*p) for p in pieces(batch["words"], CHUNK)):
-                ids, sizes = decoded(part)
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["part"], part["doc_id"], part["n_tokens"],
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int64)))],
-                    ["part", "doc_id", "n_tokens", "tokens"])
+    def decode(ids, sizes):
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int64)))
+
+    return _read(spark, path, "tokens", "array<long>", decode)
 
-    return _with_start(spark.read.parquet(path).mapInArrow(
-        decode, "part int, doc_id long, n_tokens int, tokens array<long>"))
 
+def token_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Check sums of such files: ``ids_crc32``, that of the document's ids as
+    little-endian 32-bit integers, instead of ``tokens``."""
 
-def _with_start(rows: DataFrame) -> DataFrame:
-    return with_offset(rows.withColumn("_all", F.lit(0)), "_all", "part", ["doc_id"], "n_tokens",
-                       "start").drop("_all", "part")
+    def digest(ids, sizes):
+        plain, ends = ids.astype("<u4"), np.cumsum(sizes)
+        return pa.array([zlib.crc32(plain[e - n:e]) for e, n in zip(ends, sizes, strict=True)], pa.int64())
 
+    return _read(spark, path, "ids_crc32", "long", digest)
 
-def token_digests(spark: SparkSession, path: str) -> DataFrame:
-    """Check sums of such files: for each document ``start``, ``n_tokens`` and
-    ``ids_crc32``, that of its ids as little-endian 32-bit integers."""
 
-    def digest(batches):
+def _read(spark: SparkSession, path: str, name: str, kind: str, value) -> DataFrame:
+    """Decode the files; ``value`` makes the column ``name`` of the ids of some
+    documents. Only each part's number of ids is summed up for ``start``."""
+
+    def decode(batches):
         for batch in batches:
             for part in (batch.slice(*p) for p in pieces(batch["words"], CHUNK)):
-                ids, sizes = decoded(part)
-                plain, ends = ids.astype("<u4"), np.cumsum(sizes)
-                sums = [zlib.crc32(plain[e - n:e]) for e, n in zip(ends, sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part["part"], part["doc_id"], pa.array(sizes), pa.array(sums, pa.int64())],
-                    ["part", "doc_id", "n_tokens", "ids_crc32"])
-
-    return _with_start(spark.read.parquet(path).mapInArrow(
-        digest, "part int, doc_id long, n_tokens long, ids_crc32 long")).select(
-            "doc_id", "start", "n_tokens", "ids_crc32")
+                    [part["part"], part["doc_id"], part["before"], part["n_tokens"], value(*decoded(part))],
+                    ["part", "doc_id", "before", "n_tokens", name])
+
+    files = spark.read.parquet(path)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("_size")).select(
+        "part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
+    return (files.drop("marks")
+            .mapInArrow(decode, f"part int, doc_id long, before long, n_tokens int, {name} {kind}")
+            .join(parts, "part")
+            .select("doc_id", (F.col("_first") + F.col("before")).alias("start"),
+                    F.col("n_tokens").cast("long").alias("n_tokens"), name))
 
 
 def encoded_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
