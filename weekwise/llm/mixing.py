@@ -20,7 +20,7 @@ GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 1024
 #: Slots are counted in stretches of this many, the unit interval is looked
 #: up in this many cells, and a source's documents are shuffled in as many
-#: parts as 16 bits tell apart.
+#: parts as 12 bits tell apart.
 STRETCH = 1 << 16
 CELLS = 1024
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -114,7 +114,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     turns = slots.groupBy("source_no").agg(F.count("*").alias("turns"))
 
     stream = with_offset(rows.where("size > 0").withColumn(
-        "_part", F.shiftrightunsigned("_order", 48)), "source_no", "_part",
+        "_part", F.shiftrightunsigned("_order", 52)), "source_no", "_part",
         ["_order", "size", "row"], "size", "_offset").join(turns, "source_no")
     taken = F.round("target").cast("long")
     copies = (stream.withColumn("_lap", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
