@@ -107,7 +107,7 @@ def test_project_sales_constant_name(spark):
 
 def test_split_predicates_use_the_database_hash():
     preds = jdbc.split_predicates("regionid", 3, jdbc.hash_sql_for("jdbc:oracle:thin:@db:1521/x"))
-    assert preds[0] == "regionid IS NOT NULL AND MOD(ORA_HASH(regionid), 3) = 0"
+    assert preds[0] == "regionid IS NOT NULL AND (COALESCE(ORA_HASH(regionid), 0) - 3 * FLOOR(COALESCE(ORA_HASH(regionid), 0) / 3)) = 0"
     assert preds[-1] == "regionid IS NULL" and len(preds) == 4
     assert jdbc.hash_sql_for("jdbc:derby:memory:x") == jdbc.PORTABLE_HASH_SQL
 

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from weekwise.session import build_session
 
 
-def _products(text: str) -> list[str]:
-    return [p for p in text.split(",") if p]
+def _products(text: str) -> list[str] | None:
+    """The listed product ids, or None, for all products, if there are none."""
+    return [p for p in text.split(",") if p] or None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--good-out", required=True)
     p.add_argument("--quarantine-out", required=True)
 
-    p = job("feed-latest", "merge the delivery feed into the latest-restatement table", out=False)
+    p = job("feed-latest", "merge the delivery feed into ROOT/latest, one row per region, product and week", out=False)
     p.add_argument("--root", required=True, help="shared folder for checkpoint and tables")
 
     p = sub.add_parser("text-to-csv", help="non-blank lines of a text file as one CSV file")
@@ -82,8 +83,7 @@ def run(argv: Sequence[str] | None = None) -> None:
     if args.job == "trend-seasonality":
         from weekwise.plans.seasonality import trend_seasonality
 
-        products = args.products or None
-        write_table(trend_seasonality(spark, args.tables, products, args.cap, args.order,
+        write_table(trend_seasonality(spark, args.tables, args.products, args.cap, args.order,
                                       args.on_short, args.on_invalid), args.out)
     elif args.job == "level-seasonality":
         from weekwise.plans.seasonality import level_seasonality
@@ -114,7 +114,8 @@ def run(argv: Sequence[str] | None = None) -> None:
     elif args.job == "feed-latest":
         from weekwise.streaming.feed import StreamFolders, latest_restatements
 
-        latest_restatements(spark, args.tables, StreamFolders(args.root))
+        latest = latest_restatements(spark, args.tables, StreamFolders(args.root))
+        write_table(latest, f"{args.root}/latest")
     elif args.job == "text-to-csv":
         from weekwise.plans.exports import text_to_csv
 

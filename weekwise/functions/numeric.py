@@ -11,6 +11,25 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_text(value: str | Column) -> Column:
+    """Text that writes a number, without surrounding blanks; else null. A cast
+    alone would also read ``7d`` and ``NaN``."""
+    text = F.trim(_col(value).cast("string"))
+    return F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text)
+
+
+def mean_ties_up(total: Column, count: Column) -> Column:
+    """``total / count`` rounded to a whole number with exact halves upward.
+
+    ``total`` is a decimal sum, so that neither the order of the rows nor a
+    double's last digit decides a tie. The result is a double, null for no rows.
+    """
+    n = F.when(count > 0, count).cast(DecimalType(20, 0))
+    rest = F.pmod(total, n)
+    whole = F.round((total - rest).cast("double") / n.cast("double"))
+    return whole + (rest * 2 >= n).cast("double")
+
+
 def capped(value: str | Column, upper: float) -> Column:
     """Lower values above ``upper`` to ``upper``; nulls and low values pass.
 
@@ -32,10 +51,12 @@ def round_ties_up(value: str | Column, digits: int = 0, decimal: bool = False) -
     """
     c = _col(value)
     if decimal:
+        if not digits:
+            part = F.pmod(c, F.lit(1).cast(DecimalType(1, 0)))
+            return F.floor(c).cast("double") + (part >= F.lit(0.5).cast(DecimalType(2, 1))).cast("double")
         # Keep the operands narrow so decimal arithmetic keeps all 10 places.
         d = c.cast(DecimalType(28, 10))
-        if digits:
-            d = d * F.lit(10**digits).cast(DecimalType(digits + 1, 0))
+        d = d * F.lit(10**digits).cast(DecimalType(digits + 1, 0))
         return F.floor(d + F.lit(0.5)).cast("double") / F.lit(float(10**digits))
     x = c.cast("double")
     y = x * F.lit(float(10**digits))

@@ -18,7 +18,7 @@ def _col(c: str | Column) -> Column:
 
 def is_six_digits(period: str | Column) -> Column:
     """True when the period is exactly six digits; null for a null period."""
-    return _col(period).rlike("^[0-9]{6}$")
+    return _col(period).rlike(r"\A[0-9]{6}\z")
 
 
 def year_text(period: str | Column) -> Column:
@@ -65,8 +65,8 @@ def feed_period_parts(period: str | Column, sep: str = ";") -> tuple[Column, Col
     w_txt = F.trim(F.get(parts, 1))
     w_num = _try_int(w_txt)
     valid = F.coalesce(
-        y_txt.rlike("^[0-9]{4}$")
-        & w_txt.rlike("^[0-9]{1,2}$")
+        y_txt.rlike(r"\A[0-9]{4}\z")
+        & w_txt.rlike(r"\A[0-9]{1,2}\z")
         & (w_num >= 1)
         & (w_num <= 53),
         F.lit(False),

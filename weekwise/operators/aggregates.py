@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from weekwise.functions.numeric import round_half_away, round_ties_up, safe_ratio
+from weekwise.functions.numeric import mean_ties_up, round_half_away, safe_ratio
 from weekwise.functions.periods import week_text
 
 
@@ -33,7 +34,8 @@ def series_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def series_level(df: DataFrame, keys: Sequence[str], value: str, out: str = "level") -> DataFrame:
     """Mean of ``value`` per series rounded to a whole number, halves up."""
-    return df.groupBy(*keys).agg(round_ties_up(F.avg(F.col(value).cast("double")), 0).alias(out))
+    exact = F.col(value).cast(DecimalType(38, 10))
+    return df.groupBy(*keys).agg(mean_ties_up(F.sum(exact), F.count(exact)).alias(out))
 
 
 def series_spread(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

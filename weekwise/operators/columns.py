@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from weekwise.functions.flags import flag_code
 from weekwise.functions.keys import key_product, key_region, series_key
-from weekwise.functions.numeric import capped, round_half_away, round_ties_up
+from weekwise.functions.numeric import capped, number_text, round_half_away, round_ties_up
 from weekwise.functions.periods import feed_period_parts, week_text, year_text
 
+NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+
 
 def project_sales(df: DataFrame, product_name: str | None = None,
                   constant_name: str = "test") -> DataFrame:
@@ -40,7 +42,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], through_text: Iterable
     for name, t in types.items():
         c = F.col(name)
         if name in text:
-            c = F.trim(c.cast("string"))
+            c = number_text(c) if t in NUMBERS or t.startswith("decimal") else F.trim(c.cast("string"))
         out = out.withColumn(name, c.try_cast(t))
     return out
 

@@ -60,23 +60,24 @@ def usable_rows(df: DataFrame, period: str = "yearweek", qty: str = "qty", max_w
     raise ValueError("on_invalid must be 'drop' or 'error'")
 
 
-def keep_products(df: DataFrame, products: Iterable[str], column: str = "product") -> DataFrame:
+def keep_products(df: DataFrame, products: Iterable[str] | None, column: str = "product") -> DataFrame:
     """Keep rows whose product equals a listed id exactly (case and blanks
-    matter; null never matches)."""
+    matter; null never matches), or all rows for ``products=None``."""
+    if products is None:
+        return df
     return df.where(F.col(column).isin(list(products)))
 
 
-def keep_scope(df: DataFrame, products: Iterable[str], min_year: int = 2015,
+def keep_scope(df: DataFrame, products: Iterable[str] | None, min_year: int = 2015,
                max_week: int = 52, period: str = "yearweek",
                product: str = "product") -> DataFrame:
-    """Rows in analysis scope: listed product, six-digit period, year at
+    """Rows in analysis scope: listed product (any for None), six-digit period, year at
     least ``min_year``, week at most ``max_week``; bounds inclusive.
 
     The year bound is also written as ``period >= 'YYYY00'`` so the scan can
     skip row groups by their statistics."""
-    return df.where(
-        F.col(product).isin(list(products))
-        & (F.col(period) >= F.lit(f"{min_year:04d}00"))
+    return keep_products(df, products, product).where(
+        (F.col(period) >= F.lit(f"{min_year:04d}00"))
         & regular_week(period, max_week)
         & (year_text(period).try_cast("int") >= min_year)
     )

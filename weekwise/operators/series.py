@@ -427,10 +427,9 @@ def with_level_ratio(df: DataFrame, keys: Sequence[str], value: str,
     """Append the series level (the mean rounded to a whole number, halves
     up, rounded before dividing) and ``value / level`` (null when the level
     is 0, which every mean in ``[-0.5, 0.5)`` rounds to)."""
-    from weekwise.functions.numeric import round_ties_up
+    from weekwise.operators.aggregates import series_level
 
-    levels = df.groupBy(*keys).agg(round_ties_up(F.avg(F.col(value).cast("double")), 0)
-                                   .alias(level_out))
+    levels = series_level(df, keys, value, level_out)
     renamed = levels.select(*[F.col(k).alias(f"__k_{k}") for k in keys], level_out)
     cond = None
     for k in keys:

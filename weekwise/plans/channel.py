@@ -15,7 +15,7 @@ from weekwise.sources.files import read_csv, write_table
 from weekwise.sources.tables import read_table
 
 # An optional minus sign, digits and an optional fraction.
-QTY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+QTY_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.keys import series_key
 from weekwise.functions.periods import regular_week
 from weekwise.operators import joins as J
+from weekwise.operators.filters import keep_products
 from weekwise.operators.quality import missing_from_master
 from weekwise.sources.tables import read_table
 
@@ -94,12 +95,11 @@ GROUP BY n.regionname, s.yearweek
 
 
 def clean_sales(sales: DataFrame, master: DataFrame,
-                products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
-    """Cleaned weekly sales of the listed products with names and a series
+                products: Sequence[str] | None = DEFAULT_PRODUCTS) -> DataFrame:
+    """Cleaned weekly sales of the listed products (all for None) with names and a series
     key, uncapped: ``key, regionid, product, yearweek, volume,
     product_name``."""
-    kept = sales.where(F.col("product").isin(list(products)) & regular_week("yearweek")
-                       & F.col("qty").isNotNull())
+    kept = keep_products(sales, products).where(regular_week("yearweek") & F.col("qty").isNotNull())
     named = J.with_product(kept, master)
     return named.select(series_key().alias("key"), "regionid", "product", "yearweek",
                         F.col("qty").cast("double").alias("volume"), "product_name")

@@ -12,7 +12,7 @@ from weekwise.sources.tables import SCHEMAS, read_table, work_dir
 
 def non_blank_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold something besides white space, unchanged."""
-    return lines.where(~F.col("value").rlike(r"^\s*$"))
+    return lines.where(~F.col("value").rlike(r"(?U)\A\s*\z"))
 
 
 def text_to_csv(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.functions.flags import flag_code
+from weekwise.functions.numeric import number_text
 from weekwise.operators.columns import order_by_period
 from weekwise.operators.sets import stack_measures
 from weekwise.sources.tables import read_table, work_dir
@@ -30,6 +31,7 @@ FEATURES = ("week", "pro_percent", "holidaycode")
 LABEL = "qty"
 DEFAULT_START, DEFAULT_END, DEFAULT_CUTOFF = "201501", "201652", "201630"
 FOREST_SEED = 20160630
+TRAIN_PARTITIONS = 64
 MEASURES = {"REAL-QTY": "qty", "PREDICTION-QTY": "prediction"}
 ID_COLUMNS = ("productgroup", "product", "item", "yearweek")
 
@@ -41,7 +43,7 @@ def demand_table(promo: DataFrame, start: str = DEFAULT_START, end: str = DEFAUL
     rows = promo.where(F.col("yearweek").between(start, end))
     return rows.select(
         "regionid", "productgroup", "product", "item", "yearweek",
-        F.trim(F.col("week")).try_cast("double").alias("week"),
+        number_text("week").try_cast("double").alias("week"),
         F.col("qty").cast("double").alias("qty"),
         F.col("pro_percent").cast("double").alias("pro_percent"),
         flag_code("promotion").alias("promotioncode"),
@@ -84,7 +86,15 @@ def make_regressor(model: str, seed: int = FOREST_SEED):
 
 
 def fit_demand(train: DataFrame, model: str = "tree") -> PipelineModel:
-    """Fit one global model on all training rows."""
+    """Fit one global model on all training rows.
+
+    Trees sample rows by their place in the partitions, so the rows are first
+    put into an order that does not depend on how they were read.
+    """
+    if model != "linear":
+        columns = [LABEL, *FEATURES]
+        train = (train.select(columns).repartition(TRAIN_PARTITIONS, *columns)
+                 .sortWithinPartitions(*columns))
     return Pipeline(stages=[assemble_features(), make_regressor(model)]).fit(train)
 
 
@@ -151,13 +161,13 @@ def demand_forecast_forest(spark: SparkSession, tables_dir: str, start: str = DE
 def compare_models(train: DataFrame, test: DataFrame,
                    models: Iterable[str] = ("tree", "linear", "forest")) -> DataFrame:
     """RMSE and MAE of each model on the same split, one row per model.
-    The scored test sets are unioned and measured in one aggregate."""
-    scored = None
+    The test rows are read once and get a prediction from every model."""
+    scored, found = test, []
     for name in models:
-        s = score(fit_demand(train, name), test).select(
-            F.lit(name).alias("model"), LABEL, "prediction")
-        scored = s if scored is None else scored.unionByName(s)
-    return regression_metrics(scored, ["model"])
+        scored = score(fit_demand(train, name), scored).withColumnRenamed("prediction", f"by_{name}")
+        found.append(F.struct(F.lit(name).alias("model"), F.col(f"by_{name}").alias("prediction")))
+    rows = scored.select(LABEL, F.explode(F.array(*found)).alias("found"))
+    return regression_metrics(rows.select(LABEL, "found.*"), ["model"])
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,

@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.functions.numeric import capped, round_half_away, round_ties_up, safe_ratio
+from weekwise.functions.numeric import capped, mean_ties_up, round_half_away, safe_ratio
 from weekwise.functions.periods import regular_week, week_text
-from weekwise.operators.filters import keep_scope, usable_rows
+from weekwise.operators.filters import keep_products, keep_scope, usable_rows
 from weekwise.operators.series import (
     expand_entries,
     interior_rows,
@@ -31,7 +31,7 @@ from weekwise.operators.series import (
     trend_ratio,
     with_level_ratio,
 )
-from weekwise.sources.tables import read_table
+from weekwise.sources.tables import QTY, read_table
 
 SERIES = ("regionid", "product")
 DEFAULT_PRODUCTS = ("PRODUCT1", "PRODUCT2")
@@ -50,7 +50,7 @@ def trend_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUC
     if products is None:
         listed = sales.where(F.col("product").isNotNull())
     else:
-        listed = sales.where(F.col("product").isin(list(products)))
+        listed = keep_products(sales, products)
     return usable_rows(listed, max_week=max_week, on_invalid=on_invalid).select(
         "regionid", "product", "yearweek",
         capped(F.col("qty").cast("double"), upper).alias("volume"))
@@ -120,24 +120,20 @@ def deseasonalize(sales: DataFrame, upper: float = 700000, order: int = 17) -> D
 
 # --- level index --------------------------------------------------------------
 
-def level_rows(sales: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS,
+def level_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUCTS,
                min_year: int = 2015, upper: float = 9999999,
                on_invalid: str = "drop") -> DataFrame:
     """Rows in scope for the level index, with ``qty`` as double capped at
     ``upper``. ``on_invalid="error"`` fails the job on a listed product's
     row with a malformed period or no quantity instead of dropping it."""
     if on_invalid == "error":
-        sales = usable_rows(sales.where(F.col("product").isin(list(products))),
+        sales = usable_rows(keep_products(sales, products),
                             on_invalid="error")
     scoped = keep_scope(sales, products, min_year).where(F.col("qty").isNotNull())
     return scoped.select("regionid", "product", "yearweek",
                          capped(F.col("qty").cast("double"), upper).alias("qty"))
 
 
-def _level(mean: Column) -> Column:
-    return round_ties_up(mean, 0)
-
-
 def seasonality_by_level(sales: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS,
                          min_year: int = 2015, upper: float = 9999999,
                          on_invalid: str = "drop") -> DataFrame:
@@ -152,9 +148,10 @@ def seasonality_by_level(sales: DataFrame, products: Sequence[str] = DEFAULT_PRO
     """
     rows = level_rows(sales, products, min_year, upper, on_invalid)
     weekly = rows.groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
-        F.sum("qty").alias("sum_q"), F.count(F.lit(1)).alias("n"))
+        F.sum("qty").alias("sum_q"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("qty").cast(QTY)).alias("exact"))
     g = Window.partitionBy(*SERIES)
-    level = _level(F.sum("sum_q").over(g) / F.sum("n").over(g))
+    level = mean_ties_up(F.sum("exact").over(g), F.sum("n").over(g))
     ratio = safe_ratio(F.col("sum_q") / F.col("n"), level)
     return weekly.select(*SERIES, "week", round_half_away(ratio, 2).alias("avg_ratio"))
 

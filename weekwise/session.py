@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

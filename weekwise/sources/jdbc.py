@@ -15,11 +15,26 @@ split; ``read_table_split`` reads a table that way.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+PORTS = {"postgresql": 5432, "mysql": 3306, "sqlserver": 1433}
+
+
+def _database(url: str) -> tuple:
+    """Kind, host, port and database of a JDBC url; letter case and other
+    settings do not count."""
+    found = re.match(r"jdbc:(\w+)://([^:/;?]+)(?::(\d+))?(?:/([^?;]*))?", url.lower())
+    if not found:
+        return (url.lower(),)
+    kind, host, port, name = found.groups()
+    named = re.search(r";\s*database(?:name)?=([^;]*)", url.lower())
+    return kind, host, int(port or PORTS.get(kind, 0)), named[1] if named else name
+
+
 @dataclass(frozen=True)
 class Connection:
     """Where a table lives. ``properties`` carries user, password, driver."""
@@ -28,7 +43,9 @@ class Connection:
     properties: dict[str, str] = field(default_factory=dict)
 
     def same_database(self, other: "Connection") -> bool:
-        return self.url == other.url
+        """Whether both urls name the same database, with or without the
+        usual port."""
+        return _database(self.url) == _database(other.url)
 
     def options(self) -> dict[str, str]:
         return {"url": self.url, **self.properties}
@@ -56,14 +73,15 @@ def hash_sql_for(url: str) -> str:
 def split_predicates(column: str, splits: int, hash_sql: str = PORTABLE_HASH_SQL) -> list[str]:
     """``splits`` disjoint predicates covering every row of a table.
 
-    Rows are spread by ``MOD(<hash of column>, splits)`` computed in the
-    database (``hash_sql`` is a template with ``{col}``; ``hash_sql_for``
+    Rows are spread by the remainder of a hash of the column, computed in the
+    database and written without ``MOD``, which some lack (``hash_sql`` is a template with ``{col}``; ``hash_sql_for``
     picks the database's own hash). A null value gets its own predicate, so
     no row is lost or read twice.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
-    bucket = f"MOD({hash_sql.format(col=column)}, {splits})"
+    code = f"COALESCE({hash_sql.format(col=column)}, 0)"
+    bucket = f"({code} - {splits} * FLOOR({code} / {splits}))"
     preds = [f"{column} IS NOT NULL AND {bucket} = {i}" for i in range(splits)]
     preds.append(f"{column} IS NULL")
     return preds
@@ -118,16 +136,22 @@ def write_table(df: DataFrame, conn: Connection, table: str, mode: str = "overwr
     df.write.mode(mode).jdbc(conn.url, table, properties=props)
 
 
+def _plain(table: str) -> str:
+    """A table's name without its schema, quotes and letter case."""
+    return table.rpartition(".")[2].strip('"`[]').lower()
+
+
 def copy_table(spark: SparkSession, src: Connection, dst: Connection, table: str,
                target_table: str | None = None, **read_options) -> DataFrame:
     """Copy a table unchanged from one database to another, replacing the
     target. Returns the source DataFrame that was written.
 
     Reads are lazy and an overwrite drops the target first, so copying a
-    table onto itself would destroy it before it is read: that is refused.
+    table onto itself would destroy it before it is read: that is refused,
+    also for tables of the same name in two schemas of one database.
     """
     target = target_table or table
-    if src.same_database(dst) and table.lower() == target.lower():
+    if src.same_database(dst) and _plain(table) == _plain(target):
         raise ValueError(f"refusing to copy {table} onto itself")
     df = read_table(spark, src, table, **read_options)
     write_table(df, dst, target, mode="overwrite")

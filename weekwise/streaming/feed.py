@@ -24,12 +24,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.functions.periods import feed_period_parts
-from weekwise.sources.tables import read_table, stream_table, work_dir
+from weekwise.sources.tables import is_directory, read_table, stream_table, work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEY = ("regionid", "product", "yearweek")
@@ -74,11 +73,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a per-batch folder table (empty with ``schema`` if none yet)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """Read a per-batch folder table, empty with ``schema`` if there is no
+    folder yet. A folder that cannot be read is an error."""
+    if not is_directory(spark, path):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(path)
 
 
 # --- replay removal -----------------------------------------------------------
