@@ -77,8 +77,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 5, radius: int
     A query is not compared with rows of its own id. Vectors that are null, zero
     or hold nulls or non-finite numbers take no part, nor do those of another
     length than the first by id. Rows that repeat an id and vector count once.
-    A query with fewer neighbours within the radius has fewer rows, unless the
-    table has no more than ``count`` others. The rotation is learned from about
+    Where a block has fewer than ``count`` codes within the radius, all its vectors
+    are ranked, so a query has fewer rows only if the table has fewer others. The rotation is learned from about
     ``sample_rows`` rows; all rows are indexed, in blocks of about ``block_rows``
     that meet all queries in blocks.
     """
@@ -112,8 +112,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 5, radius: int
             index = CodeIndex(codes(own / norms[:, None], rotation))
             probes = codes(wanted / np.linalg.norm(wanted, axis=1, keepdims=True), rotation)
             for query, vector, probe in zip(asked["vec_id"], wanted, probes, strict=True):
-                at = (index.within(probe, radius) if total > count + 1 else np.arange(len(ids)))
+                at = index.within(probe, radius)
                 at = at[ids[at] != query]
+                if len(at) < count:
+                    at = np.flatnonzero(ids != query)
                 score = own[at] @ vector / norms[at] / np.linalg.norm(vector)
                 best = np.lexsort((ids[at], -score))[:count]
                 out += zip([query] * len(best), ids[at[best]], score[best], strict=True)
