@@ -158,6 +158,34 @@ def demand_forecast_forest(spark: SparkSession, tables_dir: str, start: str = DE
                            "forest")
 
 
+def train_demand_tree(promo: DataFrame, path: str, start: str = DEFAULT_START,
+                      cutoff: str = DEFAULT_CUTOFF) -> None:
+    """Fit the demand tree on the rows of ``start..cutoff`` and save it to ``path``."""
+    fit_demand(usable(demand_table(promo, start, cutoff, cutoff)), "tree").write().save(path)
+
+
+def score_demand(promo: DataFrame, path: str, after: str = DEFAULT_END) -> DataFrame:
+    """Predict the rows later than ``after`` with the model saved at ``path``.
+    Rows without a discount or a readable week get no prediction."""
+    new = promo.where(F.col("yearweek") > after).select(
+        "regionid", *ID_COLUMNS, F.col("pro_percent").cast("double").alias("pro_percent"),
+        number_text("week").try_cast("double").alias("week"),
+        flag_code("holiday").cast("double").alias("holidaycode"))
+    known = F.col("pro_percent").isNotNull() & F.col("week").isNotNull()
+    scored = score(PipelineModel.load(path),
+                   new.withColumn("known", known).fillna(0.0, ["pro_percent", "week"]))
+    return scored.select("regionid", *ID_COLUMNS,
+                         F.when(F.col("known"), F.col("prediction")).alias("prediction"))
+
+
+def score_new_demand(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Train and save the demand tree, then load it to score later weeks."""
+    promo = read_table(spark, tables_dir, "promo_weekly")
+    path = path or work_dir(spark, "demand-model")
+    train_demand_tree(promo, path)
+    return score_demand(promo, path)
+
+
 def compare_models(train: DataFrame, test: DataFrame,
                    models: Iterable[str] = ("tree", "linear", "forest")) -> DataFrame:
     """RMSE and MAE of each model on the same split, one row per model.

@@ -3,9 +3,10 @@ ranges, promotion and holiday uplift, quantity percentiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekwise.functions.numeric import safe_ratio
 from weekwise.operators import aggregates as A
 from weekwise.operators import columns as C
 from weekwise.operators import filters as FL
@@ -114,3 +115,54 @@ def promo_uplift_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROMO_UPLIFT_BY_REGION_SQL = PROMO_UPLIFT_SQL.replace(
     "SELECT product,", "SELECT product, regionid,").replace(
     "GROUP BY product", "GROUP BY product, regionid")
+
+
+def rival_promotions(promo: DataFrame) -> DataFrame:
+    """Unpromoted sales of each product while another product of its group is
+    promoted in the same region and week, against weeks without such a rival.
+
+    Each quantity counts relative to the mean of its region and item. Per
+    region, group and week only the smallest and largest promoted product are
+    kept: another product is promoted if either is not the row's own.
+    """
+    place = ["regionid", "productgroup", "yearweek"]
+    promoted = F.coalesce(F.col("promotion") == "Y", F.lit(False))
+    rivals = promo.where(promoted).groupBy(*place).agg(
+        F.min("product").alias("_first"), F.max("product").alias("_last"))
+    weekly = (promo.where(~promoted & F.col("qty").isNotNull()).groupBy(*place, "product", "item")
+              .agg(F.sum("qty").cast("double").alias("qty"), F.count("*").alias("n")))
+    item = Window.partitionBy("regionid", "item")
+    relative = safe_ratio(F.col("qty") * F.sum("n").over(item), F.sum("qty").over(item))
+    rival = F.coalesce((F.col("_first") != F.col("product")) | (F.col("_last") != F.col("product")),
+                       F.lit(False))
+    rows = (weekly.withColumn("relative", relative).where("relative IS NOT NULL")
+            .join(rivals, place, "left").withColumn("rival", rival))
+
+    def side(own, name):
+        count = F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0))
+        return [count.alias(f"{name}_rows"),
+                F.try_divide(F.sum(F.when(own, F.col("relative"))), count).alias(f"{name}_mean")]
+
+    return (rows.groupBy("productgroup", "product")
+            .agg(*side(F.col("rival"), "rival"), *side(~F.col("rival"), "quiet"))
+            .select("productgroup", "product", "rival_rows", "quiet_rows", "rival_mean", "quiet_mean",
+                    safe_ratio("rival_mean", "quiet_mean").alias("effect")))
+
+
+def promo_cannibalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What promotions of other products in the group cost each product."""
+    return rival_promotions(_promo(spark, tables_dir))
+
+
+PROMO_CANNIBALISATION_SQL = """
+WITH m AS (SELECT *, CAST(qty AS DOUBLE) / NULLIF(avg(CAST(qty AS DOUBLE)) OVER (PARTITION BY regionid, item), 0) AS relative
+           FROM promo_weekly WHERE promotion IS DISTINCT FROM 'Y' AND qty IS NOT NULL),
+r AS (SELECT *, EXISTS (SELECT 1 FROM promo_weekly p WHERE p.promotion = 'Y' AND p.regionid = m.regionid
+                        AND p.productgroup = m.productgroup AND p.yearweek = m.yearweek
+                        AND p.product <> m.product) AS rival
+      FROM m WHERE relative IS NOT NULL)
+SELECT productgroup, product, count(*) FILTER (rival) AS rival_rows, count(*) FILTER (NOT rival) AS quiet_rows,
+       avg(relative) FILTER (rival) AS rival_mean, avg(relative) FILTER (NOT rival) AS quiet_mean,
+       avg(relative) FILTER (rival) / NULLIF(avg(relative) FILTER (NOT rival), 0) AS effect
+FROM r GROUP BY productgroup, product
+"""

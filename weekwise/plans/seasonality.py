@@ -252,12 +252,12 @@ FROM rated GROUP BY regionid, product, week
 """
 TWO_PRODUCTS = "product IN ('PRODUCT1', 'PRODUCT2')"
 TREND_SEASONALITY_SQL = _TREND_SQL.format(products=TWO_PRODUCTS) + _TREND_INDEX
-TREND_SEASONALITY_ALL_PRODUCTS_SQL = (_TREND_SQL.format(products="product IS NOT NULL")
-                                      + _TREND_INDEX)
+ALL_TREND_ROWS_SQL = _TREND_SQL.format(products="product IS NOT NULL")
+TREND_SEASONALITY_ALL_PRODUCTS_SQL = ALL_TREND_ROWS_SQL + _TREND_INDEX
 TREND_SEASONALITY_DETAIL_SQL = (_TREND_SQL.format(products=TWO_PRODUCTS)
                                 + "SELECT regionid, product, yearweek, week, volume, ma, ratio "
                                   "FROM rated")
-DESEASONALIZED_VOLUME_SQL = _TREND_SQL.format(products="product IS NOT NULL") + """
+DESEASONALIZED_VOLUME_SQL = ALL_TREND_ROWS_SQL + """
 , idx AS (SELECT *, avg(ratio) OVER (PARTITION BY regionid, product, week) AS index FROM rated)
 SELECT regionid, product, yearweek, volume, index, volume / NULLIF(index, 0) AS adjusted FROM idx
 """

@@ -13,7 +13,6 @@ from weekwise.functions.keys import series_key
 from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import is_six_digits, regular_week
 from weekwise.operators import aggregates as A
-from weekwise.operators import joins as J
 from weekwise.operators import series as W
 from weekwise.sources.tables import read_table
 
@@ -122,12 +121,25 @@ SELECT regionid, product, yearweek, q, n, mean, stddev, q / NULLIF(mean, 0) AS r
 
 def series_deviation_report(spark: SparkSession, tables_dir: str,
                             upper: float = 700000) -> DataFrame:
-    """Per-row series statistics of capped sales with product names."""
-    rows = J.with_product(_capped_rows(spark, tables_dir, upper),
-                          read_table(spark, tables_dir, "product_master"))
-    out = W.with_deviation(rows, SERIES, "q")
-    return out.select("regionid", "product", "product_name", "yearweek", "q", "n", "mean",
-                      "stddev", "deviation", safe_ratio("q", "mean").alias("ratio"))
+    """Per-row series statistics of capped sales with product names.
+
+    A product with ``k`` names repeats each of its rows ``k`` times. That leaves
+    the mean as it is and makes the variance follow from ``k``, so statistics
+    are taken of the sales alone and the names are joined once.
+    """
+    master = read_table(spark, tables_dir, "product_master")
+    counted = master.groupBy(F.col("product_id").alias("_id")).agg(
+        F.collect_list(F.struct("product_name")).alias("names"))
+    rows = (W.attach_series_stats(_capped_rows(spark, tables_dir, upper), SERIES, "q")
+            .join(counted, F.col("product") == F.col("_id"), "left"))
+    copies = F.coalesce(F.size("names"), F.lit(1))
+    total = F.col("n") * copies
+    squares = F.coalesce(F.col("stddev") * F.col("stddev") * (F.col("n") - 1), F.lit(0.0)) * copies
+    out = (rows.withColumn("stddev", F.sqrt(F.try_divide(squares, total - 1)))
+           .withColumn("n", total).withColumn("name", F.explode_outer("names")))
+    deviation = F.sqrt(F.try_divide(F.pow(F.col("q") - F.col("mean"), 2), F.col("n") - 1))
+    return out.select("regionid", "product", "name.product_name", "yearweek", "q", "n", "mean",
+                      "stddev", deviation.alias("deviation"), safe_ratio("q", "mean").alias("ratio"))
 
 
 SERIES_DEVIATION_REPORT_SQL = f"""

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
+
+from weekwise.functions.numeric import number_text
 
 
 # Never equal to a field's text: with it as the null marker, an unquoted empty
@@ -28,6 +31,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files without a header under a declared schema, by position.
+
+    A record with more or fewer fields than the schema, or a field that is
+    neither empty nor a value of its type, fails the job. Every field is read
+    as text first, since Spark would take ``7d`` for a number. Text keeps its
+    blanks and leading zeros; an unquoted empty field is null.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    text = StructType([StructField(name, StringType()) for name in schema.names])
+    rows = (spark.read.schema(text).option("header", False).option("mode", "FAILFAST")
+            .option("columnPruning", False).option("nullValue", NO_NULL_TEXT).csv(path))
+
+    def typed(field: StructField):
+        given = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            return given
+        clean = number_text(given) if isinstance(field.dataType, NumericType) else F.trim(given)
+        value = clean.try_cast(field.dataType)
+        wrong = F.raise_error(F.concat(F.lit(f"not a {field.dataType.simpleString()} in {field.name}: "), given))
+        return (F.when(given.isNull() | (given == ""), F.lit(None)).when(value.isNotNull(), value)
+                .otherwise(wrong.cast(field.dataType)).alias(field.name))
+
+    return rows.select(*[typed(f) for f in schema.fields])
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``, column ``value``."""
     return spark.read.text(path)
