@@ -37,7 +37,7 @@ COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0])
 MARK_WORDS = 1024
 #: Bytes of text, and different words remembered, at a time.
 CHUNK = 1 << 20
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 #: Punctuation between a letter and white space.
 WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~]+)(\s|$)"
 
@@ -54,13 +54,15 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     ends = np.cumsum(sizes)
     left = np.repeat(ends, sizes) - np.arange(len(ids))
     takes, selectors = np.ones(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.uint64)
-    for selector in range(len(PACKINGS), 0, -1):
+    small, widest = np.arange(len(ids)), int(ids.max(initial=0)).bit_length()
+    first = next((s for s, (_, bits) in enumerate(PACKINGS, 1) if bits >= widest), len(PACKINGS))
+    for selector in range(first, 0, -1):
         count, bits = PACKINGS[selector - 1]
-        fits = ids >> np.uint64(bits) == 0
-        small, large = np.flatnonzero(fits), np.append(np.flatnonzero(~fits), len(ids) + 60)
+        small = small[ids[small] >> np.uint64(bits) == 0]
         if not len(small):
             break
-        run = large[small - np.arange(len(small))] - small
+        last = np.flatnonzero(np.append(np.diff(small) != 1, True))
+        run = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(small)) + 1
         own = small[run >= np.minimum(count, left[small])]
         takes[own], selectors[own] = count, selector
     steps, at, i = np.minimum(takes, left).tolist(), [], 0
@@ -98,14 +100,20 @@ def unpack(words: np.ndarray, n_words: np.ndarray, raw: np.ndarray, sizes: np.nd
 
 
 class _Words:
-    """The ids of the words met so far. All are forgotten when there are too
-    many, and after each task."""
+    """The ids of the words met so far, also in earlier tasks of the process.
+    All are forgotten when there are too many."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer does not mark the ends of words")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -119,15 +127,17 @@ class _Words:
         if new := [w for w in words if w not in self.rows]:
             plain = [w for w in new if w.isalpha()]
             other = [w for w in new if not w.isalpha()]
-            together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-            lengths = np.bincount(np.array(together.word_ids, dtype=np.int64), minlength=len(plain))
+            together = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join(plain)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            lengths = np.diff(np.flatnonzero(self.ends_word[together]), prepend=-1)
             if len(lengths) != len(plain):
                 raise ValueError("the tokenizer splits words of letters only")
             alone = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
             first = len(self.rows)
             self.rows.update(zip(chain(plain, other), range(first, first + len(new)), strict=True))
             self.lengths = np.concatenate([self.lengths, lengths, [len(x) for x in alone]]).astype(np.int64)
-            self.ids = np.append(self.ids, np.fromiter(chain(together.ids, *alone), dtype=np.uint32))
+            self.ids = np.append(self.ids, np.append(
+                together, np.fromiter(chain.from_iterable(alone), dtype=np.uint32)))
         return np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
 
 
@@ -141,8 +151,8 @@ def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nda
     each has.
 
     For tokenizers that ignore white space and case, keep words of letters
-    whole until they look for their parts, and never join letters with
-    punctuation: each different word is encoded once and then looked up.
+    whole until they look for their parts, mark the ends of words, and never
+    join letters with punctuation: each different word is encoded once and then looked up.
     Punctuation after a word counts as a word, but not in texts that may name
     a special token.
     """
@@ -197,7 +207,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                      _binary(raw, large), pa.array(marks, pa.list_(pa.int32()))],
                     ["doc_id", "n_tokens", "before", "words", "raw", "marks"])
                 done += len(ids)
-        _words(tokenizer_file).forget()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, SCHEMA).select(F.spark_partition_id().alias("part"), "*")
