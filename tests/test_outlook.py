@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from weekwise import cli
 from weekwise.plans import forecast, outlook, restated
 from weekwise.sources.files import read_headerless_csv
 from weekwise.sources.tables import SCHEMAS, read_table
@@ -30,6 +31,15 @@ def test_constant_series(spark):
     assert (errors["n_rows"], errors["mae"], errors["flat_rmse"]) == (52, 0, 0)
 
 
+def test_command_line_writes_the_forecast(spark, data_dir, scratch):
+    odd = os.path.join(data_dir, "odd")
+    for year in (2018, 2019):
+        cli.run(["volume-forecast", "--tables", odd, "--out", f"{scratch}/volume", "--year", str(year)])
+    written = spark.read.parquet(f"{scratch}/volume")
+    assert written.count() == outlook.seasonal_volume_forecast(spark, odd).count() > 0
+    assert written.where("yearweek NOT LIKE '2019%'").count() == 0
+
+
 def test_later_sales_do_not_change_a_forecast(spark, data_dir):
     sales = read_table(spark, os.path.join(data_dir, "odd"), "weekly_volume")
     past = sales.where("substr(yearweek, 1, 4) < '2018'")

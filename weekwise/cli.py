@@ -46,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cap", type=float, default=9999999)
     p.add_argument("--on-invalid", choices=["drop", "error"], default="drop")
 
+    p = job("volume-forecast", "seasonal forecast of each region and product for a year")
+    p.add_argument("--year", type=int, default=2019)
+
     p = job("clean-sales", "cleaned weekly sales with product names")
     p.add_argument("--products", type=_products, default=["PRODUCT1", "PRODUCT2"])
 
@@ -90,6 +93,10 @@ def run(argv: Sequence[str] | None = None) -> None:
 
         write_table(level_seasonality(spark, args.tables, args.products, args.min_year, args.cap,
                                       args.on_invalid), args.out)
+    elif args.job == "volume-forecast":
+        from weekwise.plans.outlook import seasonal_volume_forecast
+
+        write_table(seasonal_volume_forecast(spark, args.tables, args.year), args.out)
     elif args.job == "clean-sales":
         from weekwise.plans.enrich import clean_weekly_sales
 
