@@ -60,3 +60,11 @@ def test_url_rules(spark):
     for most in (100, 2):  # by trie, then by join
         rows = urls.judge_urls(pages, rules, most_rules=most).collect()
         assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows} == cases
+
+
+def test_few_and_opposite_vectors_give_whole_results(spark):
+    rows = [(i, [1.0, 0.1 * i] if i < 2 else [-1.0, 0.1 * i]) for i in range(8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == [1, 2, 3, 4, 5]
+    assert found[0]["vec_id"] == 1
