@@ -217,7 +217,7 @@ def test_held_out_languages(spark, data_dir):
 
 
 def test_licences(spark):
-    mit = licences.TEMPLATES[1][1]
+    mit = next(t for _, t in licences.TEMPLATES if t.startswith("Permission is hereby"))
     changed = mit.replace("free of charge", "free of any charge").replace("sublicense, ", "")
     texts = [(0, f"Words before.\n{changed}\nAnd after."), (1, "A licence to print money."), (2, None),
              (3, "x\nReleased under the MIT License.\ny\nReleased under the Apache License 2.0.")]
@@ -227,6 +227,17 @@ def test_licences(spark):
     assert (got[0]["found"][0]["missing"], got[0]["found"][0]["added"]) == (["sublicense"], ["any"])
 
 
+def test_licences_anywhere_in_a_line():
+    def found(text):
+        return [(x["licence"], text[x["start"]:x["end"]]) for x in licences.scan(text, tuple(licences.TEMPLATES), 0.9)]
+
+    mit = next(t for _, t in licences.TEMPLATES if t.startswith("Permission is hereby"))
+    header = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0"
+    assert found("This file is released under the MIT License.") == [("MIT", "released under the MIT License")]
+    assert found("some words " * 500 + mit + " more words" * 500) == [("MIT", mit[:-1])]
+    assert found(f"/* {header}. */") == [("MPL-2.0", header)]
+
+
 def test_digest_of_no_items(spark, data_dir):
     rows = decontaminate.benchmark_contamination(spark, f"{data_dir}/sf0.001").where("NOT contaminated").collect()
     assert {r["items_sha256"] for r in rows} == {hashlib.sha256(b"").hexdigest()}

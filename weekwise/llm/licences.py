@@ -1,14 +1,19 @@
 """Find licence texts in documents.
 
-Where a text speaks of a licence, the passage from the start of that line is
-compressed with each known licence as dictionary. The more a licence shortens
-the result, the more wording they share. The best one is confirmed by a
-comparison word by word, which also gives the exact differences.
+Where a text speaks of a licence, each known wording that has most of its words
+nearby is laid over the text so that one of its own cues meets the one found.
+Neither line breaks nor what comes before matter then. Each is used as
+dictionary to compress the text around the cue: the more it shortens the result,
+the more wording they share. A comparison word by word confirms them in that
+order and gives the exact differences; the one with most words found wins.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_right
+from collections import Counter
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -47,8 +52,9 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License."),
 ]
-#: What every wording above contains, in lower case.
-CUES = re.compile("licen[cs]e|permi(?:ssion|tted)|redistribut")
+#: Every wording above contains one of these, in lower case.
+CUES = re.compile(r"license|permi(?:ssion|tted)|redistribut|unencumbered"
+                  r"|(?:released|distributed|available)\s+under")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 FOUND = ("array<struct<licence:string,start:int,end:int,similarity:double,"
@@ -58,47 +64,76 @@ _TYPE = pa.list_(pa.struct([
     ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string()))]))
 
 
-@cache
-def _compressors(templates: tuple) -> tuple:
-    def using(text: str | None) -> zstandard.ZstdCompressor:
-        if text is None:
-            return zstandard.ZstdCompressor(level=3)
-        return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+def _lower(text: str) -> str:
+    """The text in lower case and one spelling, with every letter in its place."""
+    lower = text.lower()
+    if len(lower) != len(text):  # a few letters grow when lower-cased
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return lower.replace("licence", "license")
 
-    return using(None), [(name, text, using(text), WORD.findall(text.lower())) for name, text in templates]
+
+def _starts(lower: str) -> array:
+    return array("q", (m.start() for m in WORD.finditer(lower)))
+
+
+@cache
+def _known(templates: tuple, similarity: float) -> tuple[dict, int]:
+    """Templates by words of which a text similar enough has at least one, and
+    how far from a cue the words of any template can be."""
+    split = [(name, _lower(text), WORD.findall(_lower(text))) for name, text in templates]
+    often = Counter(w for *_, words in split for w in set(words))
+    by_word: dict[str, list] = {}
+    for name, lower, words in split:
+        starts, size = _starts(lower), len(words)
+        cues = sorted({bisect_right(starts, m.start()) - 1 for m in CUES.finditer(lower)})
+        too_many = next((n for n in range(1, size) if (size - n) / size < similarity), size)
+        data = zstandard.ZstdCompressionDict(lower.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        for word in set(sorted(words, key=lambda w: (often[w], w))[:too_many]):
+            by_word.setdefault(word, []).append((name, tuple(words), tuple(cues), data))
+    longest = max((len(words) for *_, words in split), default=0)
+    return by_word, longest + longest // 10
 
 
 def scan(text: str, templates: tuple, similarity: float) -> list[dict]:
     """All licences in one text, in order and apart from each other."""
-    plain, known = _compressors(templates)
-    lower, found, done = text.lower(), [], 0
-    if len(lower) != len(text):  # a few letters grow when lower-cased
-        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    lower, found, done, starts = _lower(text), [], 0, None
+    by_word, reach = _known(templates, similarity)
     for cue in CUES.finditer(lower):
-        if cue.start() < done:
+        starts = starts or _starts(lower)
+        at = bisect_right(starts, cue.start()) - 1
+        if at < done:
             continue
-        start = max(lower.rfind("\n", 0, cue.start()) + 1, done)
-        ranked = []
-        for name, template, compressor, words in known:
-            block = lower[start:start + len(template) + len(template) // 10].encode("utf-8", "replace")
-            saved = 1 - len(compressor.compress(block)) / len(plain.compress(block))
-            ranked.append((saved, len(words), name, words))
-        for _, size, name, words in sorted(ranked, key=lambda r: r[:2], reverse=True)[:3]:
-            spots = [m for _, m in zip(range(size + size // 10), WORD.finditer(lower, start), strict=False)]
-            own = [m.group() for m in spots]
-            match = SequenceMatcher(None, words, own, autojunk=False)
-            blocks = [b for b in match.get_matching_blocks() if b.size]
-            share = sum(b.size for b in blocks) / size
-            if share >= similarity:
-                first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
-                edits = [e for e in match.get_opcodes() if e[0] != "equal"]
-                done = spots[last - 1].end()
-                found.append({
-                    "licence": name, "start": spots[first].start(), "end": done, "similarity": share,
-                    "missing": [w for e in edits for w in words[e[1]:e[2]]],
-                    "added": [w for e in edits for w in own[max(e[3], first):min(e[4], last)]]})
-                break
+        low = max(done, at - reach)
+        spots = [WORD.match(lower, s) for s in starts[low:at + reach + 1]]
+        near = [m.group() for m in spots]
+        distinct, at = set(near), at - low
+        likely = {id(t[-1]): t for w in distinct for t in by_word.get(w, ())
+                  if sum(x in distinct for x in t[1]) / len(t[1]) >= similarity}
+        block = lower[spots[0].start():spots[-1].end()].encode("utf-8", "replace")
+        ranked = sorted(likely.values(), key=lambda t: (
+            len(zstandard.ZstdCompressor(level=3, dict_data=t[-1]).compress(block)), t[:2]))
+        best = None
+        for name, words, cues, _ in ranked:
+            size = len(words)
+            for place in cues:
+                first = max(0, at - place - size // 10)
+                own = near[first:at - place + size + size // 10]
+                match = SequenceMatcher(None, words, own, autojunk=False)
+                blocks = [b for b in match.get_matching_blocks() if b.size]
+                same = sum(b.size for b in blocks)
+                if (blocks and same / size >= similarity
+                        and blocks[0].b <= at - first < blocks[-1].b + blocks[-1].size
+                        and (best is None or (same, same / size) > best[0])):
+                    best = (same, same / size), name, words, own, first, match, blocks
+        if best:
+            (_, share), name, words, own, offset, match, blocks = best
+            first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
+            edits = [e for e in match.get_opcodes() if e[0] != "equal"]
+            done = low + offset + last
+            found.append({
+                "licence": name, "start": spots[offset + first].start(), "end": spots[offset + last - 1].end(),
+                "similarity": share, "missing": [w for e in edits for w in words[e[1]:e[2]]],
+                "added": [w for e in edits for w in own[max(e[3], first):min(e[4], last)]]})
     return found
 
 
