@@ -238,6 +238,25 @@ def test_licences_anywhere_in_a_line():
     assert found(f"/* {header}. */") == [("MPL-2.0", header)]
 
 
+def test_closest_licence():
+    for name, text in licences.TEMPLATES:
+        assert [x["licence"] for x in licences.scan(text, tuple(licences.TEMPLATES), 0.9)] == [name], text
+
+
+def test_every_licence_line_of_documents(spark, data_dir):
+    names = {"GNU General Public License, version 3": "GPL-3.0", "Apache License, Version 2.0": "Apache-2.0",
+             "CC BY-NC 4.0": "CC-BY-NC-4.0", "MIT License": "MIT"}
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("text RLIKE '(?i)licen[cs]e'")
+    rows = docs.select("text", licences.find_licences(docs["text"]).alias("found")).collect()
+    seen = set()
+    for row in rows:
+        lines = [line for line in row["text"].split("\n") if re.search("(?i)licen[cs]e", line)]
+        expected = [next(names[n] for n in names if n in line) for line in lines]
+        assert [x["licence"] for x in row["found"]] == expected
+        seen |= set(expected)
+    assert seen == set(names.values())
+
+
 def test_digest_of_no_items(spark, data_dir):
     rows = decontaminate.benchmark_contamination(spark, f"{data_dir}/sf0.001").where("NOT contaminated").collect()
     assert {r["items_sha256"] for r in rows} == {hashlib.sha256(b"").hexdigest()}

@@ -24,9 +24,51 @@ from pyspark.sql import functions as F
 
 from weekwise.llm.tables import documents
 
+#: What notices call each licence.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0",
+                   "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0",
+                "Eclipse Public License 2.0", "EPL-2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0"],
+    **{f"{short}-{version}": [
+        f"GNU {name} General Public License, version {number}", f"GNU {name} General Public License v{version}",
+        f"GNU {name} General Public License v{number}", f"GNU {short} v{number}", f"GNU {short}v{number}",
+        f"{short} version {number}", f"{short} v{number}", f"{short}v{number}", f"{short}-{version}"]
+       for short, name, version in [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"),
+                                    ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0")]
+       for number in [version.removesuffix(".0")]},
+    **{f"CC-{kind}-{version}": [
+        f"Creative Commons {name} {version} {area} License", f"Creative Commons {name} {version} License",
+        f"Creative Commons {name} {version}", f"CC {kind} {version}", f"CC-{kind}-{version}"]
+       for kind, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                          ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+       for version, area in [("3.0", "Unported"), ("4.0", "International")]},
+}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: Redistributions of source code must retain the above "
+        "copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form "
+        "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.")
+_GNU = ("is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public "
+        "License as published by the Free Software Foundation, either version {} of the License, or (at your "
+        "option) any later version.")
 #: Public wordings of common licences and of the notices that name them.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
+    *[(licence, f"{verb} under {the}{name}.") for licence, names in NAMES.items() for name in names
+      for verb in ("Released", "Licensed", "Distributed", "Available") for the in ("the ", "")],
+    *[(licence, f"{verb} under the terms of the {name}.") for licence, names in NAMES.items() for name in names
+      for verb in ("Released", "Licensed", "Distributed", "Available")],
+    *[(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES],
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -34,23 +76,30 @@ TEMPLATES = [
             "to whom the Software is furnished to do so, subject to the following conditions: The above "
             "copyright notice and this permission notice shall be included in all copies or substantial "
             "portions of the Software."),
-    ("Apache-2.0", "Released under the Apache License 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                    "this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met: Redistributions of "
-                     "source code must retain the above copyright notice, this list of conditions and "
-                     "the following disclaimer."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to endorse or promote products derived from this software without specific prior "
+                     "written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted, provided that the above copyright notice and this permission "
             "notice appear in all copies."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms "
-                "of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License, or (at your option) any later version."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+             "without fee is hereby granted."),
+    *[(f"{short}-{version}", f"This {what} " + _GNU.format(name, version.removesuffix(".0")))
+      for short, name, version in [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"),
+                                   ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0")]
+      for what in ("program", "library")],
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 #: Every wording above contains one of these, in lower case.
 CUES = re.compile(r"license|permi(?:ssion|tted)|redistribut|unencumbered"
