@@ -159,7 +159,8 @@ def test_token_files(spark, scratch):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = odd_rows(5) + [(13, "It's 'tis, don't. <|endoftext|> A<|ENDOFTEXT|>. 12.5%", None, None, 0),
-                          (14, "a\x1cb c d\x85e", None, None, 0)]
+                          (14, "a\x1cb c d\x85e", None, None, 0),
+                          (16, "one \u0130stanbul \u0938\u095c\u0915 two", None, None, 0)]
     token_files.write_tokens(spark.createDataFrame(rows, DOCS).repartition(3), f"{scratch}/ids", file)
     got, start = by_id(token_files.read_tokens(spark, f"{scratch}/ids")), 0
     sums = by_id(token_files.token_digests(spark, f"{scratch}/ids"))

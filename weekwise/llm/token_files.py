@@ -17,6 +17,7 @@ of ``doc_id``:
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from functools import cache
 from itertools import chain
@@ -120,18 +121,30 @@ class _Words:
         self.rows: dict[str, int] = {}
         self.lengths, self.ids = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint32)
 
+    @staticmethod
+    def is_letters(word: str) -> bool:
+        """Whether the word still has only letters as tokenizers see it: composed
+        and in lower case, some letters are a letter and a mark."""
+        return word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+
+    def encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words as one text, and how many there are up to each
+        end of a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [" ".join(words)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """The row of each word in ``lengths``."""
         if len(self.rows) > KNOWN_WORDS:
             self.forget()
         if new := [w for w in words if w not in self.rows]:
-            plain = [w for w in new if w.isalpha()]
-            other = [w for w in new if not w.isalpha()]
-            together = np.array(self.tokenizer.encode_batch_fast(
-                [" ".join(plain)], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            lengths = np.diff(np.flatnonzero(self.ends_word[together]), prepend=-1)
-            if len(lengths) != len(plain):
-                raise ValueError("the tokenizer splits words of letters only")
+            plain = [w for w in new if self.is_letters(w)]
+            together, lengths = self.encode_joined(plain)
+            if len(lengths) != len(plain):  # some of them have no ids or several ends
+                plain, (together, lengths) = [], self.encode_joined([])
+            joined = set(plain)
+            other = [w for w in new if w not in joined]
             alone = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
             first = len(self.rows)
             self.rows.update(zip(chain(plain, other), range(first, first + len(new)), strict=True))
