@@ -145,6 +145,14 @@ def test_repeated_passages(spark):
         assert {j for s in got[doc_id]["spans"] for j in range(s["start"], s["end"])} == gone
 
 
+def test_runs_of_one_hash_are_told_apart():
+    texts = [b"Ticket 1 row 1211 was sent to the client on Monday", b"Ticket 2 row 1261 was sent to the client on Monday"]
+    passages = np.frombuffer(b"".join(bytes(repeats.REACH) + t for t in texts + texts[:1]), dtype=np.uint8)
+    none = np.zeros(3, dtype=np.int64)
+    found = repeats.repeated_runs(np.arange(3), none, none, passages.reshape(3, -1))
+    assert found[:, 0].tolist() == [False, False, True]
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(0)
     sizes = np.array([1, 500, 0, 3, 70, 2000])

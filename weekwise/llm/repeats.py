@@ -96,9 +96,14 @@ def repeated_runs(doc: np.ndarray, first: np.ndarray, last: np.ndarray,
             continue
         runs = np.zeros((len(rows), 56), dtype=np.uint8)
         runs[:, :LENGTH] = passages[rows, REACH - before:REACH - before + LENGTH]
-        hashes = (runs.view(np.uint64) * _ODD).sum(axis=1, dtype=np.uint64)
+        words = runs.view(np.uint64)
+        hashes = (words * _ODD).sum(axis=1, dtype=np.uint64)
         order = np.argsort(hashes, kind="stable")
-        new = np.flatnonzero(np.concatenate(([True], hashes[order][1:] != hashes[order][:-1])))
+        differ = (words[order[1:]] != words[order[:-1]]).any(axis=1)
+        if (differ & (hashes[order[1:]] == hashes[order[:-1]])).any():  # different runs of one hash
+            order = np.lexsort(words.T)
+            differ = (words[order[1:]] != words[order[:-1]]).any(axis=1)
+        new = np.flatnonzero(np.concatenate(([True], differ)))
         lowest = np.minimum.reduceat(doc[rows][order], new)
         found[rows[order], before] = doc[rows][order] > np.repeat(lowest, np.diff(np.append(new, len(rows))))
     return found
