@@ -6,7 +6,7 @@ keeps, with the same columns; the last one writes them as token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.llm import decontaminate, language, mixing, simhash, token_files
@@ -24,10 +24,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of rows that repeat this id one stays, the first by its other columns. Rows
+    without an id belong to no group and all stay."""
     groups = simhash.near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    same = Window.partitionBy("doc_id").orderBy(*[c for c in docs.columns if c != "doc_id"])
+    single = (docs.join(kept, "doc_id", "left_semi").withColumn("_row", F.row_number().over(same))
+              .where("_row = 1").select(*docs.columns))
+    return single.unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from weekwise.llm import (
     components,
     decontaminate,
@@ -110,6 +111,13 @@ def test_near_duplicates(spark):
             assert (int(r["fingerprint"], 16), r["component_id"]) == (prints[r["doc_id"]], group[r["doc_id"]])
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "mina toka revi", "xx", None, 0), (3, "mina toka revi", "xx", None, 0), (5, "mina toka revi", "xx", None, 0),
+            (None, "mina toka revi", "xx", None, 0), (None, "kasu", "xx", None, 0), (9, "tolo mivi resu kana", "xx", None, 0)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, rows[1:2] + rows[3:]))
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_close_pairs_are_complete(spark, distance):
     rng = random.Random(distance)
