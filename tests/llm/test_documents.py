@@ -138,9 +138,10 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 10 for i in range(11, 61)}, 5: 3}
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("common", [1, 12, repeats.COMMON])
+def test_repeated_passages(spark, common):
     rows = odd_rows(4)
-    got = by_id(repeats.remove_repeats(spark.createDataFrame(rows, DOCS)))
+    got = by_id(repeats.remove_repeats(spark.createDataFrame(rows, DOCS), common))
     first = {}
     for doc_id, text, *_ in sorted(rows):
         data = (text or "").encode()

@@ -7,6 +7,10 @@ anchors alone. Only where an anchor occurs in several documents is the text
 around it compared: in tasks that each hold some anchors, all runs of
 ``LENGTH`` bytes with the same place relative to their anchor are sorted, and
 the smallest id of each group of equal ones is its first document.
+
+Anchors of very common passages would fill such a task. Their runs are grouped
+by their own bytes instead, which combines equal ones before they are sent, and
+joined with the first document of each.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ REACH = LENGTH - GRAM
 CHUNK = 1 << 20
 ROWS = 100_000
 
+#: Anchors about as frequent as this, or more, are not left to one task.
+COMMON = 25_000
+
+_ANCHORS = "doc_id long, at int, gram long, first byte, last byte"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(LENGTH).integers(0, 1 << 63, 7, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -60,13 +68,45 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return own, at - (ends - sizes)[own], grams[at].view(np.int64), at - first, at - last
 
 
-def _find_anchors(batches):
-    for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
-        own, at, gram, first, last = anchors([t or b"" for t in part["text"].to_pylist()])
-        yield pa.RecordBatch.from_arrays(
-            [part["doc_id"].take(pa.array(own)), pa.array(at.astype(np.int32)), pa.array(gram),
-             pa.array(first.astype(np.int8)), pa.array(last.astype(np.int8))],
-            ["doc_id", "at", "gram", "first", "last"])
+def _find_anchors(common: np.ndarray):
+    """All anchors but the ``common`` ones."""
+
+    def find(batches):
+        for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
+            found = anchors([t or b"" for t in part["text"].to_pylist()])
+            rare = ~np.isin(found[2], common)
+            own, at, gram, first, last = (x[rare] for x in found)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(pa.array(own)), pa.array(at.astype(np.int32)), pa.array(gram),
+                 pa.array(first.astype(np.int8)), pa.array(last.astype(np.int8))],
+                ["doc_id", "at", "gram", "first", "last"])
+
+    return find
+
+
+def _common_runs(common: np.ndarray):
+    """Every run that has one of the ``common`` anchors."""
+
+    def find(batches):
+        for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK // 4)):
+            texts = [t or b"" for t in part["text"].to_pylist()]
+            own, at, gram, first, last = anchors(texts)
+            rows = np.flatnonzero(np.isin(gram, common))
+            if not len(rows):
+                continue
+            n = (first - last + 1)[rows]
+            row = np.repeat(rows, n)
+            start = at[row] - first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            before = np.cumsum([0, *map(len, texts)])
+            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+            runs = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[before[own[row]] + start]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(pa.array(own[row])), pa.array(start.astype(np.int32)),
+                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(row),
+                                                      [None, pa.py_buffer(runs)]).cast(pa.binary())],
+                ["doc_id", "start", "run"])
+
+    return find
 
 
 def _cut_passages(batches):
@@ -136,21 +176,43 @@ def _compare(batches):
         yield judged(pa.Table.from_batches(held))
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def _common_anchors(texts: DataFrame, common: int) -> np.ndarray:
+    """Anchors that occur about ``common`` times or more, judged by some of the
+    documents. No single one counts for more than a tenth. The judgement decides
+    only how they are compared."""
+    share = max(1, common // 400)
+    least = common // share
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    often = (some.mapInArrow(_find_anchors(np.zeros(0, dtype=np.int64)), _ANCHORS)
+             .groupBy("gram", "doc_id").count()
+             .groupBy("gram").agg(F.sum(F.least("count", F.lit(max(1, least // 10)))).alias("count"))
+             .where(F.col("count") >= least))
+    return np.array([r["gram"] for r in often.select("gram").collect()], dtype=np.int64)
+
+
+def repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """All byte ranges, ``start`` to before ``end``, that documents repeat from
     one with a smaller id. They may overlap. ``docs`` has ``doc_id`` and ``text``,
     each text once."""
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    often = _common_anchors(texts, common)
     same = Window.partitionBy("gram")
-    shared = (texts.mapInArrow(_find_anchors, "doc_id long, at int, gram long, first byte, last byte")
+    shared = (texts.mapInArrow(_find_anchors(often), _ANCHORS)
               .withColumn("_least", F.min("doc_id").over(same))
               .withColumn("_most", F.max("doc_id").over(same)).where("_least < _most"))
     found = stored(shared.groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "gram", "first", "last")).alias("found")), "repeat-anchors")
-    return (texts.join(found, "doc_id")
-            .mapInArrow(_cut_passages, "doc_id long, at int, gram long, first byte, last byte, passage binary")
-            .repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(_compare, "doc_id long, start int, end int"))
+    ranges = (texts.join(found, "doc_id")
+              .mapInArrow(_cut_passages, f"{_ANCHORS}, passage binary")
+              .repartition("gram").sortWithinPartitions("gram")
+              .mapInArrow(_compare, "doc_id long, start int, end int"))
+    if not len(often):
+        return ranges
+    runs = stored(texts.mapInArrow(_common_runs(often), "doc_id long, start int, run binary"), "repeat-runs")
+    firsts = (runs.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
+              .where("_first < _last").select("run", "_first"))
+    return ranges.unionByName(runs.join(firsts, "run").where("doc_id > _first").select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -171,7 +233,7 @@ def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
                                     ("kept", pa.binary())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Cut from every text the passages that a document with a smaller id has.
 
     ``docs`` has ``doc_id``, once each, and ``text``, taken as UTF-8 bytes. Each byte within
@@ -180,7 +242,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges) and ``kept`` (the other bytes). A null text is an empty one, shorter
     texts than ``LENGTH`` stay, and rows without an id stay as they are and remove
     nothing. Copies of a whole text are found by two hashes of it, so that only
-    its first document is compared with others.
+    its first document is compared with others. Passages that occur about ``common``
+    times or more are compared by many tasks, with the same result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text")
@@ -192,7 +255,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = stored(hashed.join(firsts, key).where("doc_id > _first").select("doc_id", "size"),
                     "repeat-copies")
     single = texts.where(size >= LENGTH).join(copies, "doc_id", "left_anti")
-    ranges = stored(repeated_passages(single.where("doc_id IS NOT NULL")).unionByName(
+    ranges = stored(repeated_passages(single.where("doc_id IS NOT NULL"), common).unionByName(
         copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end")))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeat-ranges")
     without = F.arrow_udf(_without, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
