@@ -77,3 +77,12 @@ def with_offset(df: DataFrame, group: str, bucket: str, order: list[str], size:
                   & (F.col(bucket) == F.col("_bucket")))
             .withColumn(name, F.col("_before") + F.col("_within"))
             .drop("_group", "_bucket", "_before", "_within"))
+
+
+def usable_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
+    """The rows whose vector is not null or empty, has only finite numbers, and is
+    as long as most such vectors; of equally common lengths the smaller counts."""
+    finite = vectors.where((F.size(column) > 0) & F.forall(
+        column, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))))
+    usual = finite.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return finite.where(F.size(column) == (usual["n"] if usual else 0))
