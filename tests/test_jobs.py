@@ -43,3 +43,11 @@ def test_command_line_writes_the_index(spark, data_dir, scratch):
     cli.run(["trend-seasonality", "--tables", odd, "--out", f"{scratch}/index", "--products", ""])
     assert spark.read.parquet(f"{scratch}/index").count() == \
         seasonality.trend_seasonality_all_products(spark, odd).count()
+
+
+def test_command_line_keeps_the_index_up_to_date(spark, data_dir, scratch):
+    odd = os.path.join(data_dir, "odd")
+    for _ in range(2):
+        cli.run(["trend-index", "--tables", odd, "--out", f"{scratch}/index", "--root", f"{scratch}/state",
+                 "--buckets", "4"])
+    assert spark.read.parquet(f"{scratch}/index").count() > 0

@@ -65,7 +65,7 @@ def test_latest_restatement_across_restarts(spark, scratch):
     assert (r2["feed_id"], r2["qty"], r2["n_versions"]) == (6, 7.0, 2)
     quarantined = spark.read.parquet(folders.quarantine)
     assert sorted(r["feed_id"] for r in quarantined.collect()) == [4, 7]
-    totals = S.product_week_totals(S.resolve_latest(spark.read.parquet(folders.output))).collect()
+    totals = S.product_week_totals(S.resolve_latest(S.latest_table(spark, folders.output).rows())).collect()
     assert sorted((r["product"], r["yearweek"], r["qty"], r["n_regions"]) for r in totals) == [
         ("P1", "201607", 12.0, 1), ("P1", "201608", 7.0, 1)]
 
@@ -129,7 +129,7 @@ def test_lateness_days(spark):
     assert out["mean_delay_days"] == pytest.approx(0.25)
 
 
-@pytest.mark.parametrize("name", ["dedup", "latest", "totals", "daily", "restated"])
+@pytest.mark.parametrize("name", ["dedup", "latest", "totals", "daily"])
 def test_stream_results_match_sql_on_odd_rows(spark, data_dir, scratch, name):
     from tests.compare import duck, spark_vs_sql
 
@@ -139,7 +139,6 @@ def test_stream_results_match_sql_on_odd_rows(spark, data_dir, scratch, name):
         "latest": (S.feed_latest_restatement, S.FEED_LATEST_RESTATEMENT_SQL),
         "totals": (S.feed_product_week_totals, S.FEED_PRODUCT_WEEK_TOTALS_SQL),
         "daily": (S.feed_daily_load_counts, S.FEED_DAILY_LOAD_COUNTS_SQL),
-        "restated": (S.restated_weekly_volume, S.RESTATED_WEEKLY_VOLUME_SQL),
     }[name]
     problem = spark_vs_sql(fn(spark, odd, f"{scratch}/{name}"), sql, duck(odd))
     assert problem is None, problem

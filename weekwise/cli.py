@@ -15,6 +15,14 @@ from collections.abc import Sequence
 from weekwise.session import build_session
 
 
+FEED_JOBS = {
+    "feed-latest": "apply new delivery messages to the latest quantity per region, product and week",
+    "restated-sales": "apply new delivery messages to the weekly sales",
+    "product-week-totals": "apply new delivery messages to the weekly totals per product",
+    "trend-index": "apply new delivery messages to the seasonality index of all products",
+}
+
+
 def _products(text: str) -> list[str] | None:
     """The listed product ids, or None, for all products, if there are none."""
     return [p for p in text.split(",") if p] or None
@@ -66,8 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--good-out", required=True)
     p.add_argument("--quarantine-out", required=True)
 
-    p = job("feed-latest", "merge the delivery feed into ROOT/latest, one row per region, product and week", out=False)
-    p.add_argument("--root", required=True, help="shared folder for checkpoint and tables")
+    for name, help_text in FEED_JOBS.items():
+        p = job(name, help_text)
+        p.add_argument("--root", required=True, help="shared folder that keeps the job's state from run to run")
+        p.add_argument("--buckets", type=int, default=16,
+                       help="parts of the kept tables, counted at the first run; aim for a few hundred MB each")
 
     p = sub.add_parser("text-to-csv", help="non-blank lines of a text file as one CSV file")
     p.add_argument("--text", required=True)
@@ -118,11 +129,16 @@ def run(argv: Sequence[str] | None = None) -> None:
 
         write_parsed_lines(read_table(spark, args.tables, "channel_lines"), args.good_out,
                            args.quarantine_out)
-    elif args.job == "feed-latest":
-        from weekwise.streaming.feed import StreamFolders, latest_restatements
-
-        latest = latest_restatements(spark, args.tables, StreamFolders(args.root))
-        write_table(latest, f"{args.root}/latest")
+    elif args.job in FEED_JOBS:
+        from weekwise.streaming import feed, restated
+
+        if args.job == "feed-latest":
+            table = feed.latest_restatements(spark, args.tables, feed.StreamFolders(args.root), args.buckets)
+        else:
+            update = {"restated-sales": restated.restated_sales, "trend-index": restated.trend_index,
+                      "product-week-totals": restated.product_week_totals}[args.job]
+            table = update(spark, args.tables, args.root, args.buckets)
+        write_table(table, args.out)
     elif args.job == "text-to-csv":
         from weekwise.plans.exports import text_to_csv
 

@@ -101,16 +101,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: every new part file is a new batch.
+                 batch_bytes: int = 64 << 30) -> DataFrame:
+    """Read a table as a file stream, about ``batch_bytes`` of new files at a
+    time, so that a first run over a long backlog has batches like any other.
 
     A folder dataset is watched as is; a single-file table is watched through
     its parent folder with a file-name filter.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

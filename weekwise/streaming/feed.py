@@ -2,15 +2,14 @@
 
 The feed is read as a file stream (each new part file is new input). Every
 job keeps its progress in a checkpoint folder, so a stopped job restarts
-where it left off. Writes are idempotent per micro-batch (each batch
-replaces only its own ``batch_id=N`` folder), so a batch that is retried
-after a failure never applies twice.
+where it left off. Writes are idempotent per micro-batch (each batch replaces
+its own ``batch_id=N`` folder, or its own update of a keyed table), so a batch
+that is retried after a failure never applies twice.
 
 * ``dedup_replays`` drops replayed messages with a keyed state of seen
   message ids (no watermark: a replay however late is still recognised).
-* ``latest_restatements`` merges per-key winners into a change table keyed
-  by region, product and week; reading it resolves the latest value per
-  key. Invalid periods go to a quarantine table.
+* ``latest_restatements`` merges each batch into a table that holds the latest
+  value per region, product and week. Invalid periods go to a quarantine table.
 * ``daily_load_counts`` keeps running per-day, per-source counts in state
   (update mode) and writes each batch's changed rows.
 
@@ -22,12 +21,14 @@ disk and is checkpointed to the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.functions.periods import feed_period_parts
+from weekwise.sources.keyed import BUCKETS, KeyedTable
 from weekwise.sources.tables import is_directory, read_table, stream_table, work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -104,7 +105,7 @@ def feed_dedup_replays(spark: SparkSession, tables_dir: str, root: str | None =
 
 # --- latest restatement per key ----------------------------------------------
 
-CHANGE_SCHEMA = ("regionid string, product string, yearweek string, "
+LATEST_SCHEMA = ("regionid string, product string, yearweek string, "
                  "w struct<loaded_at: timestamp, feed_id: bigint, qty: double>, n_new bigint")
 
 
@@ -116,43 +117,63 @@ def batch_winners(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_new"))
 
 
-def resolve_latest(changes: DataFrame) -> DataFrame:
-    """Merge all change rows into the latest value per key, with the number
-    of distinct messages seen for the key."""
-    merged = changes.groupBy(*KEY).agg(F.max("w").alias("w"), F.sum("n_new").alias("n_versions"))
-    return merged.select(*KEY, F.col("w.qty").alias("qty"), F.col("w.loaded_at").alias("loaded_at"),
-                         F.col("w.feed_id").alias("feed_id"),
-                         F.col("n_versions").cast("long").alias("n_versions"))
+def merge_winners(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The winner of each key among those of both, and all its messages."""
+    return old.unionByName(new).groupBy(*KEY).agg(F.max("w").alias("w"), F.sum("n_new").alias("n_new"))
 
 
-def latest_restatements(spark: SparkSession, tables_dir: str, folders: StreamFolders) -> DataFrame:
+def resolve_latest(winners: DataFrame) -> DataFrame:
+    """The latest value per key, with the number of distinct messages seen for
+    the key."""
+    return winners.select(*KEY, F.col("w.qty").alias("qty"), F.col("w.loaded_at").alias("loaded_at"),
+                          F.col("w.feed_id").alias("feed_id"), F.col("n_new").alias("n_versions"))
+
+
+def latest_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
+    """The winner of each region, product and week. Restatements are mostly of
+    recent weeks, so buckets by week leave most of the table alone."""
+    return KeyedTable(spark, path, LATEST_SCHEMA, ("yearweek",), buckets)
+
+
+def valid_messages(batch: DataFrame, quarantine: str, batch_id: int) -> DataFrame:
+    """The messages of a batch with a valid period, as ``yearweek``. The others
+    are written to the ``quarantine`` table."""
+    batch = batch.withColumn("yearweek", feed_period_parts("period")[2])
+    _write_batch(batch.where("yearweek IS NULL").drop("yearweek"), quarantine, batch_id)
+    return batch.where("yearweek IS NOT NULL")
+
+
+def run_batches(stream: DataFrame, folders: StreamFolders, merge: Callable[[DataFrame, int], None]) -> None:
+    """Call ``merge`` with each micro-batch, read once, and its number until no
+    input is left."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", folders.checkpoint))
+
+
+def latest_restatements(spark: SparkSession, tables_dir: str, folders: StreamFolders,
+                        buckets: int = BUCKETS) -> DataFrame:
     """Run the restatement merge to the end of the available input and
     return the latest value per region, product and week.
 
     Replays are removed with keyed state first, so every message is counted
-    once across batches and restarts. Each batch splits off invalid periods
-    to the quarantine table and appends its per-key winners to the change
-    table; winners only ever move forward in (load time, id) order, so
-    resolving the change table gives the same result whatever the arrival
-    order.
+    once across batches and restarts. Winners only ever move forward in (load
+    time, id) order, so the result is the same whatever the arrival order.
     """
     _use_rocksdb(spark)
-    stream = dedup_replays_stream(stream_table(spark, tables_dir, "volume_feed"))
-    _, _, yearweek = feed_period_parts("period")
-    stream = stream.withColumn("yearweek", yearweek)
+    table = latest_table(spark, folders.output, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _write_batch(batch.where(F.col("yearweek").isNull()).drop("yearweek"),
-                         folders.quarantine, batch_id)
-            _write_batch(batch_winners(batch.where(F.col("yearweek").isNotNull())),
-                         folders.output, batch_id)
-        finally:
-            batch.unpersist()
+        table.update(batch_id, batch_winners(valid_messages(batch, folders.quarantine, batch_id)), merge_winners)
 
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", folders.checkpoint))
-    return resolve_latest(read_batches(spark, folders.output, CHANGE_SCHEMA))
+    run_batches(dedup_replays_stream(stream_table(spark, tables_dir, "volume_feed")), folders, merge)
+    return resolve_latest(table.rows())
 
 
 def feed_latest_restatement(spark: SparkSession, tables_dir: str,
@@ -186,13 +207,6 @@ def restate(fact: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(fed)
 
 
-def restated_weekly_volume(spark: SparkSession, tables_dir: str,
-                           root: str | None = None) -> DataFrame:
-    """The weekly sales fact with the latest feed restatements merged in."""
-    latest = feed_latest_restatement(spark, tables_dir, root)
-    return restate(read_table(spark, tables_dir, "weekly_volume"), latest)
-
-
 # --- daily load monitoring ----------------------------------------------------
 
 DAILY_SCHEMA = ("window_start timestamp, window_end timestamp, source string, "
@@ -261,12 +275,3 @@ SELECT date_trunc('day', loaded_at) AS window_start,
        count(*) AS n_messages, sum(qty) AS total_qty
 FROM d GROUP BY 1, 2, source
 """
-RESTATED_WEEKLY_VOLUME_SQL = f"""
-WITH l AS ({FEED_LATEST_RESTATEMENT_SQL})
-SELECT f.regionid, f.product, f.yearweek, CAST(f.qty AS DOUBLE) AS qty, 'fact' AS origin
-FROM weekly_volume f
-WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.regionid = f.regionid AND l.product = f.product
-                                     AND l.yearweek = f.yearweek)
-UNION ALL
-SELECT regionid, product, yearweek, qty, 'feed' AS origin FROM l
-"""
