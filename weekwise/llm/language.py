@@ -130,14 +130,15 @@ def fit_languages(docs: DataFrame, sample_docs: int = 5000) -> LanguageModel:
 
     About ``sample_docs`` documents of each language are used, chosen by a hash
     of the text, or all where there are fewer; their features are counted on
-    the executors. Rows without text or language teach nothing.
+    the executors. Rows without text or language teach nothing, and a table
+    without others gives a model without languages.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in docs.where("text IS NOT NULL AND lang IS NOT NULL")
              .groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.zeros((0, BUCKETS + len(NAMES))))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, sample_docs / sizes[k])])
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     width = BUCKETS + len(NAMES)
@@ -193,8 +194,12 @@ def identify(spark: SparkSession, model: LanguageModel, text, penalty: float = 1
     ``lang`` is the language with most words, or ``und`` for a text that is null
     or has no letter; ``score`` its share of the words (0 for ``und``); ``spans``
     are ranges of words, ``start`` to before ``end``, of one language each.
-    Texts are used whole, whatever their length.
+    Texts are used whole, whatever their length. A model without languages finds
+    ``und`` everywhere.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
+                        F.array().cast("array<struct<start:int,end:int,lang:string>>").alias("spans"))
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:int,end:int,lang:string>>>")
