@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -189,6 +190,42 @@ def test_token_files(spark, scratch):
         start += len(ids)
 
 
+def test_ids_of_any_letters_and_marks():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, tokenizer = random.Random(3), Tokenizer.from_file(file)
+    alphabet = ["W\u030a", "T\u0308", "Y\u030a", "I\u0307", "e\u0301", "\u00c5", "\u1e9e", "\u03a3", "K", "a", " ", ".", "\n"]
+    marks = [chr(c) for c in range(0x0300, 0x0370)]
+    texts = ["".join(rng.choice(alphabet) for _ in range(40)) for _ in range(200)]
+    texts += ["".join(rng.choice("AWTYbe ") + rng.choice(marks) * (rng.random() < 0.4) for _ in range(30)) for _ in range(200)]
+    texts += ["".join(chr(rng.choice([rng.randrange(32, 0x2FF), rng.randrange(0x370, 0xD7FF)])) for _ in range(30))
+              for _ in range(200)]
+    ids, sizes = token_files.token_ids(pa.array(texts), file, 2)
+    expected = [[*e.ids, 2] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ends = np.cumsum(sizes)
+    assert [ids[e - n:e].tolist() for e, n in zip(ends, sizes, strict=True)] == expected
+
+
+def test_part_of_a_long_document(spark, scratch):
+    rng = np.random.default_rng(1)
+    ids = rng.integers(0, 1 << 20, 90_000, dtype=np.uint64)
+    ids[rng.integers(0, len(ids), 50)] = 1 << 62
+    words, _, raw = token_files.pack(ids, np.array([len(ids)]))
+    counts = token_files.COUNTS[(words >> np.uint64(60)).astype(int)]
+    marks = (np.cumsum(counts) - counts)[::token_files.MARK_WORDS]
+    assert len(marks) > 5
+    for start, stop in [(0, 5), (0, len(ids)), (70_000, 70_100), (89_990, len(ids)), (int(marks[2]), int(marks[3])), (7, 7)]:
+        assert (token_files.unpack_range(words, raw, marks, start, stop) == ids[start:stop]).all()
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "mina toka " * 3000, None, None, 0), (2, None, None, None, 0)], DOCS)
+    token_files.write_tokens(docs, f"{scratch}/ids", file)
+    whole, part = (by_id(rows) for rows in (token_files.read_tokens(spark, f"{scratch}/ids"),
+                                            token_files.read_token_ranges(spark, f"{scratch}/ids", 5000, 100)))
+    assert [part[i]["tokens"] for i in (1, 2)] == [whole[i]["tokens"][5000:5100] for i in (1, 2)]
+
+
 def test_mix_meets_its_targets(spark):
     rows = odd_rows(6, n=200)
     docs = spark.createDataFrame(rows, DOCS)

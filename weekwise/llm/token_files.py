@@ -138,7 +138,7 @@ class _Words:
         """The row of each word in ``lengths``."""
         if len(self.rows) > KNOWN_WORDS:
             self.forget()
-        if new := [w for w in words if w not in self.rows]:
+        if new := [w for w in dict.fromkeys(words) if w not in self.rows]:
             plain = [w for w in new if self.is_letters(w)]
             together, lengths = self.encode_joined(plain)
             if len(lengths) != len(plain):  # some of them have no ids or several ends
@@ -167,15 +167,16 @@ def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nda
     whole until they look for their parts, mark the ends of words, and never
     join letters with punctuation: each different word is encoded once and then looked up.
     Punctuation after a word counts as a word, but not in texts that may name
-    a special token.
+    a special token. Words with other letters than A to Z are looked up as they
+    are, as lower case can change how letters and marks are composed.
     """
     texts = pc.fill_null(texts, "")
-    apart = pc.ascii_lower(pc.replace_substring_regex(texts, WORD_END, r"\1 \2\3"))
+    apart = pc.replace_substring_regex(texts, WORD_END, r"\1 \2\3")
     split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
     n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = split.flatten().dictionary_encode()
     words = _words(tokenizer_file)
-    rows = words.look_up(coded.dictionary.to_pylist())
+    rows = words.look_up([w.lower() if w.isascii() and "<|" not in w else w for w in coded.dictionary.to_pylist()])
     lengths, ids = np.append(words.lengths, 1), np.append(words.ids, np.uint32(end_id))
     at = np.insert(rows[coded.indices.to_numpy()], np.cumsum(n_words), len(lengths) - 1)
     taken = lengths[at]
@@ -197,8 +198,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     ascending order of ``doc_id``.
 
     Each document's ids end with ``end_id``; a null or empty text has only
-    this one. Rows without an id come first, repeated ids follow each other,
-    and other columns are ignored. An empty table gives files without rows.
+    this one. Rows without an id come first, rows that repeat one follow each
+    other by their texts, and other columns are ignored. An empty table gives files without rows.
     """
 
     def encode(batches):
@@ -221,11 +222,42 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     ["doc_id", "n_tokens", "before", "words", "raw", "marks"])
                 done += len(ids)
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, SCHEMA).select(F.spark_partition_id().alias("part"), "*")
      .write.parquet(path))
 
 
+def unpack_range(words: np.ndarray, raw: np.ndarray, marks: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The ids ``start`` to before ``stop`` of one document, of which only the
+    words between two marks are unpacked."""
+    first = max(int(np.searchsorted(marks, start, side="right")) - 1, 0)
+    last = int(np.searchsorted(marks, stop))
+    part = words[first * MARK_WORDS:last * MARK_WORDS]
+    if stop <= start or not len(part):
+        return np.zeros(0, dtype=np.uint64)
+    escaped = int(np.count_nonzero(words[:first * MARK_WORDS] >> np.uint64(60) == 0))
+    selectors = (part >> np.uint64(60)).astype(np.int64)
+    raw = raw[escaped:escaped + np.count_nonzero(selectors == 0)]
+    ids = unpack(part, np.array([len(part)]), raw, np.array([COUNTS[selectors].sum()]))
+    return ids[start - marks[first]:stop - marks[first]]
+
+
+def read_token_ranges(spark: SparkSession, path: str, start: int, count: int) -> DataFrame:
+    """At most ``count`` ids of each document from its ``start``th on, counted from
+    0: ``doc_id`` and ``tokens``. Long documents are not unpacked whole."""
+
+    def decode(batches):
+        for batch in batches:
+            for part in (batch.slice(*p) for p in pieces(batch["words"], CHUNK)):
+                rows = zip(*(part[c].to_pylist() for c in ("words", "raw", "marks", "n_tokens")), strict=True)
+                ids = [unpack_range(np.frombuffer(words, "<u8"), np.frombuffer(raw, "<u8"), np.array(marks), start,
+                                    min(start + count, n)).astype(np.int64) for words, raw, marks, n in rows]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int64()))],
+                                                 ["doc_id", "tokens"])
+
+    return spark.read.parquet(path).mapInArrow(decode, "doc_id long, tokens array<long>")
+
+
 def decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all documents of a batch of the files in a row, and how many
     each has."""
