@@ -155,6 +155,21 @@ def test_repeated_passages(spark, common):
         assert {j for s in got[doc_id]["spans"] for j in range(s["start"], s["end"])} == gone
 
 
+def test_long_texts_are_looked_at_in_parts(monkeypatch):
+    rng = random.Random(5)
+    texts = [bytes(rng.choices(b"abc ", k=n)) for n in (2000, 30, 0, 777)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7, 8, 9, 10], "text": texts})
+
+    def runs():
+        found = pa.Table.from_batches(repeats._find_anchors([batch])).to_pylist()
+        return sorted((r["doc_id"], r["at"] - b, r["at"], r["gram"]) for r in found for b in range(r["last"], r["first"] + 1))
+
+    whole = runs()
+    assert [r[:2] for r in whole] == [(7, i) for i in range(1951)] + [(10, i) for i in range(728)]
+    monkeypatch.setattr(repeats, "CHUNK", 100)
+    assert runs() == whole
+
+
 def test_runs_of_one_hash_are_told_apart():
     texts = [b"Ticket 1 row 1211 was sent to the client on Monday", b"Ticket 2 row 1261 was sent to the client on Monday"]
     passages = np.frombuffer(b"".join(bytes(repeats.REACH) + t for t in texts + texts[:1]), dtype=np.uint8)

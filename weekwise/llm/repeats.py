@@ -8,15 +8,16 @@ around it compared: in tasks that each hold some anchors, all runs of
 ``LENGTH`` bytes with the same place relative to their anchor are sorted, and
 the smallest id of each group of equal ones is its first document.
 
-Anchors of very common passages would fill such a task. Their runs are grouped
-by their own bytes instead, which combines equal ones before they are sent, and
-joined with the first document of each.
+Anchors of very common passages would fill such a task. They are marked where
+anchors are joined, and their runs are grouped by their own bytes instead, which
+combines equal ones before they are sent, and joined with the first document of each.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ REACH = LENGTH - GRAM
 CHUNK = 1 << 20
 ROWS = 100_000
 
-#: Anchors about as frequent as this, or more, are not left to one task.
+#: Anchors as frequent as this, or more, are not left to one task.
 COMMON = 25_000
+#: Tasks that the rows of such an anchor are dealt to.
+PARTS = 4096
 
 _ANCHORS = "doc_id long, at int, gram long, first byte, last byte"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -68,61 +71,57 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return own, at - (ends - sizes)[own], grams[at].view(np.int64), at - first, at - last
 
 
-def _find_anchors(common: np.ndarray):
-    """All anchors but the ``common`` ones."""
-
-    def find(batches):
-        for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
-            found = anchors([t or b"" for t in part["text"].to_pylist()])
-            rare = ~np.isin(found[2], common)
-            own, at, gram, first, last = (x[rare] for x in found)
+def _find_anchors(batches):
+    """All anchors of documents. A long text is looked at in parts, each with the
+    whole of the last run that starts in it."""
+    for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
+        texts = [t or b"" for t in part["text"].to_pylist()]
+        for before in range(0, max(map(len, texts)) or 1, CHUNK):
+            own, at, gram, first, last = anchors([t[before:before + CHUNK + LENGTH - 1] for t in texts])
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(own)), pa.array(at.astype(np.int32)), pa.array(gram),
+                [part["doc_id"].take(pa.array(own)), pa.array((at + before).astype(np.int32)), pa.array(gram),
                  pa.array(first.astype(np.int8)), pa.array(last.astype(np.int8))],
                 ["doc_id", "at", "gram", "first", "last"])
 
-    return find
-
-
-def _common_runs(common: np.ndarray):
-    """Every run that has one of the ``common`` anchors."""
-
-    def find(batches):
-        for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK // 4)):
-            texts = [t or b"" for t in part["text"].to_pylist()]
-            own, at, gram, first, last = anchors(texts)
-            rows = np.flatnonzero(np.isin(gram, common))
-            if not len(rows):
-                continue
-            n = (first - last + 1)[rows]
-            row = np.repeat(rows, n)
-            start = at[row] - first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            before = np.cumsum([0, *map(len, texts)])
-            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-            runs = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[before[own[row]] + start]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(own[row])), pa.array(start.astype(np.int32)),
-                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(row),
-                                                      [None, pa.py_buffer(runs)]).cast(pa.binary())],
-                ["doc_id", "start", "run"])
 
-    return find
+def _binaries(rows: np.ndarray) -> pa.Array:
+    """Each row of bytes as a binary value."""
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
+
+
+def _marked(batches, often: bool):
+    """Of each document, its id, bytes and some of its marked anchors at a time."""
+    for batch in batches:
+        for doc_id, text, found in zip(*(batch[c] for c in ("doc_id", "text", "found")), strict=True):
+            own = found.values.filter(pc.equal(found.values.field("often"), often))
+            for start in range(0, len(own), ROWS // 10):
+                yield doc_id.as_py(), text, own.slice(start, ROWS // 10)
 
 
 def _cut_passages(batches):
-    """The bytes around each anchor that its runs can reach."""
+    """The bytes around each rare anchor that its runs can reach."""
     around = np.arange(LENGTH + REACH)
-    for part in (b.slice(*p) for b in batches for p in pieces(b["text"], CHUNK)):
-        for doc_id, text, found in zip(*(part[c] for c in ("doc_id", "text", "found")), strict=True):
-            own = found.values
-            at = own.field("at").to_numpy()
-            padded = np.frombuffer(bytes(REACH) + text.as_py() + bytes(LENGTH), dtype=np.uint8)
-            cut = np.ascontiguousarray(padded[at[:, None] + around])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), doc_id.as_py())), *(own.field(c) for c in ("at", "gram", "first", "last")),
-                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(around)), len(at),
-                                                      [None, pa.py_buffer(cut)]).cast(pa.binary())],
-                ["doc_id", "at", "gram", "first", "last", "passage"])
+    for doc_id, text, own in _marked(batches, False):
+        at = own.field("at").to_numpy()
+        low = max(int(at.min()) - REACH, 0)
+        data = np.frombuffer(text.as_buffer(), dtype=np.uint8)[low:int(at.max()) + LENGTH]
+        padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(at), doc_id)), *(own.field(c) for c in ("at", "gram", "first", "last")),
+             _binaries(padded[(at - low)[:, None] + around])], ["doc_id", "at", "gram", "first", "last", "passage"])
+
+
+def _cut_runs(batches):
+    """Every run of each common anchor."""
+    for doc_id, text, own in _marked(batches, True):
+        at, first, last = (own.field(c).to_numpy().astype(np.int64) for c in ("at", "first", "last"))
+        n = first - last + 1
+        start = np.repeat(at - first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        runs = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text.as_buffer(), dtype=np.uint8), LENGTH)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(start), doc_id)), pa.array(start.astype(np.int32)), _binaries(runs[start])],
+            ["doc_id", "start", "run"])
 
 
 def repeated_runs(doc: np.ndarray, first: np.ndarray, last: np.ndarray,
@@ -176,41 +175,46 @@ def _compare(batches):
         yield judged(pa.Table.from_batches(held))
 
 
-def _common_anchors(texts: DataFrame, common: int) -> np.ndarray:
+def _common_anchors(texts: DataFrame, common: int) -> DataFrame:
     """Anchors that occur about ``common`` times or more, judged by some of the
-    documents. No single one counts for more than a tenth. The judgement decides
-    only how they are compared."""
+    documents. No single one counts for more than a tenth."""
     share = max(1, common // 400)
     least = common // share
     some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    often = (some.mapInArrow(_find_anchors(np.zeros(0, dtype=np.int64)), _ANCHORS)
-             .groupBy("gram", "doc_id").count()
-             .groupBy("gram").agg(F.sum(F.least("count", F.lit(max(1, least // 10)))).alias("count"))
-             .where(F.col("count") >= least))
-    return np.array([r["gram"] for r in often.select("gram").collect()], dtype=np.int64)
+    return (some.mapInArrow(_find_anchors, _ANCHORS).groupBy("gram", "doc_id").count()
+            .groupBy("gram").agg(F.sum(F.least("count", F.lit(max(1, least // 10)))).alias("count"))
+            .where(F.col("count") >= least).select("gram", F.lit(True).alias("expected")))
 
 
 def repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """All byte ranges, ``start`` to before ``end``, that documents repeat from
     one with a smaller id. They may overlap. ``docs`` has ``doc_id`` and ``text``,
-    each text once."""
+    each text once.
+
+    Anchors expected to be common are dealt to many tasks at once. Those that turn
+    out to be common are marked then, so no group of passages is larger than
+    ``common``.
+    """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    often = _common_anchors(texts, common)
-    same = Window.partitionBy("gram")
-    shared = (texts.mapInArrow(_find_anchors(often), _ANCHORS)
-              .withColumn("_least", F.min("doc_id").over(same))
-              .withColumn("_most", F.max("doc_id").over(same)).where("_least < _most"))
+    expected = stored(_common_anchors(texts, common), "common-anchors")
+    place = F.when(F.col("expected"), F.pmod(F.xxhash64("doc_id", "at"), F.lit(PARTS))).otherwise(0)
+    same = Window.partitionBy("gram", "_place")
+    shared = (texts.mapInArrow(_find_anchors, _ANCHORS).join(expected, "gram", "left")
+              .withColumn("_place", place)
+              .withColumn("_least", F.min("doc_id").over(same)).withColumn("_most", F.max("doc_id").over(same))
+              .withColumn("often", F.coalesce("expected", F.count("*").over(same) >= common))
+              .where("expected OR _least < _most"))
     found = stored(shared.groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "gram", "first", "last")).alias("found")), "repeat-anchors")
-    ranges = (texts.join(found, "doc_id")
-              .mapInArrow(_cut_passages, f"{_ANCHORS}, passage binary")
+        F.collect_list(F.struct("at", "gram", "first", "last", "often")).alias("found")), "repeat-anchors")
+    ranges = (texts.join(found, "doc_id").mapInArrow(_cut_passages, f"{_ANCHORS}, passage binary")
               .repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(_compare, "doc_id long, start int, end int"))
-    if not len(often):
+    often = found.where(F.exists("found", lambda a: a["often"]))
+    if often.isEmpty():
         return ranges
-    runs = stored(texts.mapInArrow(_common_runs(often), "doc_id long, start int, run binary"), "repeat-runs")
-    firsts = (runs.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
-              .where("_first < _last").select("run", "_first"))
+    runs = stored(texts.join(often, "doc_id").mapInArrow(_cut_runs, "doc_id long, start int, run binary"), "repeat-runs")
+    firsts = stored(runs.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
+                    .where("_first < _last").select("run", "_first"), "first-runs")
     return ranges.unionByName(runs.join(firsts, "run").where("doc_id > _first").select(
         "doc_id", "start", (F.col("start") + LENGTH).alias("end")))
 
