@@ -186,10 +186,11 @@ def _common_anchors(texts: DataFrame, common: int) -> DataFrame:
             .where(F.col("count") >= least).select("gram", F.lit(True).alias("expected")))
 
 
-def repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFrame:
+def repeated_passages(docs: DataFrame, copies: DataFrame, common: int = COMMON) -> DataFrame:
     """All byte ranges, ``start`` to before ``end``, that documents repeat from
-    one with a smaller id. They may overlap. ``docs`` has ``doc_id`` and ``text``,
-    each text once.
+    one with a smaller id. They may overlap. ``docs`` has ``doc_id`` and ``text``.
+    Those in ``copies`` repeat the whole text of an earlier one. They are left out
+    when their anchors have been found, as these take less room than the texts.
 
     Anchors expected to be common are dealt to many tasks at once. Those that turn
     out to be common are marked then, so no group of passages is larger than
@@ -205,7 +206,8 @@ def repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFrame:
               .withColumn("often", F.coalesce("expected", F.count("*").over(same) >= common))
               .where("expected OR _least < _most"))
     found = stored(shared.groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "gram", "first", "last", "often")).alias("found")), "repeat-anchors")
+        F.collect_list(F.struct("at", "gram", "first", "last", "often")).alias("found"))
+        .join(copies, "doc_id", "left_anti"), "repeat-anchors")
     ranges = (texts.join(found, "doc_id").mapInArrow(_cut_passages, f"{_ANCHORS}, passage binary")
               .repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(_compare, "doc_id long, start int, end int"))
@@ -251,15 +253,15 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text")
-    hashed = texts.where((size >= LENGTH) & F.col("doc_id").isNotNull()).select(
+    long = texts.where((size >= LENGTH) & F.col("doc_id").isNotNull())
+    hashed = long.select(
         "doc_id", size.alias("size"), F.xxhash64("text").alias("one"),
         F.xxhash64(F.lit(1), "text").alias("two"))
     key = ["size", "one", "two"]
     firsts = hashed.groupBy(*key).agg(F.min("doc_id").alias("_first"))
     copies = stored(hashed.join(firsts, key).where("doc_id > _first").select("doc_id", "size"),
                     "repeat-copies")
-    single = texts.where(size >= LENGTH).join(copies, "doc_id", "left_anti")
-    ranges = stored(repeated_passages(single.where("doc_id IS NOT NULL"), common).unionByName(
+    ranges = stored(repeated_passages(long, copies, common).unionByName(
         copies.select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end")))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeat-ranges")
     without = F.arrow_udf(_without, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
