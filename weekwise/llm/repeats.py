@@ -37,10 +37,23 @@ COMMON = 25_000
 PARTS = 4096
 
 _ANCHORS = "doc_id long, at int, gram long, first byte, last byte"
+#: Passages are grouped by half of the hash, which is enough as they are compared.
+_PASSAGES = "doc_id long, at int, gram int, first byte, last byte, passage binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.random.default_rng(LENGTH).integers(0, 1 << 63, 7, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of every ``GRAM`` bytes that follow each other along the last axis."""
+    grams, step = data.astype(np.uint64) + np.uint64(1), 1
+    while step < GRAM:
+        mixed = grams[..., :-step] * _MIX
+        grams = (mixed ^ mixed >> np.uint64(32)) + grams[..., step:]
+        step *= 2
+    grams = grams * _MIX
+    return grams ^ grams >> np.uint64(31)
+
+
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The anchors of several texts: which text, position and hash of each, and
     how far before it the first and last of its runs start."""
@@ -49,13 +62,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     ends = np.cumsum(sizes)
     if len(data) < LENGTH:
         return (np.zeros(0, dtype=np.int64),) * 5
-    grams, step = data.astype(np.uint64) + np.uint64(1), 1
-    while step < GRAM:
-        mixed = grams[:-step] * _MIX
-        grams = (mixed ^ mixed >> np.uint64(32)) + grams[step:]
-        step *= 2
-    grams = grams * _MIX
-    grams ^= grams >> np.uint64(31)
+    grams = gram_hashes(data)
     lowest = (grams * _MIX >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     covered = 1
     while covered < REACH + 1:
@@ -107,9 +114,13 @@ def _cut_passages(batches):
         low = max(int(at.min()) - REACH, 0)
         data = np.frombuffer(text.as_buffer(), dtype=np.uint8)[low:int(at.max()) + LENGTH]
         padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+        cut = padded[(at - low)[:, None] + around]
+        first, last = (own.field(c).to_numpy()[:, None] for c in ("first", "last"))
+        cut[(around < REACH - first) | (around >= REACH - last + LENGTH)] = 0  # what no run reaches
+        gram = (gram_hashes(cut[:, REACH:REACH + GRAM])[:, 0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(at), doc_id)), *(own.field(c) for c in ("at", "gram", "first", "last")),
-             _binaries(padded[(at - low)[:, None] + around])], ["doc_id", "at", "gram", "first", "last", "passage"])
+            [pa.array(np.full(len(at), doc_id)), own.field("at"), pa.array(gram), own.field("first"),
+             own.field("last"), _binaries(cut)], ["doc_id", "at", "gram", "first", "last", "passage"])
 
 
 def _cut_runs(batches):
@@ -206,19 +217,21 @@ def repeated_passages(docs: DataFrame, copies: DataFrame, common: int = COMMON)
               .withColumn("often", F.coalesce("expected", F.count("*").over(same) >= common))
               .where("expected OR _least < _most"))
     found = stored(shared.groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "gram", "first", "last", "often")).alias("found"))
+        F.collect_list(F.struct("at", "first", "last", "often")).alias("found"))
         .join(copies, "doc_id", "left_anti"), "repeat-anchors")
-    ranges = (texts.join(found, "doc_id").mapInArrow(_cut_passages, f"{_ANCHORS}, passage binary")
-              .repartition("gram").sortWithinPartitions("gram")
-              .mapInArrow(_compare, "doc_id long, start int, end int"))
-    often = found.where(F.exists("found", lambda a: a["often"]))
-    if often.isEmpty():
-        return ranges
-    runs = stored(texts.join(often, "doc_id").mapInArrow(_cut_runs, "doc_id long, start int, run binary"), "repeat-runs")
+    marked = texts.join(found, "doc_id")
+    parts = (marked.mapInArrow(_cut_passages, _PASSAGES).repartition("gram").sortWithinPartitions("gram")
+             .mapInArrow(_compare, "doc_id long, start int, end int").withColumn("run", F.lit(None).cast("binary")))
+    if found.where(F.exists("found", lambda a: a["often"])).isEmpty():
+        return parts.drop("run")
+    # One query for both, so that the texts are sent to their anchors only once.
+    parts = stored(parts.unionByName(marked.mapInArrow(_cut_runs, "doc_id long, start int, run binary").withColumn(
+        "end", F.col("start") + LENGTH)), "repeat-passages")
+    runs = parts.where("run IS NOT NULL")
     firsts = stored(runs.groupBy("run").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
                     .where("_first < _last").select("run", "_first"), "first-runs")
-    return ranges.unionByName(runs.join(firsts, "run").where("doc_id > _first").select(
-        "doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    return parts.where("run IS NULL").drop("run").unionByName(
+        runs.join(firsts, "run").where("doc_id > _first").select("doc_id", "start", "end"))
 
 
 def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
