@@ -51,3 +51,13 @@ def test_command_line_keeps_the_index_up_to_date(spark, data_dir, scratch):
         cli.run(["trend-index", "--tables", odd, "--out", f"{scratch}/index", "--root", f"{scratch}/state",
                  "--buckets", "4"])
     assert spark.read.parquet(f"{scratch}/index").count() > 0
+
+
+def test_command_line_scores_with_a_saved_model(spark, data_dir, scratch):
+    odd = os.path.join(data_dir, "odd")
+    cli.run(["train-demand", "--tables", odd, "--model", f"{scratch}/model"])
+    for out in ("first", "second"):
+        cli.run(["score-demand", "--tables", odd, "--model", f"{scratch}/model", "--out", f"{scratch}/{out}"])
+    first, second = (spark.read.parquet(f"{scratch}/{out}") for out in ("first", "second"))
+    assert first.count() == read_table(spark, odd, "promo_weekly").where("yearweek > '201652'").count() > 0
+    assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0

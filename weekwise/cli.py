@@ -66,6 +66,15 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cutoff", default="201630")
     p.add_argument("--model", choices=["tree", "linear", "forest"], default="tree")
 
+    p = job("train-demand", "fit the demand tree and save it, to be used by score-demand", out=False)
+    p.add_argument("--model", required=True, help="folder for the new model")
+    p.add_argument("--start", default="201501")
+    p.add_argument("--cutoff", default="201630")
+
+    p = job("score-demand", "predict the demand of later weeks with a saved model")
+    p.add_argument("--model", required=True, help="folder of the model")
+    p.add_argument("--after", default="201652", help="last week that is not scored")
+
     p = job("quarantine-weekly", "split weekly sales into clean and quarantined rows", out=False)
     p.add_argument("--clean-out", required=True)
     p.add_argument("--quarantine-out", required=True)
@@ -119,6 +128,15 @@ def run(argv: Sequence[str] | None = None) -> None:
         out = forecast_demand(read_table(spark, args.tables, "promo_weekly"), args.start, args.end,
                               args.cutoff, args.model)
         write_table(out, args.out)
+    elif args.job in ("train-demand", "score-demand"):
+        from weekwise.plans.forecast import score_demand, train_demand_tree
+        from weekwise.sources.tables import read_table
+
+        promo = read_table(spark, args.tables, "promo_weekly")
+        if args.job == "train-demand":
+            train_demand_tree(promo, args.model, args.start, args.cutoff)
+        else:
+            write_table(score_demand(promo, args.model, args.after), args.out)
     elif args.job == "quarantine-weekly":
         from weekwise.plans.quality import write_quarantine_split
 

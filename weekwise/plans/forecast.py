@@ -31,7 +31,8 @@ FEATURES = ("week", "pro_percent", "holidaycode")
 LABEL = "qty"
 DEFAULT_START, DEFAULT_END, DEFAULT_CUTOFF = "201501", "201652", "201630"
 FOREST_SEED = 20160630
-TRAIN_PARTITIONS = 64
+#: Training rows of a task, and the fewest tasks.
+TRAIN_ROWS, LEAST_TASKS = 1_000_000, 8
 MEASURES = {"REAL-QTY": "qty", "PREDICTION-QTY": "prediction"}
 ID_COLUMNS = ("productgroup", "product", "item", "yearweek")
 
@@ -89,12 +90,13 @@ def fit_demand(train: DataFrame, model: str = "tree") -> PipelineModel:
     """Fit one global model on all training rows.
 
     Trees sample rows by their place in the partitions, so the rows are first
-    put into an order that does not depend on how they were read.
+    put into an order, and a number of partitions, that depend on the rows alone
+    and not on how they were read.
     """
     if model != "linear":
         columns = [LABEL, *FEATURES]
-        train = (train.select(columns).repartition(TRAIN_PARTITIONS, *columns)
-                 .sortWithinPartitions(*columns))
+        tasks = max(LEAST_TASKS, -(-train.count() // TRAIN_ROWS))
+        train = train.select(columns).repartition(tasks, *columns).sortWithinPartitions(*columns)
     return Pipeline(stages=[assemble_features(), make_regressor(model)]).fit(train)
 
 
