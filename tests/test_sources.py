@@ -82,6 +82,39 @@ def test_copy_refuses_same_table(spark):
         jdbc.copy_table(spark, conn, conn, "season_params")
 
 
+def test_one_oracle_database_under_several_urls(spark):
+    urls = ["jdbc:oracle:thin:@db:1521:xe", "jdbc:oracle:thin:@//db:1521/xe", "jdbc:oracle:thin:@db/XE",
+            "jdbc:oracle:thin:me/secret@//DB/xe",
+            "jdbc:oracle:thin:@(DESCRIPTION=(ADDRESS=(PROTOCOL=TCP)(HOST=db)(PORT=1521))(CONNECT_DATA=(SERVICE_NAME=xe)))"]
+    for url in urls:
+        with pytest.raises(ValueError, match="onto itself"):
+            jdbc.copy_table(spark, jdbc.Connection(urls[0]), jdbc.Connection(url), "season_params")
+    for url in ("jdbc:oracle:thin:@db:1522:xe", "jdbc:oracle:thin:@db:1521:other", "jdbc:oracle:thin:@db2:1521:xe"):
+        assert not jdbc.Connection(urls[0]).same_database(jdbc.Connection(url))
+
+
+@pytest.mark.parametrize("bounds", [[], ["10"], ["0", "10", "25"]])
+def test_ranges_cover_every_row_once(spark, bounds):
+    spark.range(40).createOrReplaceTempView("range_probe")
+    counts = [spark.sql(f"SELECT id FROM range_probe WHERE {p}").count() for p in jdbc.range_predicates("id", bounds)]
+    assert len(counts) == len(bounds) + 1 and sum(counts) == 40
+
+
+def test_page_bounds():
+    assert jdbc.page_bounds(100, 4) == ["'(25,0)'::tid", "'(50,0)'::tid", "'(75,0)'::tid"]
+    assert jdbc.page_bounds(0, 4) == jdbc.page_bounds(9, 1) == []
+
+
+def test_table_is_replaced_after_all_rows_are_written(spark, monkeypatch):
+    done = []
+    monkeypatch.setattr(jdbc, "write_table", lambda df, conn, table, **_: done.append(f"write {table}"))
+    monkeypatch.setattr(jdbc, "_execute", lambda spark, conn, statements: done.extend(statements))
+    jdbc.replace_table(spark.range(1), jdbc.Connection("jdbc:oracle:thin:@db:1521:xe"), "sales")
+    assert done == ["write sales_new", "ALTER TABLE sales RENAME TO sales_old",
+                    "ALTER TABLE sales_new RENAME TO sales", "DROP TABLE sales_old"]
+    assert jdbc.swap_statements("jdbc:mysql://db/x", "a", "b", "c")[0] == "RENAME TABLE a TO c, b TO a"
+
+
 def test_parallel_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         jdbc.read_table(spark, jdbc.Connection("jdbc:postgresql://db/x"), "t",

@@ -24,9 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 PORTS = {"postgresql": 5432, "mysql": 3306, "sqlserver": 1433}
 
 
+def _oracle_service(address: str) -> tuple:
+    """Host, port and service or SID of the part of an Oracle url after ``@``."""
+    if address.startswith("("):
+        host, port, name = (re.search(rf"\(\s*{key}\s*=\s*([^)\s]+)", address)
+                            for key in ("host", "port", "(?:service_name|sid)"))
+        return host and host[1], int(port[1]) if port else 1521, name and name[1]
+    found = re.match(r"(?:tcps?:)?(?://)?([^:/?]+)(?::(\d+))?(?:[:/]([^:/?]+))?", address)
+    return (found[1], int(found[2] or 1521), found[3]) if found else (address,)
+
+
 def _database(url: str) -> tuple:
     """Kind, host, port and database of a JDBC url; letter case and other
     settings do not count."""
+    if oracle := re.match(r"jdbc:oracle:\w+:[^@]*@(.*)", url.lower()):
+        return ("oracle", *_oracle_service(oracle[1]))
     found = re.match(r"jdbc:(\w+)://([^:/;?]+)(?::(\d+))?(?:/([^?;]*))?", url.lower())
     if not found:
         return (url.lower(),)
@@ -74,8 +86,8 @@ def split_predicates(column: str, splits: int, hash_sql: str = PORTABLE_HASH_SQL
     """``splits`` disjoint predicates covering every row of a table.
 
     Rows are spread by the remainder of a hash of the column, computed in the
-    database and written without ``MOD``, which some lack (``hash_sql`` is a template with ``{col}``; ``hash_sql_for``
-    picks the database's own hash). A null value gets its own predicate, so
+    database and written without ``MOD``, which some lack (``hash_sql`` is a template with
+    ``{col}``; ``hash_sql_for`` picks the database's own hash). A null value gets its own predicate, so
     no row is lost or read twice.
     """
     if splits < 1:
@@ -87,6 +99,28 @@ def split_predicates(column: str, splits: int, hash_sql: str = PORTABLE_HASH_SQL
     return preds
 
 
+def range_predicates(column: str, bounds: list[str]) -> list[str]:
+    """Disjoint ranges of a column without nulls that together cover a table, one
+    more than there are ``bounds``, which are SQL expressions in rising order.
+
+    Ranges of a physical row address let each connection read only its own part
+    of the table, where a hash makes each scan all of it: ``ctid`` with
+    ``page_bounds`` in PostgreSQL, ``ROWID`` with ``CHARTOROWID('...')`` in Oracle.
+    """
+    if not bounds:
+        return ["1 = 1"]
+    middle = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]}", *middle, f"{column} >= {bounds[-1]}"]
+
+
+def page_bounds(pages: int, splits: int) -> list[str]:
+    """Bounds of ``splits`` equal ranges of a PostgreSQL table's pages, whose number
+    is ``relpages`` in ``pg_class``. Pages added since fall in the last range."""
+    if splits < 1:
+        raise ValueError("splits must be at least 1")
+    return [f"'({page},0)'::tid" for page in sorted({pages * i // splits for i in range(1, splits)} - {0})]
+
+
 def read_table_split(spark: SparkSession, conn: "Connection", table: str, column: str,
                      splits: int, **options) -> DataFrame:
     """Read a whole table over ``splits + 1`` parallel connections, spreading
@@ -136,6 +170,47 @@ def write_table(df: DataFrame, conn: Connection, table: str, mode: str = "overwr
     df.write.mode(mode).jdbc(conn.url, table, properties=props)
 
 
+def swap_statements(url: str, table: str, new: str, old: str) -> list[str]:
+    """SQL that puts the table ``new`` in the place of ``table`` and drops what was
+    there, by way of the name ``old``. Names are without schema."""
+    if url.startswith("jdbc:mysql:"):  # one statement, as MySQL commits after each
+        renames = [f"RENAME TABLE {table} TO {old}, {new} TO {table}"]
+    elif url.startswith("jdbc:sqlserver:"):
+        renames = [f"EXEC sp_rename '{table}', '{old}'", f"EXEC sp_rename '{new}', '{table}'"]
+    else:
+        renames = [f"ALTER TABLE {table} RENAME TO {old}", f"ALTER TABLE {new} RENAME TO {table}"]
+    return [*renames, f"DROP TABLE {old}"]
+
+
+def _execute(spark: SparkSession, conn: Connection, statements: list[str]) -> None:
+    """Run the statements in one transaction, where the database can."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in conn.properties.items():
+        props.setProperty(key, value)
+    if "driver" in conn.properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(conn.properties["driver"])
+    link = jvm.java.sql.DriverManager.getConnection(conn.url, props)
+    try:
+        link.setAutoCommit(False)
+        for statement in statements:
+            link.createStatement().execute(statement)
+        link.commit()
+    finally:
+        link.close()
+
+
+def replace_table(df: DataFrame, conn: Connection, table: str, **options) -> None:
+    """Replace an existing table only when all of ``df`` is in the database.
+
+    The rows go to a new table first, which then takes the other's name. If writing
+    fails, the old table is still whole. ``table`` is a name without schema.
+    """
+    new, old = f"{table}_new", f"{table}_old"
+    write_table(df, conn, new, **options)
+    _execute(df.sparkSession, conn, swap_statements(conn.url, table, new, old))
+
+
 def _plain(table: str) -> str:
     """A table's name without its schema, quotes and letter case."""
     return table.rpartition(".")[2].strip('"`[]').lower()
