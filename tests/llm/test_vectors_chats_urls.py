@@ -1,10 +1,13 @@
-"""Neighbour search, chat texts and url rules. All input is made up for the
+"""Neighbour search, chat texts, url rules and language labels. All input is made up for the
 tests."""
 
+import random
+from itertools import product
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from weekwise.llm import chat, neighbours, urls
+from weekwise.llm import chat, language, neighbours, urls
 
 
 def test_neighbours_reach_the_recall(spark):
@@ -68,3 +71,50 @@ def test_few_and_opposite_vectors_give_whole_results(spark):
     found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r["rank"] for r in found] == [1, 2, 3, 4, 5]
     assert found[0]["vec_id"] == 1
+
+
+def test_url_rules_against_each_rule_in_turn(spark):
+    rng = random.Random(4)
+    labels, segments = ["a", "b", "com"], ["x", "y", ""]
+
+    def host():
+        return ".".join(rng.choices(labels, k=rng.randrange(1, 4)))
+
+    def path():
+        return "/" + "".join(s + "/" for s in rng.choices(segments, k=rng.randrange(3)))
+
+    rules = list({(h, p): (rng.choice(["allow", "block"]), h, p) for h, p in ((host(), path()) for _ in range(15))}.values())
+    pages = list({f"http://{host()}{rng.choice([path(), path() + 'x', ''])}" for _ in range(300)})
+    rows = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string"),
+                           spark.createDataFrame(rules, "verdict string, host string, path string"), "none").collect()
+    for r in rows:
+        fit = [(h.count("."), p.count("/"), h + p, v) for v, h, p in rules
+               if f".{r['host']}".endswith(f".{h}") and r["path"].startswith(p)]
+        assert (r["rule"], r["verdict"]) == (max(fit)[2:] if fit else (None, "none")), r
+
+
+def test_complete_conversations_against_all_pairs(spark):
+    rng = random.Random(8)  # made-up turns of one letter
+    logs = {c: tuple(rng.choice("ab") for _ in range(rng.randrange(1, 6))) for c in range(80)}
+    rows = [(c, t, "user", x) for c, said in logs.items() for t, x in enumerate(said)]
+    got = chat.complete_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    expected = {(min(c for c in logs if logs[c] == said), len(said), list(logs.values()).count(said))
+                for said in logs.values()
+                if not any(len(o) > len(said) and o[:len(said)] == said for o in logs.values())}
+    assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_language_labels_have_the_best_score():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        words = rng.integers(0, 6, 3)
+        scores = rng.normal(size=(words.sum(), 3))
+        path = language._best_path(scores, words, 0.7)
+        for end, n in zip(np.cumsum(words), words, strict=True):
+            own, at = scores[end - n:end], np.arange(n)
+
+            def value(labels, own=own, at=at):
+                return own[at, list(labels)].sum() - 0.7 * np.count_nonzero(np.diff(labels))
+
+            if n:
+                assert np.isclose(value(path[end - n:end]), max(map(value, product(range(3), repeat=int(n)))))
