@@ -14,7 +14,7 @@ from weekwise.plans.exports import non_blank_lines
 from weekwise.plans.forecast import FEATURES, fit_demand, score
 from weekwise.plans.params import seasonality_by_params
 from weekwise.sources.jdbc import Connection
-from weekwise.streaming.feed import CHANGE_SCHEMA, read_batches
+from weekwise.streaming.feed import DAILY_SCHEMA, read_batches
 
 
 def test_mean_of_exactly_a_half_rounds_up(spark):
@@ -57,11 +57,11 @@ def test_short_moving_average_is_an_error(spark):
 
 
 def test_unreadable_changes_are_an_error(spark, scratch):
-    assert read_batches(spark, f"{scratch}/none", CHANGE_SCHEMA).count() == 0
+    assert read_batches(spark, f"{scratch}/none", DAILY_SCHEMA).count() == 0
     with open(f"{scratch}/part.parquet", "w") as f:
         f.write("not a table")
     with pytest.raises(Exception):
-        read_batches(spark, scratch, CHANGE_SCHEMA).count()
+        read_batches(spark, scratch, DAILY_SCHEMA).count()
 
 
 def test_same_database_with_and_without_port():
