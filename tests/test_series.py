@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekwise.operators import series as W
+from weekwise.operators.averages import averages_by_order
 from weekwise.plans import seasonality as S
 
 SCHEMA = "regionid string, product string, yearweek string, x double"
@@ -272,3 +273,37 @@ def test_parameterized_index_equals_per_product_runs(spark, data_dir):
         assert a == b, product
         checked += 1
     assert checked >= 2
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_averages_by_order_match_brute_force(spark, seed):
+    rows = random_series(seed)
+    orders = [3, 4, 17, 18]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("orders", F.array(*map(F.lit, orders)))
+    got = {}
+    for r in averages_by_order(df, ("regionid", "product"), "yearweek", "x", "orders").collect():
+        for i in range(r["w"]):
+            got[r["regionid"], r["ma_order"], r["p"] + i] = (r["yearweek"], r["x"], r["ma"])
+    expected = {}
+    for region in {r[0] for r in rows}:
+        items = sorted((w, v) for reg, _, w, v in rows if reg == region)
+        for order in orders:
+            if len(items) >= order:
+                for i, ma in enumerate(brute_ma([v for _, v in items], order, "shrink")):
+                    expected[region, order, i + 1] = (*items[i], pytest.approx(ma, rel=1e-12, abs=1e-12))
+    assert got == expected
+
+
+def test_plan_does_not_depend_on_the_orders(spark):
+    def operators(orders):
+        df = frame(spark, range(60)).withColumn("orders", F.array(*map(F.lit, orders)))
+        plan = averages_by_order(df, ("regionid", "product"), "yearweek", "x", "orders")
+        return plan._jdf.queryExecution().executedPlan().toString().count("\n")
+
+    assert operators([5]) == operators([3, 4, 9, 13, 17, 26, 53])
+
+
+def test_order_of_two_from_a_column_is_rejected(spark):
+    df = frame(spark, range(9)).withColumn("orders", F.array(F.lit(2)))
+    with pytest.raises(Exception, match="order above 2"):
+        averages_by_order(df, ("regionid", "product"), "yearweek", "x", "orders").collect()

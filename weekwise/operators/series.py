@@ -87,7 +87,7 @@ def _run_starts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         F.sum("m").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.lit(1))
 
 
-def _spread_positions(runs: DataFrame, cols: Sequence[str], first: Column, last: Column,
+def spread_positions(runs: DataFrame, cols: Sequence[str], first: Column, last: Column,
                       shuffle_keys: Sequence[str]) -> DataFrame:
     """One row per position ``first..last`` of each run (column ``p``),
     expanded in chunks of ``EXPAND_CHUNK``; the chunk descriptors are
@@ -110,7 +110,7 @@ def interior_positions(df: DataFrame, keys: Sequence[str], period: str, value: s
     frames."""
     h = order // 2
     runs = _run_starts(df, keys, [period, value]).where(F.col("m") > 2 * h)
-    rows = _spread_positions(runs, [*keys, period, value], F.col("s") + h,
+    rows = spread_positions(runs, [*keys, period, value], F.col("s") + h,
                              F.col("s") + F.col("m") - h - 1, [*keys, period, value])
     return rows.withColumn("ma", F.col(value).cast("double"))
 
@@ -159,7 +159,7 @@ def _lit(v: int | Column) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def _edge_entries(h: int | Column) -> Column:
+def edge_entries(h: int | Column) -> Column:
     """Positions of a run that need their neighbours, plus one weighted entry
     for the interior positions (weight 0 when the run has none)."""
     s, m, h = F.col("s"), F.col("m"), _lit(h)
@@ -173,15 +173,15 @@ def _edge_entries(h: int | Column) -> Column:
     return F.concat(edges, F.array(inner))
 
 
-def _ma_expr(order: int | Column, edges: str, p: Column, n: Column, nb: Column) -> Column:
+def _ma_expr(order: int, edges: str, p: Column, n: Column, nb: Column) -> Column:
     """Moving average at position ``p`` from the neighbour runs ``nb``."""
-    order = _lit(order)
-    h = F.floor(order / 2).cast("int")
+    h = order // 2
     full = (p - h >= 1) & (p + h <= n)
-    odd = _window_sum(nb, p - h, p + h) / order.cast("double")
-    even = (_window_sum(nb, p - h, p + h - 1) + _window_sum(nb, p - h + 1, p + h)) / (
-        order.cast("double") * 2.0)
-    centred = F.when(order % 2 == 1, odd).otherwise(even)
+    if order % 2:
+        centred = _window_sum(nb, p - h, p + h) / F.lit(float(order))
+    else:
+        centred = (_window_sum(nb, p - h, p + h - 1) + _window_sum(nb, p - h + 1, p + h)) / (
+            F.lit(2.0 * order))
     if edges == "null":
         return F.when(full, centred)
     lo, hi = F.greatest(F.lit(1), p - h), F.least(n, p + h)
@@ -189,13 +189,13 @@ def _ma_expr(order: int | Column, edges: str, p: Column, n: Column, nb: Column)
     return F.when(full, centred).otherwise(shrink)
 
 
-def _check_order(order: int | Column) -> None:
-    if not isinstance(order, Column) and order <= 2:
+def _check_order(order: int) -> None:
+    if order <= 2:
         raise ValueError(f"moving-average order must be above 2, got {order}")
 
 
-def _short_filter(order: int | Column, on_short: str) -> Column:
-    n, order = F.col("n"), _lit(order)
+def _short_filter(order: int, on_short: str) -> Column:
+    n = F.col("n")
     if on_short == "drop":
         return n >= order
     if on_short == "keep":
@@ -203,15 +203,13 @@ def _short_filter(order: int | Column, on_short: str) -> Column:
     if on_short == "error":
         return F.when(
             n < order,
-            F.raise_error(F.concat(F.lit("a series is shorter than the moving-average order "),
-                                   order.cast("string"))),
+            F.raise_error(F.lit(f"a series is shorter than the moving-average order {order}")),
         ).otherwise(F.lit(True))
     raise ValueError("on_short must be 'drop', 'keep' or 'error'")
 
 
 def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                           order: int | Column = 17, edges: str = "shrink",
-                           on_short: str = "drop", orders: Sequence[int] = (),
+                           order: int = 17, edges: str = "shrink", on_short: str = "drop",
                            interior: bool = True) -> DataFrame:
     """Weighted moving-average entries: the compact form of a per-row result.
 
@@ -225,67 +223,47 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
     within reach of a run with copies collect their neighbours into an
     array and evaluate the position arithmetic on it.
 
-    ``order`` may be a column (one order per series, for example from a
-    parameter table); ``orders`` then lists the values it can take, so the
-    native frames can be laid out for each of them in the same pass.
     ``interior=False`` leaves out the interior entries (see
-    ``interior_rows``).
+    ``interior_rows``). ``weekwise.operators.averages`` takes orders from a column.
     """
     _check_order(order)
     if edges not in ("null", "shrink"):
         raise ValueError("edges must be 'null' or 'shrink'")
-    if isinstance(order, Column):
-        orders = sorted({int(o) for o in orders})
-        if not orders or min(orders) <= 2:
-            raise ValueError("a per-row order needs the list of its values, each above 2")
-        df = df.withColumn("__order", order)
-        order_c = F.col("__order")
-        group_keys = [*keys, "__order"]
-    else:
-        orders = [order]
-        order_c = F.lit(order)
-        group_keys = list(keys)
-    reach = max(orders) // 2
-    runs = position_runs(df, group_keys, [period, value], value)
-    ordered = Window.partitionBy(*group_keys).orderBy(*_cols([period, value]))
+    h = order // 2
+    runs = position_runs(df, keys, [period, value], value)
+    ordered = Window.partitionBy(*keys).orderBy(*_cols([period, value]))
     x = F.col(value).cast("double")
-    h = F.floor(order_c / 2).cast("int")
 
     def frame(lo: int, hi: int) -> Window:
         return ordered.rowsBetween(lo, hi)
 
-    # Native frames, one set per possible order: exact when no run within
-    # the frame has copies.
-    runs = runs.withColumn("__mx", F.max("m").over(frame(-reach, reach)))
-    runs = runs.withColumn("__mx2", F.max("m").over(frame(-2 * reach, 2 * reach)))
-    for o in orders:
-        hw = o // 2
-        runs = runs.withColumn(f"__sum{o}", F.sum(x).over(frame(-hw, hw))).withColumn(
-            f"__cnt{o}", F.count(F.lit(1)).over(frame(-hw, hw)))
-        if o % 2 == 0:
-            runs = runs.withColumn(f"__suml{o}", F.sum(x).over(frame(-hw, hw - 1))).withColumn(
-                f"__sumr{o}", F.sum(x).over(frame(-hw + 1, hw)))
+    # Native frames: exact when no run within the frame has copies.
+    runs = (runs.withColumn("__mx", F.max("m").over(frame(-h, h)))
+            .withColumn("__mx2", F.max("m").over(frame(-2 * h, 2 * h)))
+            .withColumn("__sum", F.sum(x).over(frame(-h, h)))
+            .withColumn("__cnt", F.count(F.lit(1)).over(frame(-h, h))))
+    if order % 2 == 0:
+        runs = runs.withColumn("__suml", F.sum(x).over(frame(-h, h - 1))).withColumn(
+            "__sumr", F.sum(x).over(frame(-h + 1, h)))
     nb_item = F.when(F.col("__mx2") > 1, F.struct(F.col("s"), F.col("m"), x.alias("x")))
-    runs = runs.withColumn("nb", F.collect_list(nb_item).over(frame(-reach, reach)))
-    runs = runs.where(_short_filter(order_c, on_short)).withColumn("h", h)
+    runs = runs.withColumn("nb", F.collect_list(nb_item).over(frame(-h, h)))
+    runs = runs.where(_short_filter(order, on_short)).withColumn("h", F.lit(h))
 
     p = F.col("e.p")
     n = F.col("n")
-    full = (p - F.col("h") >= 1) & (p + F.col("h") <= n)
-    simple_ma = None
-    for o in orders:
-        if o % 2 == 1:
-            centred = F.col(f"__sum{o}") / F.lit(float(o))
-        else:
-            centred = (F.col(f"__suml{o}") + F.col(f"__sumr{o}")) / F.lit(2.0 * o)
-        shrink = F.col(f"__sum{o}") / F.col(f"__cnt{o}").cast("double")
-        ma_o = F.when(full, centred) if edges == "null" else F.when(full, centred).otherwise(shrink)
-        simple_ma = ma_o if simple_ma is None else F.when(order_c == o, ma_o).otherwise(simple_ma)
-    complex_ma = _ma_expr(order_c, edges, p, n, F.col("nb"))
+    full = (p - h >= 1) & (p + h <= n)
+    if order % 2:
+        centred = F.col("__sum") / F.lit(float(order))
+    else:
+        centred = (F.col("__suml") + F.col("__sumr")) / F.lit(2.0 * order)
+    simple_ma = F.when(full, centred)
+    if edges == "shrink":
+        simple_ma = simple_ma.otherwise(F.col("__sum") / F.col("__cnt").cast("double"))
+    complex_ma = _ma_expr(order, edges, p, n, F.col("nb"))
     simple = F.col("__mx") <= 1
     one = F.array(F.struct(F.col("s").alias("p"), F.lit(1).cast("long").alias("w"),
                            F.lit(False).alias("interior")))
-    ent = runs.select("*", F.explode(F.when(simple, one).otherwise(_edge_entries(F.col("h"))))
+    ent = runs.select("*", F.explode(F.when(simple, one).otherwise(edge_entries(h)))
                       .alias("e")).where(F.col("e.w") > 0)
     if not interior:
         ent = ent.where(~F.col("e.interior"))
@@ -353,7 +331,7 @@ def with_position(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
     from one running sum and is expanded back to rows in spread chunks."""
     runs = _run_starts(df, keys, [period, value])
     cols = [*keys, period, value]
-    rows = _spread_positions(runs, cols, F.col("s"), F.col("s") + F.col("m") - 1, cols)
+    rows = spread_positions(runs, cols, F.col("s"), F.col("s") + F.col("m") - 1, cols)
     return rows.select(*cols, (F.col("p") - 1 + start).cast("int").alias("pos"))
 
 

@@ -25,9 +25,9 @@ from weekwise.functions.numeric import capped, mean_ties_up, round_half_away, sa
 from weekwise.functions.periods import regular_week, week_text
 from weekwise.operators.filters import keep_products, keep_scope, usable_rows
 from weekwise.operators.series import (
-    expand_entries,
     interior_rows,
     moving_average_entries,
+    spread_positions,
     trend_ratio,
     with_level_ratio,
 )
@@ -56,28 +56,27 @@ def trend_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT_PRODUC
         capped(F.col("qty").cast("double"), upper).alias("volume"))
 
 
-def _rated(df: DataFrame) -> DataFrame:
+def rated(df: DataFrame) -> DataFrame:
     return df.withColumn("ratio", trend_ratio("volume", "ma")).withColumn(
         "week", week_text("yearweek"))
 
 
-def trend_entries(rows: DataFrame, order: int | Column = 17, on_short: str = "drop",
-                  orders: Sequence[int] = (), interior: bool = True) -> DataFrame:
+def trend_entries(rows: DataFrame, order: int = 17, on_short: str = "drop",
+                  interior: bool = True) -> DataFrame:
     """Weighted per-position entries with ``ma`` (shrinking at the series
     ends), ``ratio`` to the trend and the two-character ``week``."""
-    return _rated(moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
-                                         edges="shrink", on_short=on_short, orders=orders,
-                                         interior=interior))
+    return rated(moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
+                                         edges="shrink", on_short=on_short, interior=interior))
 
 
 def _weighted_mean(col: str) -> Column:
     return (F.sum(F.col("w") * F.col(col)) / F.sum("w")).alias(f"avg_{col}")
 
 
-def trend_profile(entries: DataFrame) -> DataFrame:
+def trend_profile(entries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Means of volume, moving average and ratio per region, product and
     week of year. The index is a mean of ratios, not a ratio of means."""
-    return entries.groupBy(*SERIES, "week").agg(
+    return entries.groupBy(*keys, "week").agg(
         _weighted_mean("volume"), _weighted_mean("ma"), _weighted_mean("ratio"))
 
 
@@ -100,7 +99,7 @@ def trend_detail_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT
     rows = trend_rows(sales, products, upper)
     cols = ["regionid", "product", "yearweek", "week", "volume", "ma", "ratio"]
     edges = trend_entries(rows, order, on_short, interior=False).select(*cols)
-    inner = _rated(interior_rows(rows, SERIES, "yearweek", "volume", order)).select(*cols)
+    inner = rated(interior_rows(rows, SERIES, "yearweek", "volume", order)).select(*cols)
     return edges.unionByName(inner)
 
 
@@ -108,14 +107,16 @@ def deseasonalize(sales: DataFrame, upper: float = 700000, order: int = 17) -> D
     """Each kept row's volume divided by its region, product and week-of-year
     trend index (all products). The index is attached with a window over
     the entries of one series and week, which reuses the series
-    partitioning; no join with the index table is needed."""
+    partitioning; no join with the index table is needed. Copies of a row get
+    the same result, so one entry of each is kept and repeated at the end."""
     ent = trend_entries(trend_rows(sales, None, upper), order, "drop")
     g = Window.partitionBy(*SERIES, "week")
     ent = ent.withColumn(
         "index", F.sum(F.col("w") * F.col("ratio")).over(g) / F.sum("w").over(g))
-    rows = expand_entries(ent, SERIES, "yearweek", "volume")
-    return rows.select("regionid", "product", "yearweek", "volume", "index",
-                       safe_ratio("volume", "index").alias("adjusted"))
+    first = F.when(F.col("m") > 2 * F.col("h"), F.col("interior")).otherwise(F.col("p") == F.col("s"))
+    cols = [*SERIES, "yearweek", "volume", "index"]
+    rows = spread_positions(ent.where(first), cols, F.lit(1), F.col("m"), cols[:4])
+    return rows.select(*cols, safe_ratio("volume", "index").alias("adjusted"))
 
 
 # --- level index --------------------------------------------------------------
