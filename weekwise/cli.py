@@ -57,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     p = job("volume-forecast", "seasonal forecast of each region and product for a year")
     p.add_argument("--year", type=int, default=2019)
 
+    p = job("new-listing-forecast", "weekly volume in the coming year of series listed only lately")
+    p.add_argument("--year", type=int, required=True, help="the year to forecast")
+
+    p = job("planning-history", "weekly sales with restatements applied and short gaps filled")
+    p.add_argument("--longest-gap", type=int, default=8, help="most weeks in a row that are filled")
+
     p = job("clean-sales", "cleaned weekly sales with product names")
     p.add_argument("--products", type=_products, default=["PRODUCT1", "PRODUCT2"])
 
@@ -66,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cutoff", default="201630")
     p.add_argument("--model", choices=["tree", "linear", "forest"], default="tree")
 
+    p = job("item-forecast", "predict the demand of each region and item from its own history")
+    p.add_argument("--first", default="201501", help="first week to learn from")
+    p.add_argument("--cutoff", default="201630", help="last week to learn from")
+    p.add_argument("--last", default="201652", help="last week to predict")
+
     p = job("train-demand", "fit the demand tree and save it, to be used by score-demand", out=False)
     p.add_argument("--model", required=True, help="folder for the new model")
     p.add_argument("--start", default="201501")
@@ -117,6 +128,14 @@ def run(argv: Sequence[str] | None = None) -> None:
         from weekwise.plans.outlook import seasonal_volume_forecast
 
         write_table(seasonal_volume_forecast(spark, args.tables, args.year), args.out)
+    elif args.job == "new-listing-forecast":
+        from weekwise.plans.outlook import new_listing_forecast
+
+        write_table(new_listing_forecast(spark, args.tables, args.year), args.out)
+    elif args.job == "planning-history":
+        from weekwise.plans.history import planning_history
+
+        write_table(planning_history(spark, args.tables, args.longest_gap), args.out)
     elif args.job == "clean-sales":
         from weekwise.plans.enrich import clean_weekly_sales
 
@@ -128,6 +147,10 @@ def run(argv: Sequence[str] | None = None) -> None:
         out = forecast_demand(read_table(spark, args.tables, "promo_weekly"), args.start, args.end,
                               args.cutoff, args.model)
         write_table(out, args.out)
+    elif args.job == "item-forecast":
+        from weekwise.plans.demand import series_demand_forecast
+
+        write_table(series_demand_forecast(spark, args.tables, args.first, args.cutoff, args.last), args.out)
     elif args.job in ("train-demand", "score-demand"):
         from weekwise.plans.forecast import score_demand, train_demand_tree
         from weekwise.sources.tables import read_table

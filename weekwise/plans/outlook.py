@@ -10,7 +10,14 @@ from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import regular_week, week_text, year_text
 from weekwise.operators.quality import dedupe_by_key
 from weekwise.operators.series import expand_entries
-from weekwise.plans.seasonality import ALL_TREND_ROWS_SQL, SERIES, trend_entries, trend_rows
+from weekwise.plans.seasonality import (
+    ALL_TREND_ROWS_SQL,
+    SERIES,
+    TREND_SEASONALITY_ALL_PRODUCTS_SQL,
+    trend_entries,
+    trend_profile,
+    trend_rows,
+)
 from weekwise.sources.tables import read_table
 
 #: Differences below this are rounding of sums of doubles.
@@ -109,6 +116,72 @@ FROM a GROUP BY product
 """
 
 
+# --- new listings -------------------------------------------------------------
+
+def forecast_new_listings(sales: DataFrame, year: int = 2019, upper: float = 700000,
+                          order: int = 17) -> DataFrame:
+    """Forecast weeks 01 to 52 of ``year`` for series still sold the year before that
+    have fewer than ``order`` rows, too few for a trend index of their own.
+
+    Their ``season`` is the product's mean index over the regions that have one, or
+    that of all products for a week in which it has none, or 1. ``level`` is the
+    series' volume over the season of the weeks it was sold in, so a product listed
+    just before its peak isn't taken for a strong seller. Products are compared
+    without blanks around them and in upper case.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    product = F.translate(F.trim("product"), letters, letters.upper())
+    rows = trend_rows(sales.withColumn("product", product), None, upper).where(year_text("yearweek") < str(year))
+    index = (trend_profile(trend_entries(rows, order)).groupBy("product", "week")
+             .agg(F.sum("avg_ratio").alias("total"), F.count("*").alias("n")))
+    of_product = index.select("product", "week", (F.col("total") / F.col("n")).alias("own"))
+    of_all = index.groupBy("week").agg((F.sum("total") / F.sum("n")).alias("common"))
+
+    recent = F.count_if(year_text("yearweek") == str(year - 1))
+    weekly = rows.groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
+        F.sum("volume").alias("volume"), F.count("*").alias("n"), recent.alias("recent"))
+    new = (weekly.groupBy(*SERIES)
+           .agg(F.sum("volume").alias("volume"), F.sum("n").alias("n"), F.sum("recent").alias("recent"),
+                F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("sold"))
+           .where((F.col("n") < order) & (F.col("recent") > 0)))
+    weeks = F.transform(F.sequence(F.lit(0), F.lit(52)), lambda w: F.lpad(w.cast("string"), 2, "0"))
+    sold = F.coalesce(F.try_element_at("sold", F.col("week")), F.lit(0))
+    level = safe_ratio(F.col("volume"), F.sum(sold * F.col("season")).over(Window.partitionBy(*SERIES)))
+    return (new.withColumn("week", F.explode(weeks))
+            .join(of_product, ["product", "week"], "left").join(of_all, "week", "left")
+            .withColumn("season", F.coalesce("own", "common", F.lit(1.0)))
+            .withColumn("level", level).where("week > '00'")
+            .select(*SERIES, F.concat(F.lit(str(year)), "week").alias("yearweek"), "level", "season",
+                    (F.col("level") * F.col("season")).alias("forecast")))
+
+
+def new_listing_forecast(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
+    """Weekly volume expected in the coming year of what was listed only lately."""
+    return forecast_new_listings(_sales(spark, tables_dir), year)
+
+
+NEW_LISTING_FORECAST_SQL = f"""
+WITH named AS (SELECT regionid, upper(trim(product)) AS product, yearweek, qty FROM weekly_volume
+               WHERE substr(yearweek, 1, 4) < '2019'),
+i AS ({TREND_SEASONALITY_ALL_PRODUCTS_SQL.replace("weekly_volume", "named")}),
+k AS (SELECT regionid, product, yearweek, substr(yearweek, 5, 2) AS week,
+             least(CAST(qty AS DOUBLE), 700000) AS volume
+      FROM named WHERE product IS NOT NULL AND qty IS NOT NULL AND regexp_full_match(yearweek, '[0-9]{{6}}')
+        AND CAST(substr(yearweek, 5, 2) AS INT) <= 52
+      WINDOW s AS (PARTITION BY regionid, product)
+      QUALIFY count(*) OVER s < 17 AND count(*) FILTER (yearweek LIKE '2018%') OVER s > 0),
+w AS (SELECT lpad(CAST(range AS VARCHAR), 2, '0') AS week FROM range(53)),
+season AS (
+  SELECT product, week, coalesce((SELECT avg(avg_ratio) FROM i WHERE i.product = p.product AND i.week = w.week),
+                                 (SELECT avg(avg_ratio) FROM i WHERE i.week = w.week), 1) AS season
+  FROM (SELECT DISTINCT product FROM k) p CROSS JOIN w),
+l AS (SELECT regionid, product, sum(volume) / NULLIF(sum(season), 0) AS level
+      FROM k JOIN season USING (product, week) GROUP BY ALL)
+SELECT regionid, product, '2019' || week AS yearweek, level, season, level * season AS forecast
+FROM l JOIN season USING (product) WHERE week > '00'
+"""
+
+
 # --- unusual weeks ------------------------------------------------------------
 
 def unusual_weeks(sales: DataFrame, spreads: float = 3, upper: float = 700000,
