@@ -313,6 +313,37 @@ def test_closest_licence():
         assert [x["licence"] for x in licences.scan(text, tuple(licences.TEMPLATES), 0.9)] == [name], text
 
 
+@pytest.mark.parametrize("notice,names", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+    ("Licensed under LGPL-3.0-or-later.", ["LGPL-3.0"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC", ["MIT", "Apache-2.0", "ISC"]),
+    ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR MIT", ["GPL-2.0", "MIT"]),
+    ("Released under the MIT License and more.", ["MIT"])])
+def test_notices(notice, names):
+    found = licences.scan(f"Some text.\n{notice}\nAnd more.", tuple(licences.TEMPLATES), 0.9)
+    assert [x["licence"] for x in found] == names
+
+
+def test_compression_chooses_what_is_compared(monkeypatch):
+    compared = []
+
+    class Matcher(licences.SequenceMatcher):
+        def __init__(self, *args, **kwargs):
+            compared.append(args)
+            super().__init__(*args, **kwargs)
+
+    def scan():
+        compared.clear()
+        return [licences.scan(text, templates, 0.9) for _, text in templates if len(text) > 100], len(compared)
+
+    monkeypatch.setattr(licences, "SequenceMatcher", Matcher)
+    templates = tuple(licences.TEMPLATES)
+    found, few = scan()
+    monkeypatch.setattr(licences, "CLOSE", 1 << 30)
+    assert scan()[0] == found and few < 0.6 * len(compared)
+
+
 def test_every_licence_line_of_documents(spark, data_dir):
     names = {"GNU General Public License, version 3": "GPL-3.0", "Apache License, Version 2.0": "Apache-2.0",
              "CC BY-NC 4.0": "CC-BY-NC-4.0", "MIT License": "MIT"}

@@ -4,15 +4,17 @@ Where a text speaks of a licence, each known wording that has most of its words
 nearby is laid over the text so that one of its own cues meets the one found.
 Neither line breaks nor what comes before matter then. Each is used as
 dictionary to compress the text around the cue: the more it shortens the result,
-the more wording they share. A comparison word by word confirms them in that
-order and gives the exact differences; the one with most words found wins.
+the more wording they share. A comparison word by word goes through them in that
+order until one is confirmed. Only those that shorten the text about as much are
+compared as well, as wordings may differ in a version number alone; the one with
+most words found wins. Licences joined to the one found by "or" or "and" follow.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import cache
@@ -41,7 +43,8 @@ NAMES = {
     **{f"{short}-{version}": [
         f"GNU {name} General Public License, version {number}", f"GNU {name} General Public License v{version}",
         f"GNU {name} General Public License v{number}", f"GNU {short} v{number}", f"GNU {short}v{number}",
-        f"{short} version {number}", f"{short} v{number}", f"{short}v{number}", f"{short}-{version}"]
+        f"{short} version {number}", f"{short} v{number}", f"{short}v{number}", f"{short}-{version}",
+        f"{short}-{version}-only", f"{short}-{version}-or-later"]
        for short, name, version in [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"),
                                     ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0")]
        for number in [version.removesuffix(".0")]},
@@ -68,7 +71,10 @@ TEMPLATES = [
       for verb in ("Released", "Licensed", "Distributed", "Available") for the in ("the ", "")],
     *[(licence, f"{verb} under the terms of the {name}.") for licence, names in NAMES.items() for name in names
       for verb in ("Released", "Licensed", "Distributed", "Available")],
-    *[(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES],
+    *[(licence, f"Licensed under a {name}.") for licence, names in NAMES.items() for name in names
+      if name.startswith("Creative Commons")],
+    *[(licence, f"SPDX-License-Identifier: {name}") for licence, names in NAMES.items() for name in names
+      if name.startswith(licence)],
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -105,6 +111,10 @@ TEMPLATES = [
 CUES = re.compile(r"license|permi(?:ssion|tted)|redistribut|unencumbered"
                   r"|(?:released|distributed|available)\s+under")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: A further licence in an expression such as "(MIT OR Apache-2.0) AND ISC".
+JOINED = re.compile(r"(?:\s+with\s+[\w.-]+)?[\s)]*\s(?:or|and)\s[\s(]*(\w+(?:[.-]\w+)*)")
+#: Templates whose compressed sizes differ by no more bytes are compared word by word.
+CLOSE = 16
 
 FOUND = ("array<struct<licence:string,start:int,end:int,similarity:double,"
          "missing:array<string>,added:array<string>>>")
@@ -126,9 +136,9 @@ def _starts(lower: str) -> array:
 
 
 @cache
-def _known(templates: tuple, similarity: float) -> tuple[dict, int]:
-    """Templates by words of which a text similar enough has at least one, and
-    how far from a cue the words of any template can be."""
+def _known(templates: tuple, similarity: float) -> tuple[dict, int, dict]:
+    """Templates by words of which a text similar enough has at least one, how far
+    from a cue the words of any template can be, and licences by their identifiers."""
     split = [(name, _lower(text), WORD.findall(_lower(text))) for name, text in templates]
     often = Counter(w for *_, words in split for w in set(words))
     by_word: dict[str, list] = {}
@@ -140,13 +150,14 @@ def _known(templates: tuple, similarity: float) -> tuple[dict, int]:
         for word in set(sorted(words, key=lambda w: (often[w], w))[:too_many]):
             by_word.setdefault(word, []).append((name, tuple(words), tuple(cues), data))
     longest = max((len(words) for *_, words in split), default=0)
-    return by_word, longest + longest // 10
+    ids = {words[-1]: name for name, _, words in split if words[0] == "spdx-license-identifier"}
+    return by_word, longest + longest // 10, ids
 
 
 def scan(text: str, templates: tuple, similarity: float) -> list[dict]:
     """All licences in one text, in order and apart from each other."""
     lower, found, done, starts = _lower(text), [], 0, None
-    by_word, reach = _known(templates, similarity)
+    by_word, reach, ids = _known(templates, similarity)
     for cue in CUES.finditer(lower):
         starts = starts or _starts(lower)
         at = bisect_right(starts, cue.start()) - 1
@@ -159,10 +170,12 @@ def scan(text: str, templates: tuple, similarity: float) -> list[dict]:
         likely = {id(t[-1]): t for w in distinct for t in by_word.get(w, ())
                   if sum(x in distinct for x in t[1]) / len(t[1]) >= similarity}
         block = lower[spots[0].start():spots[-1].end()].encode("utf-8", "replace")
-        ranked = sorted(likely.values(), key=lambda t: (
-            len(zstandard.ZstdCompressor(level=3, dict_data=t[-1]).compress(block)), t[:2]))
-        best = None
-        for name, words, cues, _ in ranked:
+        ranked = sorted((len(zstandard.ZstdCompressor(level=3, dict_data=t[-1]).compress(block)), *t[:3])
+                        for t in likely.values())
+        best, enough = None, float("inf")
+        for left, name, words, cues in ranked:
+            if left > enough:
+                break
             size = len(words)
             for place in cues:
                 first = max(0, at - place - size // 10)
@@ -174,6 +187,7 @@ def scan(text: str, templates: tuple, similarity: float) -> list[dict]:
                         and blocks[0].b <= at - first < blocks[-1].b + blocks[-1].size
                         and (best is None or (same, same / size) > best[0])):
                     best = (same, same / size), name, words, own, first, match, blocks
+                    enough = min(enough, left + CLOSE)
         if best:
             (_, share), name, words, own, offset, match, blocks = best
             first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
@@ -183,6 +197,10 @@ def scan(text: str, templates: tuple, similarity: float) -> list[dict]:
                 "licence": name, "start": spots[offset + first].start(), "end": spots[offset + last - 1].end(),
                 "similarity": share, "missing": [w for e in edits for w in words[e[1]:e[2]]],
                 "added": [w for e in edits for w in own[max(e[3], first):min(e[4], last)]]})
+            while (more := JOINED.match(lower, found[-1]["end"])) and more[1] in ids:
+                found.append({"licence": ids[more[1]], "start": more.start(1), "end": more.end(1), "similarity": 1.0,
+                              "missing": [], "added": []})
+                done = bisect_left(starts, more.end())
     return found
 
 
