@@ -61,3 +61,14 @@ def test_command_line_scores_with_a_saved_model(spark, data_dir, scratch):
     first, second = (spark.read.parquet(f"{scratch}/{out}") for out in ("first", "second"))
     assert first.count() == read_table(spark, odd, "promo_weekly").where("yearweek > '201652'").count() > 0
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+
+
+def test_command_line_writes_histories_and_forecasts(spark, data_dir, scratch):
+    small = os.path.join(data_dir, "sf0.001")
+    for job, options in {"planning-history": ["--longest-gap", "2"], "new-listing-forecast": ["--year", "2019"],
+                         "item-forecast": ["--cutoff", "201640"]}.items():
+        cli.run([job, "--tables", small, "--out", f"{scratch}/{job}", *options])
+    assert spark.read.parquet(f"{scratch}/planning-history").where("filled").count() > 0
+    assert spark.read.parquet(f"{scratch}/new-listing-forecast").where("yearweek NOT LIKE '2019%'").count() == 0
+    weeks = spark.read.parquet(f"{scratch}/item-forecast").selectExpr("min(yearweek)", "max(yearweek)").first()
+    assert "201640" < weeks[0] <= weeks[1] <= "201652"
