@@ -85,7 +85,9 @@ class KeyedTable:
         earlier result.
         """
         count, latest = self._latest(version)
-        hit = sorted(r[0] for r in changes.select(self._bucket(count)).distinct().collect())
+        # The first content fills all buckets, which saves computing it twice.
+        hit = (sorted(r[0] for r in changes.select(self._bucket(count)).distinct().collect()) if latest
+               else list(range(count)))
         if not hit:
             return
         merged = merge(self._read({b: latest[b] for b in hit if b in latest}), changes)
