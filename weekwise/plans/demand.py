@@ -8,6 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,10 +106,9 @@ class _System:
         self.rows, self.series = self.rows + int(rows), self.series + int(series)
         self.xx, self.xy, self.size = self.xx + xx, self.xy + xy, self.size + size
 
-    def add_series(self, weeks, xx: float, xy: float) -> None:
-        n, x, y = (np.array([w[name] for w in weeks], float) for name in ("n", "x", "y"))
+    def add_series(self, weeks: list[str], n, x, y, xx: float, xy: float) -> None:
         rows = n.sum()
-        self.add(self.places([w["yearweek"] for w in weeks]), np.diag(n) - np.outer(n, n) / rows,
+        self.add(self.places(weeks), np.diag(n) - np.outer(n, n) / rows,
                  x - n * x.sum() / rows, y - n * y.sum() / rows,
                  (rows, 1, xx - x.sum() ** 2 / rows, xy - x.sum() * y.sum() / rows, xx))
 
@@ -121,20 +122,27 @@ class _System:
         return 0.0 if abs(found) < NOISE else found
 
 
-def _sum_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One system for each run of series of the same product."""
-    def row(product, s: _System) -> pd.DataFrame:
-        return pd.DataFrame([[product, s.rows, s.series, list(s.at), s.matrix.ravel(), s.x, s.y, s.xx, s.xy, s.size]],
-                            columns=[field.split()[0] for field in SYSTEM.split(", ")])
+def _sum_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One system for each run of series of the same product. Weeks stay in Arrow
+    columns until their series is added, as objects they would take many times the memory."""
+    def row(product, s: _System) -> pa.RecordBatch:
+        values = [product, s.rows, s.series, list(s.at), s.matrix.ravel(), s.x, s.y, s.xx, s.xy, s.size]
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in values],
+                                          [field.split()[0] for field in SYSTEM.split(", ")])
 
     product, system = None, None
     for batch in batches:
-        for own, weeks, xx, xy in zip(batch["product"], batch["weeks"], batch["xx"], batch["xy"]):
+        weeks = batch["weeks"].flatten()
+        names = weeks.field("yearweek")
+        n, x, y = (weeks.field(c).to_numpy(zero_copy_only=False) for c in ("n", "x", "y"))
+        ends = np.cumsum(pc.list_value_length(batch["weeks"]).to_numpy()).tolist()
+        totals = (batch[c].to_pylist() for c in ("product", "xx", "xy"))
+        for start, end, own, xx, xy in zip([0, *ends], ends, *totals, strict=False):
             if system is None or own != product:
                 if system is not None:
                     yield row(product, system)
                 product, system = own, _System()
-            system.add_series(weeks, xx, xy)
+            system.add_series(names[start:end].to_pylist(), n[start:end], x[start:end], y[start:end], xx, xy)
     if system is not None:
         yield row(product, system)
 
@@ -171,7 +179,7 @@ def respond(promo: DataFrame) -> DataFrame:
         F.least(F.ceil(F.count("*") / PART_SERIES), F.lit(MOST_PARTS)).alias("parts"))
     spread = series.join(parts, "product").withColumn("part", F.pmod(F.xxhash64(*ITEM), "parts"))
     systems = (spread.repartition("product", "part").sortWithinPartitions("product", "part")
-               .select("product", "weeks", "xx", "xy").mapInPandas(_sum_series, SYSTEM))
+               .select("product", "weeks", "xx", "xy").mapInArrow(_sum_series, SYSTEM))
     return systems.groupBy("product").applyInPandas(
         _solve, "product string, n_rows bigint, n_series bigint, response double")
 
