@@ -6,28 +6,20 @@ then value. Rows equal in key, period and value are interchangeable copies.
 
 Scale design
 ------------
-A plain ``Window.partitionBy(series)`` buffers a whole series in one task.
-A series that holds a large share of all rows (for instance many copies of
-the same weekly rows) would then land on one executor. The operators here
+A plain ``Window.partitionBy(series)`` sorts all rows of a series in one task,
+also when most of them are copies of the same weekly rows. The operators here
 avoid that:
 
-1. Copies are collapsed first with ``groupBy(series, period, value).count()``.
-   Spark combines that count map-side before the shuffle, so a hot group of
-   copies costs one row per map task.
-2. The window then runs over *runs* (distinct period and value, with a copy
-   count ``m``), whose number per series is bounded by the number of
-   distinct weeks and values, not by the number of rows. Each run learns its
-   first position ``s`` and the series length ``n`` from running sums.
-3. A centred window of half-width ``h`` around any position only touches
-   runs at most ``h`` runs away, so each run collects its ``2h + 1``
-   neighbouring runs (a bounded frame) and evaluates window sums from them.
-4. Inside a run, positions farther than ``h`` from both run ends see only
-   copies of their own value: their moving average is that value. They are
-   carried as one weighted entry, and expanded to rows only when a per-row
-   result is asked for, chunked and spread over tasks.
-
-Everything stays in JVM-side expressions (window functions and
-higher-order array functions); no Python runs per row.
+1. Copies are collapsed first. Rows are shuffled by series and period for it, so
+   that no task holds more groups than its share, however large the splits of the
+   input are, and the weeks of a large series are spread.
+2. Around a position, a centred window of half-width ``h`` sees ``h`` rows to
+   each side. A run of more than ``2h`` copies is therefore as good as ``2h + 1``
+   rows, of which the middle one stands for all that see only copies of their own
+   value: it has a weight ``w``. Sliding frames over these rows are exact.
+3. Rows of weight above 1 are repeated only when a per-row result is asked for.
+
+Everything stays in JVM-side expressions; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -39,8 +31,8 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numeric import safe_ratio
 
-# Interior positions of one run are expanded in chunks of this many rows, so
-# no single array or task has to hold a very large run.
+# Copies are repeated in chunks of this many rows, so no single array has to hold
+# a very large run.
 EXPAND_CHUNK = 1 << 16
 
 
@@ -49,144 +41,19 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def compress_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``keys + order`` with its number of copies ``m``.
-    Spark counts copies map-side before the shuffle."""
-    return df.groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
+    """One row per distinct ``keys + order`` with its number of copies ``m``."""
+    return df.repartition(*keys, order[0]).groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
 
 
-def interior_rows(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                  order: int) -> DataFrame:
-    """The interior rows of runs with more than ``2h`` copies, one row each,
-    with ``ma`` equal to the run's value.
-
-    Such positions see only copies of their own value within ``h`` rows, and
-    a run that long always belongs to a series of at least ``order`` rows,
-    so neither positions nor series lengths are needed: the rows come
-    straight from the copy counts, without the series window. The chunks of
-    a large run are spread over tasks before they are expanded.
-    """
-    h = order // 2
-    runs = compress_runs(df, keys, [period, value]).where(F.col("m") > 2 * h)
-    count = F.col("m") - 2 * h
-    chunked = runs.select(*keys, period, value, count.alias("__count"),
-                          F.explode(F.sequence(F.lit(0), F.floor((count - 1) / EXPAND_CHUNK)
-                                               .cast("int"))).alias("__chunk"))
-    chunked = chunked.repartition(*keys, period, value, "__chunk")
-    size = F.least(F.lit(EXPAND_CHUNK), F.col("__count") - F.col("__chunk") * EXPAND_CHUNK)
-    rows = chunked.select(*keys, period, value,
-                          F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("__i"))
-    return rows.drop("__i").withColumn("ma", F.col(value).cast("double"))
-
-
-def _run_starts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Copy counts with each run's first 1-based position ``s`` (one running
-    sum over the runs of a series)."""
-    ordered = Window.partitionBy(*keys).orderBy(*_cols(order))
-    runs = compress_runs(df, keys, order)
-    return runs.withColumn("s", F.coalesce(
-        F.sum("m").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.lit(1))
-
-
-def spread_positions(runs: DataFrame, cols: Sequence[str], first: Column, last: Column,
-                      shuffle_keys: Sequence[str]) -> DataFrame:
-    """One row per position ``first..last`` of each run (column ``p``),
-    expanded in chunks of ``EXPAND_CHUNK``; the chunk descriptors are
-    hash-spread over tasks first, so a run with very many copies is
-    expanded by many tasks."""
-    chunked = runs.select(*cols, first.alias("__a"), last.alias("__b")).select(
-        *cols, "__a", "__b",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("__b") - F.col("__a")) / EXPAND_CHUNK)
-                             .cast("int"))).alias("__chunk"))
-    chunked = chunked.repartition(*shuffle_keys, "__chunk")
-    lo = F.col("__a") + F.col("__chunk") * EXPAND_CHUNK
-    hi = F.least(F.col("__b"), lo + EXPAND_CHUNK - 1)
-    return chunked.select(*cols, F.explode(F.sequence(lo, hi)).alias("p"))
-
-
-def interior_positions(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                       order: int) -> DataFrame:
-    """Like ``interior_rows`` but with each row's position ``p``: only a
-    running sum over the runs is needed for it, not the moving-average
-    frames."""
-    h = order // 2
-    runs = _run_starts(df, keys, [period, value]).where(F.col("m") > 2 * h)
-    rows = spread_positions(runs, [*keys, period, value], F.col("s") + h,
-                             F.col("s") + F.col("m") - h - 1, [*keys, period, value])
-    return rows.withColumn("ma", F.col(value).cast("double"))
-
-
-def position_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  value: str, reach: int = 0) -> DataFrame:
-    """Collapse copies into runs and number their positions.
-
-    Returns one row per distinct ``keys + order`` with ``m`` (copies),
-    ``s`` (first 1-based position of the run in its series), ``n`` (series
-    length in rows) and, when ``reach > 0``, ``nb``: the runs at most
-    ``reach`` runs before or after, as ``struct(s, m, x)``. ``value`` must
-    be one of ``order`` (the series is ordered by it last).
-    """
-    if value not in order:
-        raise ValueError("the value column must be one of the order columns")
-    runs = compress_runs(df, keys, order)
-    by_series = Window.partitionBy(*keys)
-    ordered = by_series.orderBy(*_cols(order))
-    runs = runs.withColumn(
-        "s",
-        F.coalesce(F.sum("m").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)) + F.lit(1),
-    ).withColumn("n", F.sum("m").over(by_series))
-    if reach > 0:
-        runs = runs.withColumn(
-            "nb",
-            F.collect_list(F.struct(F.col("s"), F.col("m"), F.col(value).cast("double").alias("x")))
-            .over(ordered.rowsBetween(-reach, reach)),
-        )
-    return runs
-
-
-def _window_sum(nb: Column, lo: Column, hi: Column) -> Column:
-    """Sum of the values at positions ``lo..hi`` from the neighbour runs."""
-    return F.aggregate(
-        nb,
-        F.lit(0.0),
-        lambda acc, r: acc + r["x"] * F.greatest(
-            F.lit(0), F.least(hi, r["s"] + r["m"] - 1) - F.greatest(lo, r["s"]) + 1
-        ).cast("double"),
-    )
-
-
-def _lit(v: int | Column) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
-
-
-def edge_entries(h: int | Column) -> Column:
-    """Positions of a run that need their neighbours, plus one weighted entry
-    for the interior positions (weight 0 when the run has none)."""
-    s, m, h = F.col("s"), F.col("m"), _lit(h)
-    pos = F.when(m <= h * 2, F.sequence(s, s + m - 1)).otherwise(
-        F.concat(F.sequence(s, s + h - 1), F.sequence(s + m - h, s + m - 1))
-    )
-    edges = F.transform(pos, lambda p: F.struct(p.alias("p"), F.lit(1).cast("long").alias("w"),
-                                                F.lit(False).alias("interior")))
-    inner = F.struct((s + h).alias("p"), F.greatest(m - h * 2, F.lit(0)).cast("long").alias("w"),
-                     F.lit(True).alias("interior"))
-    return F.concat(edges, F.array(inner))
-
-
-def _ma_expr(order: int, edges: str, p: Column, n: Column, nb: Column) -> Column:
-    """Moving average at position ``p`` from the neighbour runs ``nb``."""
-    h = order // 2
-    full = (p - h >= 1) & (p + h <= n)
-    if order % 2:
-        centred = _window_sum(nb, p - h, p + h) / F.lit(float(order))
-    else:
-        centred = (_window_sum(nb, p - h, p + h - 1) + _window_sum(nb, p - h + 1, p + h)) / (
-            F.lit(2.0 * order))
-    if edges == "null":
-        return F.when(full, centred)
-    lo, hi = F.greatest(F.lit(1), p - h), F.least(n, p + h)
-    shrink = _window_sum(nb, lo, hi) / (hi - lo + 1).cast("double")
-    return F.when(full, centred).otherwise(shrink)
+def repeat_rows(df: DataFrame, times: str, number: str) -> DataFrame:
+    """Repeat each row as often as ``times`` says, in place of which comes ``number``,
+    counted from 0."""
+    n = F.col(times).cast("long")
+    chunks = df.withColumn("__chunk", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((n - 1) / EXPAND_CHUNK).cast("long"))))
+    first = F.col("__chunk") * EXPAND_CHUNK
+    return (chunks.withColumn(number, F.explode(F.sequence(first, F.least(n, first + EXPAND_CHUNK) - 1)))
+            .drop(times, "__chunk"))
 
 
 def _check_order(order: int) -> None:
@@ -209,93 +76,38 @@ def _short_filter(order: int, on_short: str) -> Column:
 
 
 def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                           order: int = 17, edges: str = "shrink", on_short: str = "drop",
-                           interior: bool = True) -> DataFrame:
+                           order: int = 17, edges: str = "shrink", on_short: str = "drop") -> DataFrame:
     """Weighted moving-average entries: the compact form of a per-row result.
 
-    One row per edge position (``w = 1``) and one per run for its interior
-    positions (``w`` = their number, ``ma`` = the run's value). Columns:
-    ``keys, period, value, s, m, n, h, p, w, interior, ma``. Aggregates over
-    rows are ``sum(w * f) / sum(w)`` over these entries.
-
-    Runs whose neighbourhood holds no copies (the usual case) take their
-    moving average from native sliding-frame sums over runs. Only runs
-    within reach of a run with copies collect their neighbours into an
-    array and evaluate the position arithmetic on it.
-
-    ``interior=False`` leaves out the interior entries (see
-    ``interior_rows``). ``weekwise.operators.averages`` takes orders from a column.
+    Columns: ``keys, period, value, p, w, ma``. An entry stands for the ``w`` rows
+    from position ``p`` on, all with the same average; ``w`` is 1 except inside long
+    runs of copies. Aggregates over rows are ``sum(w * f) / sum(w)`` over these entries.
+    ``weekwise.operators.averages`` takes orders from a column.
     """
     _check_order(order)
     if edges not in ("null", "shrink"):
         raise ValueError("edges must be 'null' or 'shrink'")
     h = order // 2
-    runs = position_runs(df, keys, [period, value], value)
-    ordered = Window.partitionBy(*keys).orderBy(*_cols([period, value]))
-    x = F.col(value).cast("double")
-
-    def frame(lo: int, hi: int) -> Window:
-        return ordered.rowsBetween(lo, hi)
-
-    # Native frames: exact when no run within the frame has copies.
-    runs = (runs.withColumn("__mx", F.max("m").over(frame(-h, h)))
-            .withColumn("__mx2", F.max("m").over(frame(-2 * h, 2 * h)))
-            .withColumn("__sum", F.sum(x).over(frame(-h, h)))
-            .withColumn("__cnt", F.count(F.lit(1)).over(frame(-h, h))))
-    if order % 2 == 0:
-        runs = runs.withColumn("__suml", F.sum(x).over(frame(-h, h - 1))).withColumn(
-            "__sumr", F.sum(x).over(frame(-h + 1, h)))
-    nb_item = F.when(F.col("__mx2") > 1, F.struct(F.col("s"), F.col("m"), x.alias("x")))
-    runs = runs.withColumn("nb", F.collect_list(nb_item).over(frame(-h, h)))
-    runs = runs.where(_short_filter(order, on_short)).withColumn("h", F.lit(h))
-
-    p = F.col("e.p")
-    n = F.col("n")
-    full = (p - h >= 1) & (p + h <= n)
-    if order % 2:
-        centred = F.col("__sum") / F.lit(float(order))
-    else:
-        centred = (F.col("__suml") + F.col("__sumr")) / F.lit(2.0 * order)
-    simple_ma = F.when(full, centred)
+    m, k, w, x = F.col("m"), F.col("__k"), F.col("w"), F.col(value).cast("double")
+    rows = (compress_runs(df, keys, [period, value])
+            .withColumn("__k", F.explode(F.sequence(F.lit(1), F.least(m, F.lit(2 * h + 1)).cast("int"))))
+            .withColumn("w", F.when((m > 2 * h) & (k == h + 1), m - 2 * h).otherwise(F.lit(1).cast("long"))))
+
+    ordered = Window.partitionBy(*keys).orderBy(*_cols([period, value]), "__k")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    rows = rows.withColumns({"p": F.sum("w").over(ordered.rowsBetween(start, 0)) - w + 1,
+                             "n": F.sum("w").over(ordered.rowsBetween(start, end))}
+                            | ({"__sum": F.sum(x).over(ordered.rowsBetween(-h, h))}
+                               if order % 2 or edges == "shrink" else {})
+                            | ({"__inner": F.sum(x).over(ordered.rowsBetween(1 - h, h - 1)),
+                                "__ends": F.lag(x, h).over(ordered) + F.lead(x, h).over(ordered)}
+                               if order % 2 == 0 else {}))
+    p, n = F.col("p"), F.col("n")
+    total = F.col("__sum") if order % 2 else F.col("__inner") + F.col("__ends") / 2
+    ma = F.when(w > 1, x).when((p > h) & (p + h <= n), total / F.lit(float(order)))
     if edges == "shrink":
-        simple_ma = simple_ma.otherwise(F.col("__sum") / F.col("__cnt").cast("double"))
-    complex_ma = _ma_expr(order, edges, p, n, F.col("nb"))
-    simple = F.col("__mx") <= 1
-    one = F.array(F.struct(F.col("s").alias("p"), F.lit(1).cast("long").alias("w"),
-                           F.lit(False).alias("interior")))
-    ent = runs.select("*", F.explode(F.when(simple, one).otherwise(edge_entries(h)))
-                      .alias("e")).where(F.col("e.w") > 0)
-    if not interior:
-        ent = ent.where(~F.col("e.interior"))
-    ma = (F.when(F.col("e.interior"), x)
-          .when(simple, simple_ma)
-          .otherwise(complex_ma))
-    return ent.select(*keys, period, value, "s", "m", "n", "h", p.alias("p"),
-                      F.col("e.w").alias("w"), F.col("e.interior").alias("interior"),
-                      ma.alias("ma"))
-
-
-def expand_entries(entries: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
-    """Turn weighted entries into one row per position (column ``p``).
-
-    Interior entries are expanded in chunks of ``EXPAND_CHUNK`` positions;
-    the chunks are hash-spread over tasks first, so a run with a very large
-    number of copies is written by many tasks. Edge entries are already one
-    row per position and are not shuffled again.
-    """
-    cols = [c for c in entries.columns if c not in ("p", "w", "interior")]
-    edge_rows = entries.where(~F.col("interior")).select(*cols, "p")
-    inner = entries.where(F.col("interior"))
-    a = F.col("p")
-    b = F.col("s") + F.col("m") - F.col("h") - 1
-    chunked = inner.select(*cols, a.alias("a"), b.alias("b"),
-                           F.explode(F.sequence(F.lit(0), F.floor((b - a) / EXPAND_CHUNK)
-                                                .cast("int"))).alias("chunk"))
-    chunked = chunked.repartition(*keys, period, value, "chunk")
-    lo = F.col("a") + F.col("chunk") * EXPAND_CHUNK
-    hi = F.least(F.col("b"), lo + EXPAND_CHUNK - 1)
-    inner_rows = chunked.select(*cols, F.explode(F.sequence(lo, hi)).alias("p"))
-    return edge_rows.unionByName(inner_rows)
+        ma = ma.otherwise(F.col("__sum") / (F.least(n, p + h) - F.greatest(F.lit(1), p - h) + 1).cast("double"))
+    return rows.where(_short_filter(order, on_short)).select(*keys, period, value, "p", "w", ma.alias("ma"))
 
 
 def moving_average(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
@@ -313,13 +125,9 @@ def moving_average(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
     ``on_short``: ``"keep"`` series shorter than ``order`` (their ``ma`` is
     null or shrunk), ``"drop"`` them, or ``"error"`` to fail the job.
     """
-    _check_order(order)
-    edge = moving_average_entries(df, keys, period, value, order, edges, on_short,
-                                  interior=False).select(*keys, period, value, "p", "ma")
-    inner = interior_positions(df, keys, period, value, order).select(*keys, period, value, "p", "ma")
-    rows = edge.unionByName(inner)
-    return rows.select(*keys, period, F.col(value), F.col("p").cast("int").alias("pos"),
-                       F.col("ma").cast("double").alias("ma"))
+    entries = moving_average_entries(df, keys, period, value, order, edges, on_short)
+    return repeat_rows(entries, "w", "__i").select(
+        *keys, period, value, (F.col("p") + F.col("__i")).cast("int").alias("pos"), "ma")
 
 
 def with_position(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
@@ -328,11 +136,12 @@ def with_position(df: DataFrame, keys: Sequence[str] = ("regionid", "product"),
     (nulls first). Returns ``keys, period, value, pos`` per input row.
 
     Copies are counted first; each run of copies learns its first position
-    from one running sum and is expanded back to rows in spread chunks."""
-    runs = _run_starts(df, keys, [period, value])
-    cols = [*keys, period, value]
-    rows = spread_positions(runs, cols, F.col("s"), F.col("s") + F.col("m") - 1, cols)
-    return rows.select(*cols, (F.col("p") - 1 + start).cast("int").alias("pos"))
+    from one running sum and is then repeated."""
+    ordered = Window.partitionBy(*keys).orderBy(*_cols([period, value]))
+    upto = F.sum("m").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    runs = compress_runs(df, keys, [period, value]).withColumn("__first", upto - F.col("m"))
+    return repeat_rows(runs, "m", "__i").select(
+        *keys, period, value, (F.col("__first") + F.col("__i") + start).cast("int").alias("pos"))
 
 
 def trend_ratio(value: str | Column, trend: str | Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import regular_week, week_text, year_text
 from weekwise.operators.quality import dedupe_by_key
-from weekwise.operators.series import expand_entries
+from weekwise.operators.series import repeat_rows
 from weekwise.plans.seasonality import (
     ALL_TREND_ROWS_SQL,
     SERIES,
@@ -204,7 +204,7 @@ def unusual_weeks(sales: DataFrame, spreads: float = 3, upper: float = 700000,
               .withColumn("_off", F.col("residual") - total(F.col("residual"), series) / rows)
               .withColumn("spread", F.sqrt(F.try_divide(total(F.col("_off") * F.col("_off"), series), rows - 1)))
               .where(F.abs("residual") > spreads * F.col("spread")))
-    return expand_entries(judged, SERIES, "yearweek", "volume").select(
+    return repeat_rows(judged, "w", "_copy").select(
         *SERIES, "yearweek", "volume", "expected", "residual", "spread")
 
 

@@ -9,9 +9,9 @@ each week of the year, per region":
   mean and averages the ratios by week of year, rounded for reporting.
 
 Both group by region, product and week of year. The trend index runs on the
-compressed-run moving average in ``weekwise.operators.series``: one
-map-side-combined aggregate, one window over runs, and a final aggregate
-that reuses the window's partitioning.
+moving average in ``weekwise.operators.series``: one aggregate that collapses
+copies, one window over each series, and a final aggregate that reuses the
+window's partitioning.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ from weekwise.functions.numeric import capped, mean_ties_up, round_half_away, sa
 from weekwise.functions.periods import regular_week, week_text
 from weekwise.operators.filters import keep_products, keep_scope, usable_rows
 from weekwise.operators.series import (
-    interior_rows,
     moving_average_entries,
-    spread_positions,
+    repeat_rows,
     trend_ratio,
     with_level_ratio,
 )
@@ -61,12 +60,11 @@ def rated(df: DataFrame) -> DataFrame:
         "week", week_text("yearweek"))
 
 
-def trend_entries(rows: DataFrame, order: int = 17, on_short: str = "drop",
-                  interior: bool = True) -> DataFrame:
+def trend_entries(rows: DataFrame, order: int = 17, on_short: str = "drop") -> DataFrame:
     """Weighted per-position entries with ``ma`` (shrinking at the series
     ends), ``ratio`` to the trend and the two-character ``week``."""
     return rated(moving_average_entries(rows, SERIES, "yearweek", "volume", order=order,
-                                         edges="shrink", on_short=on_short, interior=interior))
+                                         edges="shrink", on_short=on_short))
 
 
 def _weighted_mean(col: str) -> Column:
@@ -96,27 +94,21 @@ def trend_detail_rows(sales: DataFrame, products: Sequence[str] | None = DEFAULT
                       on_short: str = "drop") -> DataFrame:
     """One row per kept sales row: ``regionid, product, yearweek, week,
     volume, ma, ratio``."""
-    rows = trend_rows(sales, products, upper)
-    cols = ["regionid", "product", "yearweek", "week", "volume", "ma", "ratio"]
-    edges = trend_entries(rows, order, on_short, interior=False).select(*cols)
-    inner = rated(interior_rows(rows, SERIES, "yearweek", "volume", order)).select(*cols)
-    return edges.unionByName(inner)
+    entries = trend_entries(trend_rows(sales, products, upper), order, on_short)
+    return repeat_rows(entries, "w", "_copy").select(*SERIES, "yearweek", "week", "volume", "ma", "ratio")
 
 
 def deseasonalize(sales: DataFrame, upper: float = 700000, order: int = 17) -> DataFrame:
     """Each kept row's volume divided by its region, product and week-of-year
     trend index (all products). The index is attached with a window over
     the entries of one series and week, which reuses the series
-    partitioning; no join with the index table is needed. Copies of a row get
-    the same result, so one entry of each is kept and repeated at the end."""
+    partitioning; no join with the index table is needed."""
     ent = trend_entries(trend_rows(sales, None, upper), order, "drop")
     g = Window.partitionBy(*SERIES, "week")
     ent = ent.withColumn(
         "index", F.sum(F.col("w") * F.col("ratio")).over(g) / F.sum("w").over(g))
-    first = F.when(F.col("m") > 2 * F.col("h"), F.col("interior")).otherwise(F.col("p") == F.col("s"))
-    cols = [*SERIES, "yearweek", "volume", "index"]
-    rows = spread_positions(ent.where(first), cols, F.lit(1), F.col("m"), cols[:4])
-    return rows.select(*cols, safe_ratio("volume", "index").alias("adjusted"))
+    return repeat_rows(ent, "w", "_copy").select(
+        *SERIES, "yearweek", "volume", "index", safe_ratio("volume", "index").alias("adjusted"))
 
 
 # --- level index --------------------------------------------------------------
