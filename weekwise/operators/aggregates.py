@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from weekwise.functions.numeric import mean_ties_up, round_half_away, safe_ratio
 from weekwise.functions.periods import week_text
+from weekwise.operators.series import compress_runs
 
 
 def series_keys(df: DataFrame, keys: Sequence[str] = ("regionid", "product")) -> DataFrame:
@@ -62,21 +63,18 @@ def nest_series(df: DataFrame, keys: Sequence[str], order: str, value: str,
     ``struct(order, value)`` (sorted by ``order`` then ``value``, nulls
     first), with ``n_rows``.
 
-    Copies are counted map-side first and the list is built from distinct
-    entries, each repeated by its count only when the record is assembled,
-    so the shuffle carries one row per distinct entry. The result row of a
-    series still holds the whole series, as asked.
+    Copies are counted first and the list is built from distinct entries, each
+    repeated by its count only when the record is assembled. The result row of
+    a series still holds the whole series, as asked.
     """
-    v = F.col(value).cast("double")
-    counted = df.groupBy(*keys, F.col(order).alias("__o"), v.alias("__v")).agg(
-        F.count(F.lit(1)).alias("__c"))
-    grouped = counted.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("__o", "__v", "__c"))).alias("__runs"),
-        F.sum("__c").alias("n_rows"))
+    rows = df.select(*keys, F.col(order).alias("__o"), F.col(value).cast("double").alias("__v"))
+    grouped = compress_runs(rows, keys, ["__o", "__v"]).repartition(*keys).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("__o", "__v", "m"))).alias("__runs"),
+        F.sum("m").alias("n_rows"))
 
     def item(r: Column) -> Column:
         return F.array_repeat(F.struct(r["__o"].alias(order), r["__v"].alias(value)),
-                              r["__c"].cast("int"))
+                              r["m"].cast("int"))
 
     return grouped.select(*keys, F.flatten(F.transform("__runs", item)).alias(out),
                           F.col("n_rows").cast("long").alias("n_rows"))
