@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.periods import feed_period_parts
@@ -199,12 +199,18 @@ def feed_product_week_totals(spark: SparkSession, tables_dir: str,
 def restate(fact: DataFrame, latest: DataFrame) -> DataFrame:
     """Apply the latest restatements to the sales fact: fact rows of a
     restated key are replaced by one row with the feed's quantity, new keys
-    are added, all other fact rows stay as they are."""
-    keys = latest.select(*KEY)
-    kept = fact.join(keys, list(KEY), "left_anti").select(
-        *KEY, F.col("qty").cast("double").alias("qty"), F.lit("fact").alias("origin"))
-    fed = latest.select(*KEY, F.col("qty").cast("double").alias("qty"), F.lit("feed").alias("origin"))
-    return kept.unionByName(fed)
+    are added, all other fact rows stay as they are.
+
+    The rows of a region and product meet in one task, so that what follows for
+    each series needs no other shuffle."""
+    qty = F.col("qty").cast("double").alias("qty")
+    rows = (fact.select(*KEY, qty, F.lit("fact").alias("origin"))
+            .unionByName(latest.select(*KEY, qty, F.lit("feed").alias("origin"))))
+    fed = F.col("origin") == "feed"
+    restated = F.max(fed).over(Window.partitionBy(*KEY))
+    unknown = F.col("regionid").isNull() | F.col("product").isNull() | F.col("yearweek").isNull()
+    return (rows.repartition("regionid", "product").withColumn("_restated", restated)
+            .where(fed | unknown | ~F.col("_restated")).drop("_restated"))
 
 
 # --- daily load monitoring ----------------------------------------------------
