@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import regular_week, week_text, year_text
 from weekwise.operators.quality import dedupe_by_key
-from weekwise.operators.series import repeat_rows
+from weekwise.operators.series import compress_runs, repeat_rows
 from weekwise.plans.seasonality import (
     ALL_TREND_ROWS_SQL,
     SERIES,
@@ -36,11 +36,10 @@ def forecast_volume(sales: DataFrame, year: int = 2019, upper: float = 700000) -
     ``level`` is the series' mean volume in the year before, ``index`` how far
     the week of year is above or below the series' mean over all earlier years
     (1 for a week never sold, or a mean of 0), and ``forecast`` their product.
-    Rows are summed per series and week of year before they are shuffled, so
-    a series reaches a task as 53 rows at most.
+    Rows are shuffled once, by series; a task keeps 53 sums of each at most.
     """
     recent = F.when(year_text("yearweek") == str(year - 1), F.col("volume"))
-    weekly = (trend_rows(sales, None, upper).where(year_text("yearweek") < str(year))
+    weekly = (trend_rows(sales, None, upper).where(year_text("yearweek") < str(year)).repartition(*SERIES)
               .groupBy(*SERIES, week_text("yearweek").alias("week"))
               .agg(F.sum("volume").alias("total"), F.count("volume").alias("n"),
                    F.sum(recent).alias("recent"), F.count(recent).alias("n_recent")))
@@ -87,9 +86,9 @@ def forecast_errors(sales: DataFrame, year: int = 2018, upper: float = 700000) -
     """Errors per product of the forecast of ``year``, which only earlier rows
     shape, against that year's sales; ``flat_*`` are those of the level alone.
     Repeated rows count each time but are collapsed before the join."""
-    actual = (sales.where((year_text("yearweek") == str(year)) & F.col("qty").isNotNull())
-              .groupBy(*SERIES, "yearweek", capped(F.col("qty").cast("double"), upper).alias("actual"))
-              .agg(F.count("*").alias("n")))
+    rows = sales.where((year_text("yearweek") == str(year)) & F.col("qty").isNotNull()).select(
+        *SERIES, "yearweek", capped(F.col("qty").cast("double"), upper).alias("actual"))
+    actual = compress_runs(rows, SERIES, ["yearweek", "actual"]).withColumnRenamed("m", "n")
     pairs = actual.join(forecast_volume(sales, year, upper), [*SERIES, "yearweek"])
 
     def mean(error):
@@ -138,7 +137,7 @@ def forecast_new_listings(sales: DataFrame, year: int = 2019, upper: float = 700
     of_all = index.groupBy("week").agg((F.sum("total") / F.sum("n")).alias("common"))
 
     recent = F.count_if(year_text("yearweek") == str(year - 1))
-    weekly = rows.groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
+    weekly = rows.repartition(*SERIES).groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
         F.sum("volume").alias("volume"), F.count("*").alias("n"), recent.alias("recent"))
     new = (weekly.groupBy(*SERIES)
            .agg(F.sum("volume").alias("volume"), F.sum("n").alias("n"), F.sum("recent").alias("recent"),
