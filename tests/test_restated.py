@@ -87,3 +87,17 @@ def test_keyed_table(spark, scratch):
     assert [tuple(r) for r in again.rows_like(rows("c")).collect()] == [("c", 6)]
     again.update(10, rows("abcdefghijklm"), lambda old, new: old.where("k = 'b'"))
     assert [tuple(r) for r in again.rows().collect()] == [("b", 6)]
+
+
+def test_first_content_is_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = KeyedTable(spark, f"{scratch}/table", "k bigint", ("k",), 4)
+    table.update(0, spark.range(10).toDF("k").mapInArrow(count, "k bigint"), lambda _, new: new)
+    assert sorted(r["k"] for r in table.rows().collect()) == list(range(10))
+    assert computed.value == 10
