@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from weekwise.plans import enrich, seasonality
+from weekwise.plans import demand, enrich, history, outlook, params, seasonality, series
+from weekwise.sources.tables import read_table
+from weekwise.streaming.feed import batch_winners, resolve_latest, restate
 
 
 def plan_text(df) -> str:
@@ -37,7 +39,7 @@ def test_trend_index_plan(spark, tables, no_adaptive):
     text = plan_text(seasonality.trend_seasonality(spark, tables))
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "PushedFilters: [In(product, [PRODUCT1,PRODUCT2])" in text or "In(product" in text
-    # One map-side-combined shuffle to collapse copies, one to gather series;
+    # One shuffle to collapse copies, one to gather series;
     # the final aggregate reuses the series partitioning.
     assert exchanges(text) == 2
 
@@ -54,3 +56,49 @@ def test_scan_reads_only_needed_columns(spark, tables, no_adaptive):
     df = enrich.regions_missing_master(spark, tables)
     text = plan_text(df)
     assert "ReadSchema: struct<regionid:string,qty:decimal(38,10)>" in text
+
+
+def steps(text: str) -> list[str]:
+    """The operators of a formatted plan, inputs first."""
+    return [line.split()[1] for line in text.splitlines() if line.startswith("(") and ") " in line]
+
+
+@pytest.mark.parametrize("query", [
+    seasonality.seasonal_peak_weeks, seasonality.deseasonalized_volume, outlook.unusual_sales_weeks,
+    series.centred_moving_average, series.even_moving_average, series.series_position, series.nest_series])
+def test_memory_does_not_follow_the_splits_of_the_input(spark, tables, no_adaptive, query):
+    found = steps(plan_text(query(spark, tables)))
+    # A hash table over a whole split of the sales would grow with the split.
+    assert found.index("Exchange") < found.index("HashAggregate")
+    assert found.count("Exchange") == 2 and found.count("Union") == 0
+
+
+def test_volume_forecast_shuffles_sales_once(spark, tables, no_adaptive):
+    found = steps(plan_text(outlook.seasonal_volume_forecast(spark, tables)))
+    assert found.index("Exchange") < next(i for i, s in enumerate(found) if "Aggregate" in s)
+    assert found.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [outlook.seasonal_forecast_accuracy, outlook.new_listing_forecast])
+def test_sales_are_shuffled_before_they_are_summed(spark, tables, no_adaptive, query):
+    found = steps(plan_text(query(spark, tables)))
+    assert found.index("Exchange") < next(i for i, s in enumerate(found) if "Aggregate" in s)
+
+
+def test_orders_do_not_multiply_sorted_rows(spark, tables, no_adaptive):
+    sales = read_table(spark, tables, "weekly_volume")
+    settings = read_table(spark, tables, "season_params")
+    assert "Window" not in steps(plan_text(params.seasonality_by_params(sales, settings)))
+    assert steps(plan_text(params.order_errors(sales))).count("Window") == 2  # both over the errors of a product
+
+
+def test_history_of_a_series_is_shuffled_once(spark, tables, no_adaptive):
+    sales = read_table(spark, tables, "weekly_volume")
+    latest = resolve_latest(batch_winners(sales.selectExpr(
+        "*", "timestamp'2019-01-01' AS loaded_at", "1L AS feed_id").limit(0)))
+    alone = steps(plan_text(latest)).count("Exchange")
+    assert steps(plan_text(history.fill_gaps(history.known_weeks(restate(sales, latest))))).count("Exchange") == alone + 1
+
+
+def test_discounts_reach_python_as_columns(spark, tables, no_adaptive):
+    assert "MapInPandas" not in steps(plan_text(demand.discount_response(spark, tables)))
