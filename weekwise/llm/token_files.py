@@ -38,7 +38,7 @@ COUNTS = np.array([1] + [n for n, _ in PACKINGS] + [0])
 MARK_WORDS = 1024
 #: Bytes of text, and different words remembered, at a time.
 CHUNK = 1 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 #: Punctuation between a letter and white space.
 WORD_END = r"([A-Za-z])([!-/:-@\[-`{-~]+)(\s|$)"
 
@@ -125,7 +125,7 @@ class _Words:
     def is_letters(word: str) -> bool:
         """Whether the word still has only letters as tokenizers see it: composed
         and in lower case, some letters are a letter and a mark."""
-        return word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+        return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
     def encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words as one text, and how many there are up to each
@@ -176,7 +176,8 @@ def token_ids(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nda
     n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = split.flatten().dictionary_encode()
     words = _words(tokenizer_file)
-    rows = words.look_up([w.lower() if w.isascii() and "<|" not in w else w for w in coded.dictionary.to_pylist()])
+    different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+    rows = words.look_up([w.lower() if w.isascii() and "<|" not in w else w for w in different])
     lengths, ids = np.append(words.lengths, 1), np.append(words.ids, np.uint32(end_id))
     at = np.insert(rows[coded.indices.to_numpy()], np.cumsum(n_words), len(lengths) - 1)
     taken = lengths[at]
