@@ -12,7 +12,7 @@ from weekwise.functions import (
     round_ties_up,
     series_key,
 )
-from weekwise.functions.keys import key_product, key_region
+from weekwise.functions.keys import ascii_upper, key_product, key_region
 from weekwise.operators import columns as C
 from weekwise.operators import filters as FL
 from weekwise.operators import joins as J
@@ -179,3 +179,8 @@ def test_nest_series_on_odd_rows(spark, data_dir):
         assert r["n_rows"] == len(weeks) == counts[key]
         order = [(yw, float("-inf") if q is None else q) for yw, q in weeks]
         assert order == sorted(order)
+
+
+def test_ascii_upper_leaves_other_letters(spark):
+    df = one_col(spark, ["Product1", "straße é", "", None])
+    assert [r[0] for r in df.select(ascii_upper("v")).collect()] == ["PRODUCT1", "STRAßE é", "", None]

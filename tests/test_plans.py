@@ -84,6 +84,16 @@ def test_sales_are_shuffled_before_they_are_summed(spark, tables, no_adaptive, q
     assert found.index("Exchange") < next(i for i, s in enumerate(found) if "Aggregate" in s)
 
 
+def test_new_listings_and_the_trend_share_their_shuffles(spark, tables, no_adaptive):
+    found = steps(plan_text(outlook.new_listing_forecast(spark, tables)))
+    assert found.count("Scan") == 1
+
+
+def test_copies_of_a_row_are_shuffled_as_one(spark, tables, no_adaptive):
+    found = steps(plan_text(seasonality.seasonal_peak_weeks(spark, tables)))
+    assert "Exchange" not in found[found.index("Generate"):]
+
+
 def test_orders_do_not_multiply_sorted_rows(spark, tables, no_adaptive):
     sales = read_table(spark, tables, "weekly_volume")
     settings = read_table(spark, tables, "season_params")

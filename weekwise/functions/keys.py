@@ -30,3 +30,10 @@ def key_region(key: str | Column, sep: str = "_") -> Column:
     separator (``A00_01234``) come back intact."""
     k = _col(key)
     return F.left(k, F.length(k) - F.length(key_product(k, sep)) - F.lit(len(sep)))
+
+
+def ascii_upper(text: str | Column) -> Column:
+    """Upper-case a to z and leave every other letter as it is. Text of ASCII letters
+    alone, as most ids are, takes the much faster ``upper``."""
+    t, letters = _col(text), "abcdefghijklmnopqrstuvwxyz"
+    return F.when(F.octet_length(t) == F.length(t), F.upper(t)).otherwise(F.translate(t, letters, letters.upper()))

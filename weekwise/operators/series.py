@@ -45,6 +45,12 @@ def compress_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return df.repartition(*keys, order[0]).groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
 
 
+def runs_by_series(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``compress_runs``, with all runs of a series in one partition. Jobs that take
+    several results from the same rows share this shuffle."""
+    return compress_runs(df, keys, order).repartition(*keys)
+
+
 def repeat_rows(df: DataFrame, times: str, number: str) -> DataFrame:
     """Repeat each row as often as ``times`` says, in place of which comes ``number``,
     counted from 0."""
@@ -89,7 +95,7 @@ def moving_average_entries(df: DataFrame, keys: Sequence[str], period: str, valu
         raise ValueError("edges must be 'null' or 'shrink'")
     h = order // 2
     m, k, w, x = F.col("m"), F.col("__k"), F.col("w"), F.col(value).cast("double")
-    rows = (compress_runs(df, keys, [period, value])
+    rows = (runs_by_series(df, keys, [period, value])
             .withColumn("__k", F.explode(F.sequence(F.lit(1), F.least(m, F.lit(2 * h + 1)).cast("int"))))
             .withColumn("w", F.when((m > 2 * h) & (k == h + 1), m - 2 * h).otherwise(F.lit(1).cast("long"))))
 

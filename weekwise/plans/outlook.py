@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekwise.functions.keys import ascii_upper
 from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import regular_week, week_text, year_text
 from weekwise.operators.quality import dedupe_by_key
-from weekwise.operators.series import compress_runs, repeat_rows
+from weekwise.operators.series import compress_runs, repeat_rows, runs_by_series
 from weekwise.plans.seasonality import (
     ALL_TREND_ROWS_SQL,
     SERIES,
@@ -126,23 +127,25 @@ def forecast_new_listings(sales: DataFrame, year: int = 2019, upper: float = 700
     that of all products for a week in which it has none, or 1. ``level`` is the
     series' volume over the season of the weeks it was sold in, so a product listed
     just before its peak isn't taken for a strong seller. Products are compared
-    without blanks around them and in upper case.
+    without blanks around them and in upper case. Their rows come from the same
+    shuffle as those of the moving average.
     """
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    product = F.translate(F.trim("product"), letters, letters.upper())
+    product = ascii_upper(F.trim("product"))
     rows = trend_rows(sales.withColumn("product", product), None, upper).where(year_text("yearweek") < str(year))
     index = (trend_profile(trend_entries(rows, order)).groupBy("product", "week")
              .agg(F.sum("avg_ratio").alias("total"), F.count("*").alias("n")))
     of_product = index.select("product", "week", (F.col("total") / F.col("n")).alias("own"))
     of_all = index.groupBy("week").agg((F.sum("total") / F.sum("n")).alias("common"))
 
-    recent = F.count_if(year_text("yearweek") == str(year - 1))
-    weekly = rows.repartition(*SERIES).groupBy(*SERIES, week_text("yearweek").alias("week")).agg(
-        F.sum("volume").alias("volume"), F.count("*").alias("n"), recent.alias("recent"))
-    new = (weekly.groupBy(*SERIES)
-           .agg(F.sum("volume").alias("volume"), F.sum("n").alias("n"), F.sum("recent").alias("recent"),
+    short = (runs_by_series(rows, SERIES, ["yearweek", "volume"])
+             .withColumn("n", F.sum("m").over(Window.partitionBy(*SERIES))).where(F.col("n") < order))
+    new = (short.groupBy(*SERIES, week_text("yearweek").alias("week"))
+           .agg(F.sum(F.col("m") * F.col("volume")).alias("volume"), F.sum("m").alias("n"),
+                F.max(year_text("yearweek")).alias("last"))
+           .groupBy(*SERIES)
+           .agg(F.sum("volume").alias("volume"), F.max("last").alias("last"),
                 F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("sold"))
-           .where((F.col("n") < order) & (F.col("recent") > 0)))
+           .where(F.col("last") == str(year - 1)))
     weeks = F.transform(F.sequence(F.lit(0), F.lit(52)), lambda w: F.lpad(w.cast("string"), 2, "0"))
     sold = F.coalesce(F.try_element_at("sold", F.col("week")), F.lit(0))
     level = safe_ratio(F.col("volume"), F.sum(sold * F.col("season")).over(Window.partitionBy(*SERIES)))
