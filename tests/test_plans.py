@@ -101,5 +101,15 @@ def test_orders_do_not_multiply_sorted_rows(spark, tables, no_adaptive):
     assert steps(plan_text(params.order_errors(sales))).count("Window") == 2  # both over the errors of a product
 
 
+@pytest.mark.parametrize("query", [
+    seasonality.seasonal_peak_weeks, seasonality.deseasonalized_volume, series.centred_moving_average,
+    series.even_moving_average, series.series_position, outlook.seasonal_forecast_accuracy,
+    params.parameterized_trend_seasonality])
+def test_weekly_rows_fill_all_shuffle_partitions(spark, tables, query):
+    # Merged by their compressed size, partitions would hold millions of rows each.
+    shuffles = [line for line in plan_text(query(spark, tables)).splitlines() if "hashpartitioning(regionid" in line]
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles) >= 2
+
+
 def test_discounts_reach_python_as_columns(spark, tables, no_adaptive):
     assert "MapInPandas" not in steps(plan_text(demand.discount_response(spark, tables)))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from weekwise.functions.numeric import mean_ties_up, round_half_away, safe_ratio
 from weekwise.functions.periods import week_text
-from weekwise.operators.series import compress_runs
+from weekwise.operators.series import runs_by_series
 
 
 def series_keys(df: DataFrame, keys: Sequence[str] = ("regionid", "product")) -> DataFrame:
@@ -68,7 +68,7 @@ def nest_series(df: DataFrame, keys: Sequence[str], order: str, value: str,
     a series still holds the whole series, as asked.
     """
     rows = df.select(*keys, F.col(order).alias("__o"), F.col(value).cast("double").alias("__v"))
-    grouped = compress_runs(rows, keys, ["__o", "__v"]).repartition(*keys).groupBy(*keys).agg(
+    grouped = runs_by_series(rows, keys, ["__o", "__v"]).groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("__o", "__v", "m"))).alias("__runs"),
         F.sum("m").alias("n_rows"))
 

@@ -10,7 +10,7 @@ from weekwise.functions.keys import ascii_upper
 from weekwise.functions.numeric import capped, safe_ratio
 from weekwise.functions.periods import regular_week, week_text, year_text
 from weekwise.operators.quality import dedupe_by_key
-from weekwise.operators.series import compress_runs, repeat_rows, runs_by_series
+from weekwise.operators.series import compress_runs, repeat_rows, runs_by_series, spread
 from weekwise.plans.seasonality import (
     ALL_TREND_ROWS_SQL,
     SERIES,
@@ -40,7 +40,7 @@ def forecast_volume(sales: DataFrame, year: int = 2019, upper: float = 700000) -
     Rows are shuffled once, by series; a task keeps 53 sums of each at most.
     """
     recent = F.when(year_text("yearweek") == str(year - 1), F.col("volume"))
-    weekly = (trend_rows(sales, None, upper).where(year_text("yearweek") < str(year)).repartition(*SERIES)
+    weekly = (spread(trend_rows(sales, None, upper).where(year_text("yearweek") < str(year)), *SERIES)
               .groupBy(*SERIES, week_text("yearweek").alias("week"))
               .agg(F.sum("volume").alias("total"), F.count("volume").alias("n"),
                    F.sum(recent).alias("recent"), F.count(recent).alias("n_recent")))
