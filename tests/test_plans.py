@@ -101,6 +101,13 @@ def test_orders_do_not_multiply_sorted_rows(spark, tables, no_adaptive):
     assert steps(plan_text(params.order_errors(sales))).count("Window") == 2  # both over the errors of a product
 
 
+def test_sales_of_one_product_meet_their_parameters_in_several_tasks(spark, tables, no_adaptive):
+    sales = read_table(spark, tables, "weekly_volume")
+    text = plan_text(params.seasonality_by_params(sales, read_table(spark, tables, "season_params")))
+    keys = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert "BroadcastHashJoin" not in text and len(keys) == 1 and "part#" in keys[0]
+
+
 @pytest.mark.parametrize("query", [
     seasonality.seasonal_peak_weeks, seasonality.deseasonalized_volume, series.centred_moving_average,
     series.even_moving_average, series.series_position, outlook.seasonal_forecast_accuracy,
