@@ -7,7 +7,7 @@ import pytest
 
 from weekwise.plans import channel, exports
 from weekwise.sources import jdbc
-from weekwise.sources.files import read_csv, write_csv
+from weekwise.sources.files import lines_in_one_task, read_csv, read_lines, write_csv
 from weekwise.sources.schema import describe_schema
 from weekwise.sources.tables import read_table
 
@@ -48,6 +48,20 @@ def test_text_to_csv_writes_one_headerless_file(spark, scratch):
         ["plain", "a, b", 'say "hi"', "padded", "plain"])
 
 
+def test_lines_reach_one_task_compressed_and_in_order(spark, scratch):
+    # Made-up lines; one is not valid UTF-8.
+    lines = [b"line %d of a report" % i for i in range(5000)] + [b"caf\xe9, closed", b"last"]
+    with open(f"{scratch}/report.txt", "wb") as f:
+        f.write(b"\n".join(lines))
+    text = read_lines(spark, f"{scratch}/report.txt")
+    gathered = lines_in_one_task(text.repartition(3, "value"), block=700)
+    assert gathered.rdd.getNumPartitions() == 1
+    assert sorted(r[0] for r in gathered.collect()) == sorted(r[0] for r in text.collect())
+    assert [r[0] for r in lines_in_one_task(text, block=700).collect()] == [r[0] for r in text.collect()]
+    writer = lines_in_one_task(text)._jdf.queryExecution().executedPlan().toString()
+    assert writer.index("Exchange") < writer.index("MapInArrow")  # blocks are shuffled, not lines
+
+
 def test_weekly_csv_round_trip(spark, data_dir, scratch):
     odd = os.path.join(data_dir, "odd")
     back = exports.write_weekly_csv(spark, odd, f"{scratch}/weekly")

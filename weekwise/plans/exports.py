@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from weekwise.sources.files import NO_NULL_TEXT, read_lines, write_csv
+from weekwise.sources.files import NO_NULL_TEXT, lines_in_one_task, read_lines, write_csv
 from weekwise.sources.tables import SCHEMAS, read_table, work_dir
 
 
@@ -19,12 +19,12 @@ def text_to_csv(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
     """Write the non-blank lines of a text file as exactly one headerless
     CSV part file in ``out_dir`` (replacing its contents) and return them.
 
-    The single output file funnels the rows through one task; it suits
-    report-sized text. Values with commas, quotes or line breaks are quoted
+    The single output file funnels the rows through one task, which gets them
+    compressed and in the order of the text. Values with commas, quotes or line breaks are quoted
     and embedded quotes escaped with a backslash.
     """
     kept = non_blank_lines(read_lines(spark, text_path))
-    write_csv(kept, out_dir, files=1, header=False)
+    write_csv(lines_in_one_task(kept), out_dir, files=1, header=False)
     return kept
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
@@ -63,6 +68,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def lines_in_one_task(lines: DataFrame, block: int = 1000) -> DataFrame:
+    """The column ``value`` of ``lines``, in the same order, in one partition.
+
+    Lines travel to it in compressed blocks, so the one task reads a fraction of the
+    text, and what it puts in order are blocks. A line holds no line feed."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for start in range(0, len(batch), block):
+                text = b"\n".join(batch.column(0).slice(start, block).to_pylist())
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int64()),
+                    "text": pa.array([zlib.compress(text)], pa.binary())})
+                number += 1
+
+    unpacked = F.udf(lambda text: bytearray(zlib.decompress(text)), "binary", useArrow=False)
+    blocks = lines.select(F.col("value").cast("binary")).mapInArrow(pack, "part int, number long, text binary")
+    return (blocks.repartition(1).sortWithinPartitions("part", "number")
+            .select(F.explode(F.split(unpacked("text").cast("string"), "\n")).alias("value")))
+
+
 def write_csv(df: DataFrame, path: str, files: int | None = None, header: bool = False,
               mode: str = "overwrite") -> None:
     """Write CSV part files into ``path``, replacing its contents.
