@@ -38,9 +38,9 @@ def test_trend_index_plan(spark, tables, no_adaptive):
     text = plan_text(seasonality.trend_seasonality(spark, tables))
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "PushedFilters: [In(product, [PRODUCT1,PRODUCT2])" in text or "In(product" in text
-    # One shuffle to collapse copies, one to gather series;
+    # One shuffle gathers series; copies are collapsed in it and
     # the final aggregate reuses the series partitioning.
-    assert exchanges(text) == 2
+    assert exchanges(text) == 1
 
 
 def test_level_index_plan(spark, tables, no_adaptive):
@@ -69,7 +69,7 @@ def test_memory_does_not_follow_the_splits_of_the_input(spark, tables, no_adapti
     found = steps(plan_text(query(spark, tables)))
     # A hash table over a whole split of the sales would grow with the split.
     assert found.index("Exchange") < found.index("HashAggregate")
-    assert found.count("Exchange") == 2 and found.count("Union") == 0
+    assert found.count("Exchange") == 1 and found.count("Union") == 0
 
 
 def test_volume_forecast_shuffles_sales_once(spark, tables, no_adaptive):
@@ -108,14 +108,14 @@ def test_sales_of_one_product_meet_their_parameters_in_several_tasks(spark, tabl
     assert "BroadcastHashJoin" not in text and len(keys) == 1 and "part#" in keys[0]
 
 
-@pytest.mark.parametrize("query", [
-    seasonality.seasonal_peak_weeks, seasonality.deseasonalized_volume, series.centred_moving_average,
-    series.even_moving_average, series.series_position, outlook.seasonal_forecast_accuracy,
-    params.parameterized_trend_seasonality])
-def test_weekly_rows_fill_all_shuffle_partitions(spark, tables, query):
+@pytest.mark.parametrize(("query", "spread"), [
+    (seasonality.seasonal_peak_weeks, 1), (seasonality.deseasonalized_volume, 1), (series.centred_moving_average, 1),
+    (series.even_moving_average, 1), (series.series_position, 1), (outlook.seasonal_forecast_accuracy, 2),
+    (params.parameterized_trend_seasonality, 2)])
+def test_weekly_rows_fill_all_shuffle_partitions(spark, tables, query, spread):
     # Merged by their compressed size, partitions would hold millions of rows each.
     shuffles = [line for line in plan_text(query(spark, tables)).splitlines() if "hashpartitioning(regionid" in line]
-    assert sum("REPARTITION_BY_NUM" in line for line in shuffles) >= 2
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles) >= spread
 
 
 def test_discounts_reach_python_as_columns(spark, tables, no_adaptive):

@@ -10,9 +10,9 @@ A plain ``Window.partitionBy(series)`` sorts all rows of a series in one task,
 also when most of them are copies of the same weekly rows. The operators here
 avoid that:
 
-1. Copies are collapsed first. Rows are shuffled by series and period for it, so
-   that no task holds more groups than its share, however large the splits of the
-   input are, and the weeks of a large series are spread.
+1. Copies are collapsed first. Rows are shuffled by series for it, so that no task holds
+   more groups than its share, however large the splits of the input are. A task counts
+   the copies of its series as they arrive and sorts only different rows.
 2. Around a position, a centred window of half-width ``h`` sees ``h`` rows to
    each side. A run of more than ``2h`` copies is therefore as good as ``2h + 1``
    rows, of which the middle one stands for all that see only copies of their own
@@ -50,13 +50,17 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
 
 def compress_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys + order`` with its number of copies ``m``."""
-    return spread(df, *keys, order[0]).groupBy(*keys, *order).agg(F.count(F.lit(1)).alias("m"))
+    return _count_copies(spread(df, *keys, order[0]), [*keys, *order])
 
 
 def runs_by_series(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``compress_runs``, with all runs of a series in one partition. Jobs that take
-    several results from the same rows share this shuffle."""
-    return spread(compress_runs(df, keys, order), *keys)
+    """``compress_runs``, with all runs of a series in one partition. Rows are shuffled
+    once, by series. Jobs that take several results from the same rows share this shuffle."""
+    return _count_copies(spread(df, *keys), [*keys, *order])
+
+
+def _count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("m"))
 
 
 def repeat_rows(df: DataFrame, times: str, number: str) -> DataFrame:
