@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from weekwise.plans import demand, enrich, outlook, params, seasonality, series
+from weekwise.plans import demand, enrich, outlook, params, restated, seasonality, series
 from weekwise.sources.tables import read_table
 
 
@@ -118,5 +118,11 @@ def test_weekly_rows_fill_all_shuffle_partitions(spark, tables, query, spread):
     assert sum("REPARTITION_BY_NUM" in line for line in shuffles) >= spread
 
 
+def test_replays_are_removed_from_affected_series_only(spark, tables, no_adaptive):
+    text = plan_text(restated.late_restatement_impact(spark, tables))
+    details = text[text.index("\n(1) "):]
+    assert details.index("Join") < details.index("hashpartitioning(feed_id")
+
+
 def test_discounts_reach_python_as_columns(spark, tables, no_adaptive):
     assert "MapInPandas" not in steps(plan_text(demand.discount_response(spark, tables)))

@@ -23,11 +23,11 @@ def late_impact(sales: DataFrame, feed: DataFrame, computed_at: datetime) -> Dat
     known at that time and once with all. A restatement without a quantity
     leaves its week out.
     """
-    messages = drop_replays(with_feed_periods(feed)).where("yearweek IS NOT NULL")
+    delivered = with_feed_periods(feed).where("yearweek IS NOT NULL")
     late = F.col("loaded_at") > F.lit(computed_at)
-    affected = messages.where(late).select(*SERIES).distinct()
+    affected = delivered.where(late).select(*SERIES).distinct()
     sales = sales.join(affected, list(SERIES), "left_semi")
-    messages = messages.join(affected, list(SERIES), "left_semi")
+    messages = drop_replays(delivered.join(affected, list(SERIES), "left_semi"))
 
     def index(known: DataFrame, name: str) -> DataFrame:
         rows = restate(sales, resolve_latest(batch_winners(known))).where(~F.isnan("qty"))
